@@ -49,8 +49,7 @@ def _is_number(tag: Column) -> Column:
     return tag.isin(_INT_TAGS) | tag.startswith("DECIMAL") | (tag == "DOUBLE") | (tag == "FLOAT")
 
 
-def _int_value(x: Column) -> Column:
-    tag = _tag(x)
+def _int_value(x: Column, tag: Column) -> Column:
     as_double = F.try_variant_get(x, "$", "double")
     integral = F.when(tag.isin(_INT_TAGS), F.try_variant_get(x, "$", "bigint")).when(
         _is_number(tag) & (as_double == F.floor(as_double)), F.try_variant_get(x, "$", "decimal(38,0)").cast("bigint")
@@ -60,8 +59,7 @@ def _int_value(x: Column) -> Column:
     return F.coalesce(integral, from_text).try_cast("int")
 
 
-def _float_value(x: Column) -> Column:
-    tag = _tag(x)
+def _float_value(x: Column, tag: Column) -> Column:
     text = F.try_variant_get(x, "$", "string")
     return F.when(_is_number(tag), F.try_variant_get(x, "$", "double")).when(
         (tag == "STRING") & text.rlike(_NUMBER_TEXT), text.try_cast("double")
@@ -72,48 +70,52 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     """Every payload row with typed event columns, ``received_at`` and ``reject_reason``.
 
     Valid rows have a null ``reject_reason``; rejected rows have null event columns.
-    ``has_timestamp`` tells whether the payload carried its own event time.
+    ``has_timestamp`` tells whether the payload carried its own event time.  Each
+    field is extracted and its JSON type taken once, in its own projection, so later
+    checks reuse the columns instead of re-reading the variant.
     """
     text = strip_ws(F.col("value"))
-    v = F.try_parse_json(text)
-    staged = payloads.select("value", "received_at", text.alias("_text"), v.alias("_v"))
-    v = F.col("_v")
-    is_object = F.coalesce(_tag(v).startswith("OBJECT") & F.col("_text").endswith("}"), F.lit(False))
+    staged = payloads.select("value", "received_at", text.alias("_text")).withColumn(
+        "_v", F.try_parse_json("_text")
+    )
+    fields = STRING_FIELDS + INT_FIELDS + FLOAT_FIELDS + ["timestamp", "error_message"]
+    staged = staged.select(
+        "value",
+        "received_at",
+        "_text",
+        _tag(F.col("_v")).alias("_root"),
+        *[_field(F.col("_v"), n).alias(f"_f_{n}") for n in fields],
+    ).select(
+        "*", *[_tag(F.col(f"_f_{n}")).alias(f"_t_{n}") for n in fields]
+    )
 
     cols: dict[str, Column] = {}
-    checks: list[tuple[str, Column]] = [("not a JSON object", ~is_object)]
     for name in STRING_FIELDS:
-        x = _field(v, name)
-        cols[name] = F.when(_tag(x) == "STRING", F.try_variant_get(x, "$", "string"))
+        cols[name] = F.when(F.col(f"_t_{name}") == "STRING", F.try_variant_get(F.col(f"_f_{name}"), "$", "string"))
     for name in INT_FIELDS:
-        cols[name] = _int_value(_field(v, name))
+        cols[name] = _int_value(F.col(f"_f_{name}"), F.col(f"_t_{name}"))
     for name in FLOAT_FIELDS:
-        cols[name] = _float_value(_field(v, name))
-
-    ts_field = _field(v, "timestamp")
-    ts_tag = _tag(ts_field)
-    ts_text = F.when(ts_tag == "STRING", F.try_variant_get(ts_field, "$", "string"))
-    cols["timestamp"] = F.when(ts_tag.isNull(), F.col("received_at")).otherwise(
-        ts_text.try_cast("timestamp")
-    )
-    err = _field(v, "error_message")
-    err_tag = _tag(err)
-    cols["error_message"] = F.when(err_tag == "STRING", F.try_variant_get(err, "$", "string"))
-
+        cols[name] = _float_value(F.col(f"_f_{name}"), F.col(f"_t_{name}"))
+    ts_tag = F.col("_t_timestamp")
+    ts_text = F.when(ts_tag == "STRING", F.try_variant_get(F.col("_f_timestamp"), "$", "string"))
+    cols["timestamp"] = F.when(ts_tag.isNull(), F.col("received_at")).otherwise(ts_text.try_cast("timestamp"))
+    err_tag = F.col("_t_error_message")
+    cols["error_message"] = F.when(err_tag == "STRING", F.try_variant_get(F.col("_f_error_message"), "$", "string"))
+
+    is_object = F.coalesce(F.col("_root").startswith("OBJECT") & F.col("_text").endswith("}"), F.lit(False))
     typed = staged.select(
         "value",
         "received_at",
-        "_v",
+        is_object.alias("_is_object"),
         *[c.alias(n) for n, c in cols.items()],
         ts_tag.isNotNull().alias("_has_ts"),
         err_tag.alias("_err_tag"),
-        *[_tag(_field(v, n)).alias(f"_tag_{n}") for n in STRING_FIELDS + INT_FIELDS + FLOAT_FIELDS],
+        *[F.col(f"_t_{n}") for n in STRING_FIELDS + INT_FIELDS + FLOAT_FIELDS],
     )
+    checks: list[tuple[str, Column]] = [("not a JSON object", ~F.col("_is_object"))]
     for name in STRING_FIELDS + INT_FIELDS + FLOAT_FIELDS:
-        tag = F.col(f"_tag_{name}")
-        checks.append(
-            (f"{name}: missing or null", tag.isNull() | (tag == "VOID"))
-        )
+        tag = F.col(f"_t_{name}")
+        checks.append((f"{name}: missing or null", tag.isNull() | (tag == "VOID")))
         checks.append((f"{name}: wrong type or value", F.col(name).isNull()))
     checks.append(("timestamp: null or not ISO-8601", F.col("timestamp").isNull()))
     checks.append(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -22,8 +23,12 @@ def duck_result(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
+    if isinstance(v, np.generic) and not isinstance(v, np.datetime64):
+        v = v.item()
+    if isinstance(v, np.datetime64):
+        return None if np.isnat(v) else _norm(pd.Timestamp(v))
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from latencylens.plans import jobs
+from latencylens.plans import incident_jobs, jobs, reports
 from latencylens.plans.reference_sql import reference_sql
 
 from compare import duck_result, mismatches
 
 SQL = reference_sql()
+ONLY = os.environ.get("ONLY_QUERIES")
+
+
+def job_for(name: str):
+    for module in (jobs, reports, incident_jobs):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", sorted(SQL))
+@pytest.mark.parametrize("name", sorted(n for n in SQL if not ONLY or n in ONLY.split(",")))
 def test_query_matches_reference_sql(spark, sf001, name):
-    job = getattr(jobs, name)
-    got = job(spark, sf001).toPandas()
+    got = job_for(name)(spark, sf001).toPandas()
     want = duck_result(sf001, SQL[name])
     bad = mismatches(got, want)
     assert not bad, f"{name}: {len(bad)} mismatches, e.g. {bad[:3]}"
