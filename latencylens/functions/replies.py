@@ -3,7 +3,7 @@
 Replies are read with Python's own JSON reader, whose dialect the replies were
 written for: ``NaN`` and ``Infinity`` are numbers, a repeated key keeps its last
 value, and trailing text after a value fails.  Spark's JSON functions differ on all
-three, so this per-row step runs as an Arrow-batched ``mapInPandas`` helper; the
+three, so this per-row step runs as an Arrow-batched ``mapInArrow`` helper; the
 grouping, latest-reply selection and joins around it stay in Spark.
 """
 
@@ -14,7 +14,7 @@ import math
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
@@ -90,6 +90,29 @@ PARSED_SCHEMA = StructType(
 )
 
 
+_ARROW_TYPES = {
+    "incident_id": pa.string(),
+    "step": pa.string(),
+    "replied_at": pa.timestamp("us", tz="UTC"),
+    "ok": pa.bool_(),
+    "method": pa.string(),
+    "json_text": pa.string(),
+    "typed_ok": pa.bool_(),
+    "position": pa.int32(),
+    "rank": pa.int32(),
+    "confidence_score": pa.float64(),
+}
+_ARROW_SCHEMA = pa.schema(
+    [
+        pa.field(
+            f.name,
+            _ARROW_TYPES.get(f.name, pa.list_(pa.string()) if isinstance(f.dataType, ArrayType) else pa.string()),
+        )
+        for f in PARSED_SCHEMA.fields
+    ]
+)
+
+
 class _Invalid(Exception):
     pass
 
@@ -208,18 +231,21 @@ def type_reply(step: str, obj: dict) -> list[dict]:
     raise _Invalid("step")
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in and out, so a NaN score stays NaN and a missing one stays null."""
     columns = [f.name for f in PARSED_SCHEMA.fields]
     for batch in batches:
-        out = []
-        for incident_id, step, replied_at, text in batch[
-            ["incident_id", "step", "replied_at", "text"]
-        ].itertuples(index=False, name=None):
+        ids = batch.column("incident_id").to_pylist()
+        steps = batch.column("step").to_pylist()
+        times = batch.column("replied_at")
+        texts = batch.column("text").to_pylist()
+        out: dict[str, list] = {c: [] for c in columns}
+        take: list[int] = []
+        for i, (incident_id, step, text) in enumerate(zip(ids, steps, texts)):
             method, json_text, obj = extract_object(text)
             base = {
                 "incident_id": incident_id,
                 "step": step,
-                "replied_at": replied_at,
                 "ok": obj is not None,
                 "method": method,
                 "json_text": json_text,
@@ -230,12 +256,19 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     rows = type_reply(step, obj)
                 except _Invalid:
                     rows = None
-            if rows is None:
-                out.append(dict(base, typed_ok=False))
+            typed = [dict(base, typed_ok=False)] if rows is None else [dict(base, typed_ok=True, **r) for r in rows]
+            for row in typed:
+                take.append(i)
+                for c in columns:
+                    if c != "replied_at":
+                        out[c].append(row.get(c))
+        arrays = []
+        for f in _ARROW_SCHEMA:
+            if f.name == "replied_at":
+                arrays.append(times.take(pa.array(take, type=pa.int64())).cast(f.type))
             else:
-                out.extend(dict(base, typed_ok=True, **r) for r in rows)
-        frame = pd.DataFrame(out, columns=columns)
-        yield frame
+                arrays.append(pa.array(out[f.name], type=f.type))
+        yield pa.RecordBatch.from_arrays(arrays, schema=_ARROW_SCHEMA)
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -246,6 +279,6 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     hypothesis (``position`` from 1), or one row with null hypothesis fields when
     the list is empty.
     """
-    return replies.select("incident_id", "step", "replied_at", "text").mapInPandas(
+    return replies.select("incident_id", "step", "replied_at", "text").mapInArrow(
         _parse_batches, PARSED_SCHEMA
     )
