@@ -8,7 +8,7 @@ content.  With ``available_now=False`` the same queries run continuously.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from latencylens.operators import detection as det
 from latencylens.session import configure, fresh_dir
@@ -21,6 +21,11 @@ from latencylens.streaming import verify as sv
 from latencylens.streaming.sources import latest_per_key, read_stream
 
 
+def _with_batch_id(schema: StructType) -> StructType:
+    """The sink schema of a batch writer: the rows' schema plus the batch folder column."""
+    return StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+
+
 def _drain(queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -69,7 +74,7 @@ def stream_detect(spark: SparkSession, data_dir: str, available_now: bool = True
     inputs = sd.detection_input(read_stream(spark, data_dir, "request_events"), resolutions)
     q = sd.start_detect(inputs, f"{root}/firings", f"{root}/checkpoint", available_now=available_now)
     _drain([q])
-    firings = spark.read.schema(det.FIRING_SCHEMA.add("batch_id", "long")).parquet(f"{root}/firings").drop("batch_id")
+    firings = spark.read.schema(_with_batch_id(det.FIRING_SCHEMA)).parquet(f"{root}/firings").drop("batch_id")
     return det.build_regressions(firings, read_table(spark, data_dir, "request_events"))
 
 
@@ -82,5 +87,4 @@ def stream_verify(spark: SparkSession, data_dir: str, available_now: bool = True
     )
     q = sv.start_verify(inputs, f"{root}/verdicts", f"{root}/checkpoint", available_now=available_now)
     _drain([q])
-    schema = sv.VERDICT_SCHEMA.add("batch_id", "long")
-    return spark.read.schema(schema).parquet(f"{root}/verdicts").drop("batch_id")
+    return spark.read.schema(_with_batch_id(sv.VERDICT_SCHEMA)).parquet(f"{root}/verdicts").drop("batch_id")
