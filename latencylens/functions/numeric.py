@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 
 def half_up(x: Column, digits: int) -> Column:
-    """Round half away from zero on the decimal value, as reports print it."""
-    return F.round(x, digits)
+    """Round half away from zero to ``digits`` places: ``round(x * 10^d) / 10^d``.
+
+    The scaled value is rounded as the double it is, as SQL engines round doubles,
+    so a mean printed as ``2.675`` whose double lies just below it rounds down.
+    """
+    scale = float(10**digits)
+    return F.round(x * F.lit(scale), 0) / F.lit(scale)
 
 
 def half_even(x: Column, digits: int = 0) -> Column:
@@ -24,3 +29,16 @@ def ratio_or_zero(num: Column, den: Column) -> Column:
 def mean_or_zero(x: Column) -> Column:
     """Mean of non-null ``x``; 0.0 when there is none."""
     return F.coalesce(F.avg(x), F.lit(0.0))
+
+
+def whole_text(x: Column) -> Column:
+    """``x`` printed with no decimals, halves to even, as ``format(x, '.0f')`` prints it.
+
+    NaN prints as ``nan`` and infinities as ``inf``/``-inf``; null stays null.
+    """
+    return (
+        F.when(F.isnan(x), F.lit("nan"))
+        .when(x == float("inf"), F.lit("inf"))
+        .when(x == float("-inf"), F.lit("-inf"))
+        .otherwise(half_even(x, 0).try_cast("decimal(38,0)").cast("string"))
+    )

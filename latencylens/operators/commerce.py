@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from latencylens.functions.numeric import half_up
+
 # Tax applied by the slow checkout path when a product's seller is missing.
 DEFAULT_TAX_RATE = 0.08
 PRODUCT_PAGE_SIZE = 20
@@ -41,7 +43,7 @@ def _totals(cart_items: DataFrame, lines: DataFrame) -> DataFrame:
     sums = lines.groupBy("cart_id").agg(F.sum(amount).alias("raw_total"), F.count(F.lit(1)).alias("item_count"))
     return carts.join(sums, "cart_id", "left").select(
         "cart_id",
-        F.round(F.coalesce("raw_total", F.lit(0.0)), 2).alias("total"),
+        half_up(F.coalesce("raw_total", F.lit(0.0)), 2).alias("total"),
         F.coalesce("item_count", F.lit(0).cast("long")).alias("item_count"),
     )
 

@@ -139,12 +139,14 @@ def _latency_readings(sums: DataFrame, first_tick: datetime, last_tick: datetime
 
 
 def _query_readings(sums: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Mean of the newest three non-empty minute buckets in ``(c - 30 min, c]`` per candidate tick.
+    """Adds the query reading to each candidate tick: the mean of the newest three
+    non-empty minute buckets in ``(c - 30 min, c]``.
 
     Bucket ``u = minute(c)`` holds only events up to ``c``; minutes ``u - 29 .. u - 1``
     are whole; minute ``u - 30`` holds only events after ``c - 30 min``.  Whole minutes
-    are found by an equi-join on (endpoint, minute) against the 29 candidate minutes,
-    and the two partial edges by joining the (at most seven) tick sums of their minute.
+    are found by an equi-join on (endpoint, minute) against the 29 minutes before
+    ``u`` (at most 29 rows per distinct ``u``), and both partial edges by one join
+    against the (at most seven) tick sums of their minute.
     """
     per_minute = sums.groupBy("endpoint", "minute").agg(
         half_up(F.sum("q_sum") / F.sum("q_n"), 1).alias("r")
@@ -154,33 +156,32 @@ def _query_readings(sums: DataFrame, candidates: DataFrame) -> DataFrame:
     wanted = newest.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(lookback)))).withColumn(
         "minute", F.col("u") - F.make_dt_interval(F.lit(0), F.lit(0), F.col("k"))
     )
+    # newest three whole minutes per u: sort the (at most 29) matches and keep three
     whole = (
         wanted.join(per_minute, ["endpoint", "minute"])
-        .withColumn("pos", F.row_number().over(Window.partitionBy("endpoint", "u").orderBy(F.desc("minute"))))
-        .filter(F.col("pos") <= 3)
         .groupBy("endpoint", "u")
-        .agg(F.sort_array(F.collect_list(F.struct("minute", "r")), asc=False).alias("whole"))
+        .agg(F.slice(F.sort_array(F.collect_list(F.struct("minute", "r")), asc=False), 1, 3).alias("whole"))
         .select("endpoint", "u", F.transform("whole", lambda s: s["r"]).alias("whole"))
     )
-    cand = candidates.select("endpoint", "c").withColumn("u", F.date_trunc("minute", "c"))
+    cand = candidates.withColumn("u", F.date_trunc("minute", "c"))
     edge_sums = sums.select(
         F.col("endpoint").alias("e_endpoint"), F.col("minute").alias("m"), F.col("tick").alias("st"), "q_sum", "q_n"
     )
-    same_endpoint = F.col("endpoint") == F.col("e_endpoint")
-    newest_part = (
-        cand.join(edge_sums, same_endpoint & (F.col("m") == F.col("u")) & (F.col("st") <= F.col("c")))
-        .groupBy("endpoint", "c")
-        .agg(half_up(F.sum("q_sum") / F.sum("q_n"), 1).alias("p_new"))
+    oldest_minute = F.col("u") - _minutes(TREND_WINDOW_MIN)
+    edge_keys = cand.select("endpoint", "c", "u").withColumn(
+        "m_key", F.explode(F.array(F.col("u"), oldest_minute))
     )
-    oldest_part = (
-        cand.join(
-            edge_sums,
-            same_endpoint
-            & (F.col("m") == F.col("u") - _minutes(TREND_WINDOW_MIN))
-            & (F.col("st") > F.col("c") - _minutes(TREND_WINDOW_MIN)),
-        )
+    is_new = F.col("m") == F.col("u")
+    in_window = F.when(is_new, F.col("st") <= F.col("c")).otherwise(F.col("st") > F.col("c") - _minutes(TREND_WINDOW_MIN))
+
+    def edge_mean(newest_edge: bool) -> Column:
+        pick = in_window & (is_new if newest_edge else ~is_new)
+        return half_up(F.sum(F.when(pick, F.col("q_sum"))) / F.sum(F.when(pick, F.col("q_n"))), 1)
+
+    edges = (
+        edge_keys.join(edge_sums, (F.col("endpoint") == F.col("e_endpoint")) & (F.col("m") == F.col("m_key")))
         .groupBy("endpoint", "c")
-        .agg(half_up(F.sum("q_sum") / F.sum("q_n"), 1).alias("p_old"))
+        .agg(edge_mean(True).alias("p_new"), edge_mean(False).alias("p_old"))
     )
     vals = F.slice(
         F.filter(
@@ -196,14 +197,10 @@ def _query_readings(sums: DataFrame, candidates: DataFrame) -> DataFrame:
     )
     return (
         cand.join(whole, ["endpoint", "u"], "left")
-        .join(newest_part, ["endpoint", "c"], "left")
-        .join(oldest_part, ["endpoint", "c"], "left")
+        .join(edges, ["endpoint", "c"], "left")
         .withColumn("vals", vals)
-        .select(
-            "endpoint",
-            "c",
-            (F.aggregate("vals", F.lit(0.0), lambda a, x: a + x) / F.size("vals")).alias("query_count"),
-        )
+        .withColumn("query_count", F.aggregate("vals", F.lit(0.0), lambda a, x: a + x) / F.size("vals"))
+        .drop("u", "whole", "p_new", "p_old", "vals")
     )
 
 
@@ -220,8 +217,7 @@ def tick_readings(
     """
     sums = tick_sums(events, first_tick, last_tick)
     lat = _latency_readings(sums, first_tick, last_tick)
-    q = _query_readings(sums, lat.select("endpoint", "c"))
-    readings = lat.join(q, ["endpoint", "c"])
+    readings = _query_readings(sums, lat)
     if baselines is None:
         base_lat, base_q = F.lit(bl.DEFAULT_AVG_LATENCY_MS), F.lit(bl.DEFAULT_AVG_QUERY_COUNT)
     else:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latencylens.functions.numeric import half_even, half_up
+from latencylens.functions.numeric import half_up, whole_text
 from latencylens.operators.detection import window_join
 from latencylens.operators.metrics import commit_stats, excluding_suspect
 from latencylens.schemas import INCIDENT_LOG
@@ -93,9 +93,7 @@ def digest_line() -> Column:
     fix = F.when(
         F.col("fix_applied").isNull() | (F.col("fix_applied") == ""), F.lit("unknown")
     ).otherwise(F.substring("fix_applied", 1, DIGEST_FIX_CHARS))
-    secs = F.coalesce(
-        half_even(F.col("time_to_resolve_sec"), 0).cast("long").cast("string"), F.lit("unknown")
-    )
+    secs = F.coalesce(whole_text(F.col("time_to_resolve_sec")), F.lit("unknown"))
     return F.concat(
         F.lit("- Incident "), F.col("incident_id"), F.lit(": "), cause, F.lit(" | Fix: "), fix,
         F.lit(" | Resolved in "), secs, F.lit("s"),

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from latencylens.functions.numeric import half_even, half_up, mean_or_zero
+from latencylens.functions.numeric import half_up, mean_or_zero, whole_text
 from latencylens.functions.timewin import in_last, minus_minutes, ts_lit
 
 def _ok() -> F.Column:
@@ -137,7 +137,7 @@ def query_profile(events: DataFrame, t: datetime) -> DataFrame:
     return (
         b.withColumn("label", F.date_format("minute", "HH:mm"))
         .withColumn("bar", F.repeat(F.lit(BAR_CHAR), bar_len))
-        .withColumn("queries_text", half_even(F.col("avg_query_count"), 0).cast("long").cast("string"))
+        .withColumn("queries_text", whole_text(F.col("avg_query_count")))
         .withColumn(
             "line",
             F.concat(

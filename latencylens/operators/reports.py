@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latencylens.functions.numeric import half_even
+from latencylens.functions.numeric import whole_text
 from latencylens.functions.replies import (
     CONFIRM_LISTS,
     CONFIRM_TEXT,
@@ -92,7 +92,7 @@ def incident_reports(incidents: DataFrame, characterizations: DataFrame, finding
 
 def _whole(x: Column) -> Column:
     """A number printed with no decimals, halves to even."""
-    return half_even(x, 0).cast("long").cast("string")
+    return whole_text(x)
 
 
 def _alert(kind: str, incident_id: Column, endpoint: Column, at: Column, title: Column, body: Column, link: Column) -> list:
@@ -164,8 +164,8 @@ def resolution_alerts(verdicts: DataFrame) -> DataFrame:
     """A message per recovered incident with the time to resolve as ``Xm Ys``."""
     secs = F.col("elapsed_sec")
     took = F.concat(
-        F.floor(secs / 60).cast("long").cast("string"), F.lit("m "),
-        F.floor(F.pmod(secs, F.lit(60.0))).cast("long").cast("string"), F.lit("s"),
+        F.floor(secs / 60).try_cast("long").cast("string"), F.lit("m "),
+        F.floor(F.pmod(secs, F.lit(60.0))).try_cast("long").cast("string"), F.lit("s"),
     )
     return verdicts.filter(F.col("recovered")).select(
         *_alert(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latencylens.functions.numeric import half_up
+
 DEFAULT_SESSION = "default"
 UNKNOWN_COMMIT = "unknown"
 ANONYMOUS_PREFIX = "anonymous-request-"
@@ -62,7 +64,7 @@ def request_log_to_events(request_log: DataFrame) -> DataFrame:
     One pass over the log: the call rollup is computed from the same row, not joined.
     """
     return normalize_requests(request_log.withColumn("_calls", _call_count()).withColumn(
-        "_call_time", F.round(_call_time(), 2)
+        "_call_time", half_up(_call_time(), 2)
     ), keep=["_calls", "_call_time"]).select(
         "request_id",
         "timestamp",

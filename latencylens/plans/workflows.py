@@ -17,7 +17,7 @@ from latencylens.operators import findings as fd
 from latencylens.operators import incidents as ic
 from latencylens.operators import reports as rp
 from latencylens.operators.detection import TREND_WINDOW_MIN, window_join
-from latencylens.functions.numeric import half_even, half_up
+from latencylens.functions.numeric import half_up, whole_text
 from latencylens.operators.metrics import BAR_CHAR
 from latencylens.plans.jobs import DEFAULT_BACKTEST_DAY, build_regressions
 from latencylens.schemas import FILE_PATTERNS, INCIDENT_LOG
@@ -46,7 +46,7 @@ def incident_query_profiles(incidents: DataFrame, events: DataFrame) -> DataFram
     bar = F.repeat(F.lit(BAR_CHAR), F.least(F.floor(F.col("q") / 5), F.lit(40)).cast("int"))
     line = F.concat(
         F.lit("  "), F.date_format("minute", "HH:mm"), F.lit(" | "), bar, F.lit(" "),
-        half_even(F.col("q"), 0).cast("long").cast("string"), F.lit(" queries/req"),
+        whole_text(F.col("q")), F.lit(" queries/req"),
     )
     return (
         buckets.withColumn("recency", newest)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +18,11 @@ def ingest_payload_batch(payloads: DataFrame, archive_path: str, quarantine_path
 
     Returns one row per payload: the typed event columns (null when rejected),
     ``received_at`` and ``reject_reason`` (null when valid).  Nothing is written for an
-    empty input.
+    empty input.  Validation runs once: its rows are kept (memory, spilling to disk)
+    for the two writes and the returned frame; a lost block is recomputed from the
+    payloads.
     """
-    validated = validate_payloads(payloads)
+    validated = validate_payloads(payloads).persist(StorageLevel.MEMORY_AND_DISK)
     valid = validated.filter(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS)
     write_archive(valid, archive_path)
     rejects = validated.filter(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS)

@@ -93,7 +93,9 @@ def _typed(columns) -> pd.DataFrame:
 
 
 def _half_up_1(x: float) -> float:
-    return float(Decimal(repr(float(x))).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP))
+    """``x`` rounded half away from zero to 1 dp, scaled as a double first like the batch form."""
+    y = float(x) * 10.0
+    return float(Decimal(repr(y)).quantize(Decimal(1), rounding=ROUND_HALF_UP)) / 10.0
 
 
 def _ceil_tick(us: np.ndarray) -> np.ndarray:

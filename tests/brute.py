@@ -14,8 +14,9 @@ import pandas as pd
 
 
 def half_up(x: float, digits: int) -> float:
-    q = Decimal(1).scaleb(-digits)
-    return float(Decimal(repr(float(x))).quantize(q, rounding=ROUND_HALF_UP))
+    scale = 10.0**digits
+    y = float(x) * scale
+    return float(Decimal(repr(y)).quantize(Decimal(1), rounding=ROUND_HALF_UP)) / scale
 
 
 def readings_at(evs: pd.DataFrame, c: datetime):
