@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from latencylens.plans import incident_jobs, jobs, reports
+from latencylens.plans import incident_jobs, jobs, reports, streams, workflows
 from latencylens.plans.reference_sql import reference_sql
 
 from compare import duck_result, mismatches
@@ -16,7 +16,7 @@ ONLY = os.environ.get("ONLY_QUERIES")
 
 
 def job_for(name: str):
-    for module in (jobs, reports, incident_jobs):
+    for module in (jobs, reports, incident_jobs, streams, workflows):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
