@@ -43,10 +43,6 @@ def _minutes(n: int) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(n))
 
 
-def _seconds(n: int) -> Column:
-    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(n)))
-
-
 def score_columns(latency: Column, queries: Column, base_latency: Column, base_queries: Column) -> Column:
     """The larger of the latency and query ratios; a zero base contributes 0."""
     return F.greatest(ratio_or_zero(latency, base_latency), ratio_or_zero(queries, base_queries))
@@ -344,15 +340,36 @@ def window_join(points: DataFrame, events: DataFrame, time_col: str, minutes: in
     ).drop("_minute")
 
 
-def build_regressions(firings: DataFrame, events: DataFrame) -> DataFrame:
-    """Regression records: suspect commit, users slower than 100 ms in the last 5 min.
+def build_regressions(firings: DataFrame, events: DataFrame, baselines: DataFrame | None = None) -> DataFrame:
+    """Regression records: suspect commit, users slower than twice the baseline in the last 5 min.
 
-    Before-values are the default baseline (50 ms, 3 queries).  ``affected_user_ids``
-    lists the 50 smallest user ids; ``affected_user_count`` counts them all.
+    Before-values are the baseline slot of the detection time from ``baselines``, or
+    the default baseline (50 ms, 3 queries).  ``affected_user_ids`` lists the 50
+    smallest user ids; ``affected_user_count`` counts them all.
     """
     points = firings.select(
         "endpoint", F.col("fired_at").alias("detected_at"), "score", "latency_ms", "query_count"
     )
+    if baselines is None:
+        points = points.withColumn("latency_before_ms", F.lit(bl.DEFAULT_AVG_LATENCY_MS)).withColumn(
+            "query_count_before", F.lit(bl.DEFAULT_AVG_QUERY_COUNT)
+        )
+    else:
+        slots = baselines.select(
+            "endpoint",
+            "hour_of_day",
+            "day_of_week",
+            F.col("avg_latency_ms").alias("latency_before_ms"),
+            F.col("avg_query_count").alias("query_count_before"),
+        )
+        points = (
+            points.withColumn("hour_of_day", F.hour("detected_at"))
+            .withColumn("day_of_week", weekday_monday0(F.col("detected_at")))
+            .join(slots, ["endpoint", "hour_of_day", "day_of_week"], "left")
+            .drop("hour_of_day", "day_of_week")
+            .withColumn("latency_before_ms", F.coalesce("latency_before_ms", F.lit(bl.DEFAULT_AVG_LATENCY_MS)))
+            .withColumn("query_count_before", F.coalesce("query_count_before", F.lit(bl.DEFAULT_AVG_QUERY_COUNT)))
+        )
     keys = ["endpoint", "detected_at"]
     ev = events.select("endpoint", "timestamp", "commit_sha", "user_id", "latency_ms").withColumnRenamed(
         "latency_ms", "event_latency"
@@ -364,11 +381,12 @@ def build_regressions(firings: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(F.max(F.struct("first_seen", "commit_sha"))["commit_sha"].alias("commit_sha"))
     )
-    threshold = bl.DEFAULT_AVG_LATENCY_MS * SLOW_USER_FACTOR
+    thresholds = points.select(*keys, (F.col("latency_before_ms") * SLOW_USER_FACTOR).alias("threshold"))
     users = (
-        in_window.filter(
+        in_window.join(thresholds, keys)
+        .filter(
             (F.col("timestamp") > F.col("detected_at") - _minutes(USER_WINDOW_MIN))
-            & (F.col("event_latency") > threshold)
+            & (F.col("event_latency") > F.col("threshold"))
         )
         .select(*keys, "user_id")
         .distinct()
@@ -392,9 +410,9 @@ def build_regressions(firings: DataFrame, events: DataFrame) -> DataFrame:
             F.col("endpoint").alias("affected_endpoint"),
             "detected_at",
             F.col("score").alias("anomaly_score"),
-            F.lit(bl.DEFAULT_AVG_LATENCY_MS).alias("latency_before_ms"),
+            "latency_before_ms",
             F.col("latency_ms").alias("latency_after_ms"),
-            F.lit(bl.DEFAULT_AVG_QUERY_COUNT).alias("query_count_before"),
+            "query_count_before",
             F.col("query_count").alias("query_count_after"),
             F.coalesce("commit_sha", F.lit("unknown")).alias("commit_sha"),
             F.coalesce("affected_user_ids", F.array().cast("array<string>")).alias("affected_user_ids"),

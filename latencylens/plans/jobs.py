@@ -12,7 +12,6 @@ import hashlib
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from latencylens.functions.timewin import DEFAULT_AS_OF, DEFAULT_T, minus_minutes, utc
 from latencylens.operators import baselines as bl
@@ -248,3 +247,35 @@ def regression_backtest(
     version = _version(day)
     write_snapshot(regs, root, version)
     return spark.read.parquet(f"{root}/version={version}")
+
+
+def learned_anomaly_score(
+    spark: SparkSession, data_dir: str, t: datetime = DEFAULT_T, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Scores at ``t`` against each endpoint's learned hour-of-week baseline.
+
+    Baselines come from the refresh at ``as_of``; an endpoint without a learned slot
+    for the hour of ``t`` is scored against the default baseline.
+    """
+    events = _events(spark, data_dir)
+    endpoints = events.select("endpoint").distinct()
+    lookup = bl.baseline_lookup(endpoints, _computed_baselines(spark, data_dir, as_of), t)
+    return det.anomaly_score(events, t, lookup)
+
+
+def learned_baseline_backtest(
+    spark: SparkSession, data_dir: str, day: datetime = DEFAULT_BACKTEST_DAY
+) -> DataFrame:
+    """Replay a day's detection scored against baselines learned from the week before it.
+
+    Each tick is scored against its own hour-of-week slot; the baselines come from a
+    refresh just before the day starts, so the day's own traffic never shapes them.
+    """
+    as_of = utc(day) - timedelta(minutes=30)
+    baselines = _computed_baselines(spark, data_dir, as_of)
+    events = _backtest_events(spark, data_dir, day)
+    first, last = det.day_ticks(day)
+    readings = det.tick_readings(events, first, last, baselines)
+    incidents = read_table(spark, data_dir, "incident_log")
+    firings = det.detect_regressions(readings, det.resolutions_from_incidents(incidents))
+    return det.build_regressions(firings, events, baselines)

@@ -8,7 +8,6 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from latencylens.operators import baselines as bl
 from latencylens.operators import commerce as cm
