@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from latencylens.functions.timewin import seconds_between
 
 # Relative error of the distinct-user sketch (HyperLogLog++).
-DISTINCT_USERS_RSD = 0.01
+DISTINCT_USERS_RSD = 0.02
 # Accuracy of the approximate quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 1000
 N_PLUS_ONE_FACTOR = 10.0
