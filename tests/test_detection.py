@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
@@ -23,23 +24,31 @@ def _naive_utc(s: pd.Series) -> pd.Series:
     return s
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def dataset(request, data_root):
+    folder = f"{data_root}/{request.param}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return folder
+
+
 @pytest.fixture(scope="module")
-def sf_events(spark, sf001):
-    ev = pd.read_parquet(f"{sf001}/request_events.parquet")
+def sf_events(spark, dataset):
+    ev = pd.read_parquet(f"{dataset}/request_events.parquet")
     ev["timestamp"] = _naive_utc(ev["timestamp"])
-    inc = pd.read_parquet(f"{sf001}/incident_log.parquet")
+    inc = pd.read_parquet(f"{dataset}/incident_log.parquet")
     inc["resolved_at"] = _naive_utc(inc["resolved_at"])
-    res = inc[inc["resolved"] & inc["resolved_at"].notna()][["endpoint", "resolved_at"]]
+    res = inc[inc["resolved"].fillna(False).astype(bool) & inc["resolved_at"].notna()][["endpoint", "resolved_at"]]
     return ev, res
 
 
-def test_firings_match_per_tick_model(spark, sf001, sf_events):
+def test_firings_match_per_tick_model(spark, dataset, sf_events):
     ev, res = sf_events
     first, last = det.day_ticks(DAY)
     lo = first.replace(tzinfo=None) - timedelta(minutes=30)
     ev = ev[(ev["timestamp"] > lo) & (ev["timestamp"] <= last.replace(tzinfo=None))]
     want = firings(ev, res, first.replace(tzinfo=None), last.replace(tzinfo=None))
-    got = jobs.detect_regressions(spark, sf001).toPandas()
+    got = jobs.detect_regressions(spark, dataset).toPandas()
     got["fired_at"] = _naive_utc(got["fired_at"])
     got_rows = sorted(got[["endpoint", "fired_at", "score", "latency_ms", "query_count"]].itertuples(index=False, name=None))
     want_rows = sorted(want)

@@ -1,4 +1,5 @@
-"""Every query with reference SQL returns the same rows as that SQL at sf0.01."""
+"""Every query with reference SQL returns the same rows as that SQL, at sf0.01 and on the odd tables
+(nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations
 
@@ -22,9 +23,13 @@ def job_for(name: str):
     raise KeyError(name)
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(n for n in SQL if not ONLY or n in ONLY.split(",")))
-def test_query_matches_reference_sql(spark, sf001, name):
-    got = job_for(name)(spark, sf001).toPandas()
-    want = duck_result(sf001, SQL[name])
+def test_query_matches_reference_sql(spark, data_root, name, dataset):
+    folder = os.path.join(data_root, dataset)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {dataset} tables")
+    got = job_for(name)(spark, folder).toPandas()
+    want = duck_result(folder, SQL[name])
     bad = mismatches(got, want)
     assert not bad, f"{name}: {len(bad)} mismatches, e.g. {bad[:3]}"
