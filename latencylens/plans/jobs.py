@@ -38,13 +38,17 @@ _ARCHIVES: dict[tuple[str, str], str] = {}
 
 
 def archive_of(spark: SparkSession, data_dir: str) -> str:
-    """The hour-partitioned archive of a data folder's request events, written once per session."""
+    """The hour-partitioned archive of a data folder's request events, written once per session.
+
+    ``request_events`` already holds archived rows, so they are partitioned by event
+    hour as they are, with no further change.
+    """
     configure(spark)
     key = (shared_dir(spark), data_dir)
     if key not in _ARCHIVES:
         tag = hashlib.sha1(data_dir.encode()).hexdigest()[:10]
         path = fresh_dir(spark, f"archive-{tag}")
-        arc.write_archive(read_table(spark, data_dir, "request_events"), path)
+        arc.write_archive(read_table(spark, data_dir, "request_events"), path, archived=True)
         _ARCHIVES[key] = path
     return _ARCHIVES[key]
 

@@ -27,11 +27,18 @@ MAX_RECORDS_PER_FILE = 5_000_000
 def to_archive_rows(events: DataFrame) -> DataFrame:
     """Archive form of events: millisecond timestamps, NULL error as empty text, hour keys."""
     ts = F.date_trunc("millisecond", F.col("timestamp"))
+    return with_hour_keys(
+        events.select(
+            ts.alias("timestamp"),
+            *[c for c in EVENT_COLUMNS if c not in ("timestamp", "error_message")],
+            F.coalesce(F.col("error_message"), F.lit("")).alias("error_message"),
+        )
+    )
+
+
+def with_hour_keys(events: DataFrame) -> DataFrame:
+    """Events with the zero-padded text ``year, month, day, hour`` of their UTC event time."""
     return events.select(
-        ts.alias("timestamp"),
-        *[c for c in EVENT_COLUMNS if c not in ("timestamp", "error_message")],
-        F.coalesce(F.col("error_message"), F.lit("")).alias("error_message"),
-    ).select(
         *EVENT_COLUMNS,
         F.date_format("timestamp", "yyyy").alias("year"),
         F.date_format("timestamp", "MM").alias("month"),
@@ -40,13 +47,15 @@ def to_archive_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def write_archive(events: DataFrame, path: str) -> bool:
+def write_archive(events: DataFrame, path: str, archived: bool = False) -> bool:
     """Append events to the archive at ``path``; returns False (and writes nothing) when empty.
 
-    Rows are sorted by hour inside each task instead of shuffled by hour, so a busy
-    hour is written by every task that holds some of it rather than by one task.
+    New events are put in archive form first; ``archived=True`` appends rows that are
+    already in archive form (such as an existing archive being re-partitioned) as they
+    are.  Rows are sorted by hour inside each task instead of shuffled by hour, so a
+    busy hour is written by every task that holds some of it rather than by one task.
     """
-    rows = to_archive_rows(events)
+    rows = with_hour_keys(events.select(*EVENT_COLUMNS)) if archived else to_archive_rows(events)
     if rows.isEmpty():
         return False
     (

@@ -23,7 +23,7 @@ def duck_result(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, np.generic) and not isinstance(v, np.datetime64):
         v = v.item()
@@ -53,8 +53,16 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     return out
 
 
+def _sort_text(v) -> str:
+    if isinstance(v, bool):
+        return repr(v)
+    if isinstance(v, (int, float)):
+        return f"{float(v):.6e}"
+    return repr(v)
+
+
 def _key(row):
-    return tuple((0, "") if v is None else (1, repr(round(v, 3)) if isinstance(v, float) else repr(v)) for v in row)
+    return tuple((0, "") if v is None else (1, _sort_text(v)) for v in row)
 
 
 def _close(a, b, tol):
