@@ -74,3 +74,28 @@ def test_strike_rule_edge_cases():
     assert [f[0] for f in fired] == [ticks[2], ticks[7]]
     # exactly 3.0 is not anomalous
     assert det.run_strikes(frame([3.0, 3.0, 3.0]), []) == []
+
+
+def test_regression_records_match_plain_model(spark, dataset, sf_events):
+    ev, _ = sf_events
+    firings = jobs.detect_regressions(spark, dataset)
+    got = jobs.build_regressions(spark, dataset).toPandas()
+    got["detected_at"] = _naive_utc(got["detected_at"])
+    fired = firings.toPandas()
+    fired["fired_at"] = _naive_utc(fired["fired_at"])
+    assert len(got) == len(fired)
+    by_key = {(r.affected_endpoint, r.detected_at): r for r in got.itertuples(index=False)}
+    for f in fired.itertuples(index=False):
+        row = by_key[(f.endpoint, f.fired_at)]
+        mine = ev[(ev["endpoint"] == f.endpoint) & (ev["timestamp"] <= f.fired_at)]
+        win = mine[mine["timestamp"] > f.fired_at - timedelta(minutes=30)]
+        firsts = win.groupby("commit_sha")["timestamp"].min().reset_index()
+        firsts = firsts.sort_values(["timestamp", "commit_sha"], ascending=False)
+        assert row.commit_sha == (firsts.iloc[0]["commit_sha"] if len(firsts) else "unknown")
+        slow = mine[(mine["timestamp"] > f.fired_at - timedelta(minutes=5)) & (mine["latency_ms"] > 100.0)]
+        users = sorted(slow["user_id"].unique())
+        assert row.affected_user_count == len(users)
+        assert list(row.affected_user_ids) == users[:50]
+        assert row.latency_before_ms == 50.0 and row.query_count_before == 3.0
+        assert row.incident_id.startswith("inc-")
+    assert got["incident_id"].is_unique
