@@ -9,7 +9,7 @@ from latencylens.operators import findings as fd
 from latencylens.operators import incidents as ic
 from latencylens.plans.jobs import DEFAULT_BACKTEST_DAY, build_regressions
 from latencylens.schemas import FILE_PATTERNS, INCIDENT_LOG
-from latencylens.session import configure, fresh_dir
+from latencylens.session import configure, fresh_dir, settle
 from latencylens.sources.snapshots import read_snapshot, write_snapshot
 from latencylens.sources.tables import read_table
 
@@ -20,7 +20,7 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fd.step_findings(_read(spark, data_dir, "model_replies"))
+    return settle(fd.step_findings(_read(spark, data_dir, "model_replies")))
 
 
 def incident_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def route_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
         fd.deploy_gate(findings),
         dc.canary_check(_read(spark, data_dir, "canary_probes")),
         fix_deploys,
-        dc.verify_recovery(fix_deploys, events),
+        settle(dc.verify_recovery(fix_deploys, events)),
     )
 
 

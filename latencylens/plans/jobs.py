@@ -17,7 +17,7 @@ from latencylens.functions.timewin import DEFAULT_AS_OF, DEFAULT_T, minus_minute
 from latencylens.operators import baselines as bl
 from latencylens.operators import detection as det
 from latencylens.operators import metrics as mt
-from latencylens.session import configure, fresh_dir, shared_dir
+from latencylens.session import configure, fresh_dir, settle, shared_dir
 from latencylens.sources import archive as arc
 from latencylens.sources.snapshots import read_snapshot, write_snapshot
 from latencylens.sources.tables import read_table
@@ -211,7 +211,7 @@ def _firings(spark: SparkSession, events: DataFrame, data_dir: str, day: datetim
     first, last = det.day_ticks(day)
     readings = det.tick_readings(events, first, last)
     incidents = read_table(spark, data_dir, "incident_log")
-    return det.detect_regressions(readings, det.resolutions_from_incidents(incidents))
+    return settle(det.detect_regressions(readings, det.resolutions_from_incidents(incidents)))
 
 
 def _backtest_events(spark: SparkSession, data_dir: str, day: datetime) -> DataFrame:
@@ -281,5 +281,5 @@ def learned_baseline_backtest(
     first, last = det.day_ticks(day)
     readings = det.tick_readings(events, first, last, baselines)
     incidents = read_table(spark, data_dir, "incident_log")
-    firings = det.detect_regressions(readings, det.resolutions_from_incidents(incidents))
+    firings = settle(det.detect_regressions(readings, det.resolutions_from_incidents(incidents)))
     return det.build_regressions(firings, events, baselines)

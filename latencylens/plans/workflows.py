@@ -21,7 +21,7 @@ from latencylens.functions.numeric import half_up, whole_text
 from latencylens.operators.metrics import BAR_CHAR
 from latencylens.plans.jobs import DEFAULT_BACKTEST_DAY, build_regressions
 from latencylens.schemas import FILE_PATTERNS, INCIDENT_LOG
-from latencylens.session import configure, fresh_dir
+from latencylens.session import configure, fresh_dir, settle
 from latencylens.sources.snapshots import read_snapshot, write_snapshot
 from latencylens.sources.tables import read_table
 
@@ -101,7 +101,7 @@ def incident_investigation(
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     incidents = _read(spark, data_dir, "incident_log")
     events = _read(spark, data_dir, "request_events")
-    findings = fd.step_findings(_read(spark, data_dir, "model_replies"))
+    findings = settle(fd.step_findings(_read(spark, data_dir, "model_replies")))
     return rp.incident_reports(incidents, ic.characterize(incidents, events), findings)
 
 
@@ -119,10 +119,10 @@ def _outcomes(spark: SparkSession, data_dir: str):
     incidents = _read(spark, data_dir, "incident_log")
     events = _read(spark, data_dir, "request_events")
     fix_deploys = _read(spark, data_dir, "fix_deploys")
-    findings = fd.step_findings(_read(spark, data_dir, "model_replies"))
+    findings = settle(fd.step_findings(_read(spark, data_dir, "model_replies")))
     gate = fd.deploy_gate(findings)
     canary = dc.canary_check(_read(spark, data_dir, "canary_probes"))
-    verdicts = dc.verify_recovery(fix_deploys, events)
+    verdicts = settle(dc.verify_recovery(fix_deploys, events))
     steps = fd.step_status(findings)
     routes = dc.route_incidents(incidents, steps, gate, canary, fix_deploys, verdicts)
     return incidents, events, findings, gate, canary, verdicts, steps, routes

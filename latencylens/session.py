@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -43,3 +43,17 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used for small intermediate results that several branches of a job read (firings,
+    typed findings, recovery verdicts), so each is computed once, and a lost executor
+    re-reads the checkpoint instead of recomputing the whole plan.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+    return df.checkpoint(eager=True)
