@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from latencylens.functions.numeric import half_up, whole_text
 from latencylens.operators.detection import window_join
-from latencylens.operators.metrics import commit_stats, excluding_suspect
+from latencylens.operators.metrics import excluding_suspect
 from latencylens.schemas import INCIDENT_LOG
 
 INCIDENT_COLUMNS = [f.name for f in INCIDENT_LOG.fields]
@@ -211,18 +211,46 @@ def characterize(incidents: DataFrame, events: DataFrame) -> DataFrame:
                        "status_code", "commit_sha", "user_id")
     joined = window_join(points, ev, "t", 30)
     keys = ["incident_id"]
-    before = excluding_suspect(commit_stats(joined, keys), keys)
-    after_rows = joined.filter(F.col("timestamp") > F.col("t") - _minutes(3))
+    recent = F.col("timestamp") > F.col("t") - _minutes(3)
     ok = F.col("status_code") < 500
-    after = after_rows.groupBy("incident_id").agg(
-        F.coalesce(F.avg(F.when(ok, F.col("latency_ms"))), F.lit(0.0)).alias("latency_after_ms"),
-        F.coalesce(F.avg("db_query_time_ms"), F.lit(0.0)).alias("db_time_after_ms"),
-        F.coalesce(F.avg("memory_mb"), F.lit(0.0)).alias("memory_after_mb"),
+    # one pass over the joined rows: sums per (incident, commit, minute) serve the
+    # before figures, the after figures and the latest-minute query mean
+    sums = (
+        joined.withColumn("minute", F.date_trunc("minute", "timestamp"))
+        .groupBy("incident_id", "commit_sha", "minute")
+        .agg(
+            F.min("timestamp").alias("first_seen"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum("latency_ms").alias("latency_sum"),
+            F.sum("db_query_count").alias("query_sum"),
+            F.sum("db_query_time_ms").alias("db_time_sum"),
+            F.sum("memory_mb").alias("memory_sum"),
+            F.sum(F.when(recent & ok, F.col("latency_ms"))).alias("a_ok_latency"),
+            F.count_if(recent & ok).alias("a_ok_n"),
+            F.sum(F.when(recent, F.col("db_query_time_ms"))).alias("a_db_time"),
+            F.sum(F.when(recent, F.col("memory_mb"))).alias("a_memory"),
+            F.sum(F.when(recent, F.col("db_query_count"))).alias("a_queries"),
+            F.count_if(recent).alias("a_n"),
+        )
+    )
+    per_commit = sums.groupBy("incident_id", "commit_sha").agg(
+        F.min("first_seen").alias("first_seen"),
+        *[F.sum(c).alias(c) for c in ("n", "latency_sum", "query_sum", "db_time_sum", "memory_sum")],
+    )
+    before = excluding_suspect(per_commit, keys)
+
+    def mean(total: str, count: str) -> Column:
+        return F.coalesce(F.try_divide(F.sum(total), F.sum(count)), F.lit(0.0))
+
+    after = sums.groupBy("incident_id").agg(
+        mean("a_ok_latency", "a_ok_n").alias("latency_after_ms"),
+        mean("a_db_time", "a_n").alias("db_time_after_ms"),
+        mean("a_memory", "a_n").alias("memory_after_mb"),
     )
     latest_minute = (
-        after_rows.withColumn("minute", F.date_trunc("minute", "timestamp"))
+        sums.filter(F.col("a_n") > 0)
         .groupBy("incident_id", "minute")
-        .agg(half_up(F.avg("db_query_count"), 1).alias("q"))
+        .agg(half_up(F.sum("a_queries") / F.sum("a_n"), 1).alias("q"))
         .groupBy("incident_id")
         .agg(F.max_by("q", "minute").alias("query_count_after"))
     )
