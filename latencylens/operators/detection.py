@@ -287,8 +287,9 @@ def detect_regressions(readings: DataFrame, resolutions: DataFrame) -> DataFrame
     """Firings of the three-strike rule, one row per (endpoint, fired_at).
 
     The readings of an endpoint are co-grouped with its resolution times.  A group
-    holds one row per tick with a reading (at most 8,640 per day), whatever the
-    endpoint's traffic, because readings are already aggregated per tick.
+    holds at most one row per tick with a reading (8,640 per day), whatever the
+    endpoint's traffic, because readings are already aggregated per tick; runs of
+    normal readings are cut to their first row before the rows leave the JVM.
     """
 
     def per_endpoint(reads: pd.DataFrame, res: pd.DataFrame) -> pd.DataFrame:
@@ -301,7 +302,17 @@ def detect_regressions(readings: DataFrame, resolutions: DataFrame) -> DataFrame
             [(endpoint, *f) for f in fired], columns=[f.name for f in FIRING_SCHEMA.fields]
         )
 
-    reads = readings.select("endpoint", "tick", "score", "latency_ms", "query_count")
+    # A normal reading only resets the count, so a run of normal readings acts like
+    # its first one; keeping anomalous readings and the first normal reading after
+    # each of them gives the same firings with a fraction of the rows.
+    by_tick = Window.partitionBy("endpoint").orderBy("tick")
+    previous = F.lag("score").over(by_tick)
+    reads = (
+        readings.select("endpoint", "tick", "score", "latency_ms", "query_count")
+        .withColumn("_previous", previous)
+        .filter((F.col("score") > ANOMALY_THRESHOLD) | (F.col("_previous") > ANOMALY_THRESHOLD))
+        .drop("_previous")
+    )
     res = resolutions.select("endpoint", "resolved_at")
     return (
         reads.groupBy("endpoint")
