@@ -37,13 +37,20 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 _ARCHIVES: dict[tuple[str, str], str] = {}
 
 
+ARCHIVE_PATH_CONF = "latencylens.archive.path"
+
+
 def archive_of(spark: SparkSession, data_dir: str) -> str:
-    """The hour-partitioned archive of a data folder's request events, written once per session.
+    """The hour-partitioned archive the history and backtest jobs read.
 
-    ``request_events`` already holds archived rows, so they are partitioned by event
-    hour as they are, with no further change.
+    A deployment points ``latencylens.archive.path`` (a session setting) at its
+    archive.  Otherwise the data folder's ``request_events`` table, which already holds
+    archived rows, is partitioned by event hour as it is, once per session.
     """
     configure(spark)
+    configured = spark.conf.get(ARCHIVE_PATH_CONF, None)
+    if configured:
+        return configured
     key = (shared_dir(spark), data_dir)
     if key not in _ARCHIVES:
         tag = hashlib.sha1(data_dir.encode()).hexdigest()[:10]
