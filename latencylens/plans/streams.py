@@ -8,6 +8,7 @@ content.  With ``available_now=False`` the same queries run continuously.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from latencylens.operators import detection as det
@@ -18,7 +19,7 @@ from latencylens.streaming import detect as sd
 from latencylens.streaming import ingest as si
 from latencylens.streaming import trends as st
 from latencylens.streaming import verify as sv
-from latencylens.streaming.sources import latest_per_key, read_stream
+from latencylens.streaming.sources import advance_clock, create_clock, latest_per_key, read_clock, read_stream
 
 
 def _with_batch_id(schema: StructType) -> StructType:
@@ -66,25 +67,67 @@ def stream_trends(spark: SparkSession, data_dir: str, available_now: bool = True
     return latest_per_key(spark, f"{root}/out", ["endpoint", "minute"])
 
 
+def _end_of_input(*columns: DataFrame) -> F.Column:
+    """A heartbeat time one day after the newest event time in the given tables."""
+    newest = None
+    for df in columns:
+        top = df.agg(F.max(df.columns[0])).first()[0]
+        if top is not None and (newest is None or top > newest):
+            newest = top
+    return F.lit(newest).cast("timestamp") + F.expr("INTERVAL 1 DAY")
+
+
 def stream_detect(spark: SparkSession, data_dir: str, available_now: bool = True) -> DataFrame:
-    """Live detection over the event stream, its firings turned into regression records."""
+    """Live detection over the event stream, its firings turned into regression records.
+
+    When draining what is available, a final heartbeat one day after the newest event
+    lets the watermark pass the last ticks, as the passing of time does in a live run.
+    """
     configure(spark)
     root = fresh_dir(spark, "stream-detect")
-    resolutions = det.resolutions_from_incidents(read_stream(spark, data_dir, "incident_log"))
-    inputs = sd.detection_input(read_stream(spark, data_dir, "request_events"), resolutions)
-    q = sd.start_detect(inputs, f"{root}/firings", f"{root}/checkpoint", available_now=available_now)
-    _drain([q])
+    clock = f"{root}/clock"
+    create_clock(spark, clock)
+
+    def start():
+        resolutions = det.resolutions_from_incidents(read_stream(spark, data_dir, "incident_log"))
+        inputs = sd.detection_input(read_stream(spark, data_dir, "request_events"), resolutions, read_clock(spark, clock))
+        return sd.start_detect(inputs, f"{root}/firings", f"{root}/checkpoint", available_now=available_now)
+
+    _drain([start()])
+    if available_now:
+        events = read_table(spark, data_dir, "request_events")
+        advance_clock(spark, clock, _end_of_input(events.select("timestamp")))
+        _drain([start()])
     firings = spark.read.schema(_with_batch_id(det.FIRING_SCHEMA)).parquet(f"{root}/firings").drop("batch_id")
     return det.build_regressions(firings, read_table(spark, data_dir, "request_events"))
 
 
 def stream_verify(spark: SparkSession, data_dir: str, available_now: bool = True) -> DataFrame:
-    """Live recovery verdicts from the fix-deploy and request event streams."""
+    """Live recovery verdicts from the fix-deploy and request event streams.
+
+    When draining what is available, a final heartbeat one day after the newest
+    deploy or event lets every pending check time out, as the passing of time does in
+    a live run; the query restarts from its checkpoint to read it.
+    """
     configure(spark)
     root = fresh_dir(spark, "stream-verify")
-    inputs = sv.verification_input(
-        read_stream(spark, data_dir, "fix_deploys"), read_stream(spark, data_dir, "request_events")
-    )
-    q = sv.start_verify(inputs, f"{root}/verdicts", f"{root}/checkpoint", available_now=available_now)
-    _drain([q])
+    clock = f"{root}/clock"
+    create_clock(spark, clock)
+
+    def start():
+        inputs = sv.verification_input(
+            read_stream(spark, data_dir, "fix_deploys"),
+            read_stream(spark, data_dir, "request_events"),
+            read_clock(spark, clock),
+        )
+        return sv.start_verify(inputs, f"{root}/verdicts", f"{root}/checkpoint", available_now=available_now)
+
+    _drain([start()])
+    if available_now:
+        end = _end_of_input(
+            read_table(spark, data_dir, "fix_deploys").select("deployed_at"),
+            read_table(spark, data_dir, "request_events").select("timestamp"),
+        )
+        advance_clock(spark, clock, end)
+        _drain([start()])
     return spark.read.schema(_with_batch_id(sv.VERDICT_SCHEMA)).parquet(f"{root}/verdicts").drop("batch_id")

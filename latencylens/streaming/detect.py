@@ -63,8 +63,8 @@ STATE_SCHEMA = StructType(
 )
 
 
-def detection_input(events: DataFrame, resolutions: DataFrame) -> DataFrame:
-    """Event rows and resolution rows in one shape, for the union of two streams."""
+def detection_input(events: DataFrame, resolutions: DataFrame, clock: DataFrame | None = None) -> DataFrame:
+    """Event rows, resolution rows and optional heartbeats in one shape, for a union of streams."""
     ev = events.select(
         F.lit("event").alias("kind"),
         "endpoint",
@@ -81,7 +81,19 @@ def detection_input(events: DataFrame, resolutions: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("latency"),
         F.lit(None).cast("double").alias("queries"),
     )
-    return ev.unionByName(res)
+    rows = ev.unionByName(res)
+    if clock is not None:
+        rows = rows.unionByName(
+            clock.select(
+                F.lit("clock").alias("kind"),
+                F.lit("").alias("endpoint"),
+                "ts",
+                F.lit(None).cast("boolean").alias("ok"),
+                F.lit(None).cast("double").alias("latency"),
+                F.lit(None).cast("double").alias("queries"),
+            )
+        )
+    return rows
 
 
 _SUM_TYPES = {"tick": "int64", "minute": "int64", "ok_sum": "float64", "ok_n": "int64", "q_sum": "float64", "q_n": "int64"}

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from latencylens.schemas import TABLES
 
@@ -39,3 +40,24 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     rows = spark.read.parquet(path)
     newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return rows.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") == 1).drop("_n", "batch_id")
+
+
+CLOCK_SCHEMA = StructType([StructField("ts", TimestampType())])
+
+
+def create_clock(spark: SparkSession, path: str) -> None:
+    """An empty clock folder: a stream of event-time heartbeats, one timestamp per row.
+
+    A heartbeat advances the watermark when no data arrives, so event-time timeouts
+    (a fix that never recovers, the last ticks of a quiet endpoint) still fire.
+    """
+    spark.createDataFrame([], CLOCK_SCHEMA).write.mode("append").parquet(path)
+
+
+def read_clock(spark: SparkSession, path: str) -> DataFrame:
+    return spark.readStream.schema(CLOCK_SCHEMA).parquet(path)
+
+
+def advance_clock(spark: SparkSession, path: str, at: Column) -> None:
+    """Append one heartbeat at the event time ``at`` (a column expression over no rows)."""
+    spark.range(1).select(at.cast("timestamp").alias("ts")).write.mode("append").parquet(path)

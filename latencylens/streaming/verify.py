@@ -57,11 +57,9 @@ STATE_SCHEMA = StructType(
         StructField("e_latency", ArrayType(DoubleType())),
     ]
 )
-_INPUT = ["kind", "endpoint", "ts", "incident_id", "baseline", "latency"]
 
-
-def verification_input(fix_deploys: DataFrame, events: DataFrame) -> DataFrame:
-    """Deploy rows and non-5xx event rows in one shape, for the union of two streams."""
+def verification_input(fix_deploys: DataFrame, events: DataFrame, clock: DataFrame | None = None) -> DataFrame:
+    """Deploy rows, non-5xx event rows and optional heartbeats in one shape, for a union of streams."""
     deploys = fix_deploys.filter(F.col("succeeded")).select(
         F.lit("deploy").alias("kind"),
         "endpoint",
@@ -78,7 +76,19 @@ def verification_input(fix_deploys: DataFrame, events: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("baseline"),
         "latency_ms",
     ).withColumnRenamed("latency_ms", "latency")
-    return deploys.unionByName(evs)
+    rows = deploys.unionByName(evs)
+    if clock is not None:
+        rows = rows.unionByName(
+            clock.select(
+                F.lit("clock").alias("kind"),
+                F.lit("").alias("endpoint"),
+                "ts",
+                F.lit(None).cast("string").alias("incident_id"),
+                F.lit(None).cast("double").alias("baseline"),
+                F.lit(None).cast("double").alias("latency"),
+            )
+        )
+    return rows
 
 
 def _micros(s: pd.Series) -> np.ndarray:

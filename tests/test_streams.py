@@ -36,10 +36,10 @@ def test_stream_ingest_equals_batch_validation(spark, sf001):
     assert _rows(got[sorted(got.columns)]) == _rows(want[sorted(want.columns)])
 
 
-def test_stream_verify_matches_batch_for_decided_incidents(spark, sf001):
+def test_stream_verify_equals_batch(spark, sf001):
     got = streams.stream_verify(spark, sf001).toPandas().set_index("incident_id")
     want = incident_jobs.verify_recovery(spark, sf001).toPandas().set_index("incident_id")
-    assert len(got) > 0 and set(got.index) <= set(want.index)
+    assert len(got) > 0 and set(got.index) == set(want.index)
     assert got.index.is_unique
     for inc, row in got.iterrows():
         w = want.loc[inc]
