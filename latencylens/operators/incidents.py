@@ -51,23 +51,40 @@ def open_incidents(incidents: DataFrame, regressions: DataFrame) -> DataFrame:
 
 
 def resolve_incidents(incidents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Mark incidents resolved from recovered verdicts; unknown incident ids change nothing."""
+    """Mark incidents resolved from recovered verdicts; unknown incident ids change nothing.
+
+    A recovered incident gets ``resolved_at`` = the passing check, ``fix_applied`` =
+    ``auto-deployed``, the elapsed seconds as time to resolve and 0.0 as time to
+    detect.  When the verdicts also carry ``root_cause`` or ``confidence_score`` (the
+    confirmed finding), those are stored too; otherwise the incident keeps its own.
+    Applying the same verdicts twice gives the same table.
+    """
+    extra = [c for c in ("root_cause", "confidence_score") if c in verdicts.columns]
     res = verdicts.filter(F.col("recovered")).select(
-        "incident_id", F.col("check_at").alias("_at"), F.col("elapsed_sec").alias("_elapsed"), F.lit(True).alias("_hit")
+        "incident_id",
+        F.col("check_at").alias("_at"),
+        F.col("elapsed_sec").alias("_elapsed"),
+        F.lit(True).alias("_hit"),
+        *[F.col(c).alias(f"_{c}") for c in extra],
     )
     hit = F.coalesce(F.col("_hit"), F.lit(False))
 
     def pick(new: Column, old: str) -> Column:
         return F.when(hit, new).otherwise(F.col(old)).alias(old)
 
+    def finding(name: str) -> Column:
+        if name not in extra:
+            return F.col(name)
+        return pick(F.coalesce(F.col(f"_{name}"), F.col(name)), name)
+
     return incidents.join(res, "incident_id", "left").select(
         "incident_id",
         "endpoint",
         "started_at",
         pick(F.col("_at"), "resolved_at"),
-        "root_cause",
+        finding("root_cause"),
         pick(F.lit(AUTO_FIX_TEXT), "fix_applied"),
-        "confidence_score",
+        finding("confidence_score"),
         "affected_user_count",
         pick(F.lit(0.0), "time_to_detect_sec"),
         pick(F.col("_elapsed"), "time_to_resolve_sec"),

@@ -9,9 +9,10 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from latencylens.operators import baselines as bl
+from latencylens.operators import findings as fd
 from latencylens.operators import incidents as ic
 from latencylens.plans import incident_jobs, jobs, reports
-from latencylens.schemas import REQUEST_EVENTS
+from latencylens.schemas import INCIDENT_LOG, REQUEST_EVENTS
 from latencylens.session import fresh_dir
 from latencylens.sources import archive as arc
 from latencylens.sources import deploys as dp
@@ -108,3 +109,35 @@ def test_resolve_twice_is_same(spark, sf001):
     verdicts = incident_jobs.verify_recovery(spark, sf001)
     again = ic.resolve_incidents(incidents, verdicts).toPandas().sort_values("incident_id").reset_index(drop=True)
     pd.testing.assert_frame_equal(first, again, check_dtype=False)
+
+
+def test_resolution_can_carry_the_confirmed_finding(spark):
+    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in INCIDENT_LOG.fields)
+    t = datetime(2026, 3, 9, 12, 0)
+    incidents = spark.createDataFrame(
+        [("i1", "/a", t, None, None, None, None, 3, None, None, "c", False),
+         ("i2", "/b", t, None, "old cause", None, 0.5, 1, None, None, "c", False)], cols)
+    verdicts = spark.createDataFrame(
+        [("i1", "/a", True, datetime(2026, 3, 9, 12, 5), 300.0, 12.0, "N+1 query", 0.95),
+         ("i2", "/b", False, datetime(2026, 3, 9, 12, 5), 300.0, None, "x", 0.1),
+         ("zz", "/c", True, datetime(2026, 3, 9, 12, 5), 10.0, 1.0, "y", 0.2)],
+        "incident_id string, endpoint string, recovered boolean, check_at timestamp, elapsed_sec double, "
+        "reading_ms double, root_cause string, confidence_score double")
+    out = {r.incident_id: r for r in ic.resolve_incidents(incidents, verdicts).collect()}
+    assert set(out) == {"i1", "i2"}
+    assert out["i1"].resolved and out["i1"].root_cause == "N+1 query" and out["i1"].confidence_score == 0.95
+    assert out["i1"].fix_applied == "auto-deployed" and out["i1"].time_to_detect_sec == 0.0
+    assert not out["i2"].resolved and out["i2"].root_cause == "old cause" and out["i2"].confidence_score == 0.5
+
+
+def test_incremental_file_patterns_add_counts(spark):
+    t0, t1 = datetime(2026, 3, 8), datetime(2026, 3, 9)
+    prior = spark.createDataFrame(
+        [("app/db.py", 2, "old", "fix0", t0)],
+        "file_path string, incident_count long, common_root_cause string, common_fix string, last_seen timestamp")
+    obs = spark.createDataFrame(
+        [("i9", "app/db.py", "new", "fix1", t1), ("i8", "x.py", "other", None, t0)],
+        "incident_id string, file_path string, root_cause string, fix_summary string, replied_at timestamp")
+    got = {r.file_path: r for r in fd.upsert_file_patterns(prior, obs).collect()}
+    assert (got["app/db.py"].incident_count, got["app/db.py"].common_root_cause, got["app/db.py"].last_seen) == (3, "new", t1)
+    assert got["x.py"].incident_count == 1
