@@ -35,8 +35,13 @@ def readings_at(evs: pd.DataFrame, c: datetime):
     return lat, q
 
 
-def firings(events: pd.DataFrame, resolutions: pd.DataFrame, first: datetime, last: datetime) -> list[tuple]:
-    """Three-strike firings per endpoint over ticks every 10 s from ``first`` to ``last``."""
+def firings(
+    events: pd.DataFrame, resolutions: pd.DataFrame, first: datetime, last: datetime, baseline=None
+) -> list[tuple]:
+    """Three-strike firings per endpoint over ticks every 10 s from ``first`` to ``last``.
+
+    ``baseline(endpoint, tick)`` gives (latency, queries); the default is (50, 3).
+    """
     out = []
     res_by = defaultdict(list)
     for ep, r in resolutions[["endpoint", "resolved_at"]].itertuples(index=False, name=None):
@@ -60,7 +65,8 @@ def firings(events: pd.DataFrame, resolutions: pd.DataFrame, first: datetime, la
                     if muted:
                         muted, strikes = False, 0
                     lat, q = r
-                    score = max(lat / 50.0, q / 3.0)
+                    base_lat, base_q = baseline(ep, c) if baseline else (50.0, 3.0)
+                    score = max(lat / base_lat if base_lat else 0.0, q / base_q if base_q else 0.0)
                     strikes = strikes + 1 if score > 3.0 else 0
                     if strikes >= 3:
                         out.append((ep, c, score, lat, q))

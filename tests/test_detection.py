@@ -99,3 +99,29 @@ def test_regression_records_match_plain_model(spark, dataset, sf_events):
         assert row.latency_before_ms == 50.0 and row.query_count_before == 3.0
         assert row.incident_id.startswith("inc-")
     assert got["incident_id"].is_unique
+
+
+def test_learned_baseline_backtest_matches_model(spark, sf001):
+    ev = pd.read_parquet(f"{sf001}/request_events.parquet")
+    ev["timestamp"] = _naive_utc(ev["timestamp"])
+    inc = pd.read_parquet(f"{sf001}/incident_log.parquet")
+    inc["resolved_at"] = _naive_utc(inc["resolved_at"])
+    res = inc[inc["resolved"].fillna(False).astype(bool) & inc["resolved_at"].notna()][["endpoint", "resolved_at"]]
+    slots = jobs._computed_baselines(spark, sf001, DAY - timedelta(minutes=30)).toPandas()
+    table = {
+        (r.endpoint, r.hour_of_day, r.day_of_week): (r.avg_latency_ms, r.avg_query_count)
+        for r in slots.itertuples(index=False)
+    }
+
+    def baseline(endpoint, tick):
+        return table.get((endpoint, tick.hour, tick.weekday()), (50.0, 3.0))
+
+    first, last = det.day_ticks(DAY)
+    lo = first.replace(tzinfo=None) - timedelta(minutes=30)
+    day = ev[(ev["timestamp"] > lo) & (ev["timestamp"] <= last.replace(tzinfo=None))]
+    want = sorted((w[0], pd.Timestamp(w[1])) for w in firings(day, res, first.replace(tzinfo=None), last.replace(tzinfo=None), baseline))
+    got = jobs.learned_baseline_backtest(spark, sf001).toPandas()
+    got["detected_at"] = _naive_utc(got["detected_at"])
+    assert sorted(zip(got["affected_endpoint"], got["detected_at"])) == want
+    for r in got.itertuples(index=False):
+        assert (r.latency_before_ms, r.query_count_before) == baseline(r.affected_endpoint, r.detected_at)
