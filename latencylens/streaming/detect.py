@@ -14,7 +14,6 @@ endpoint until the first resolution after it.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pandas as pd
@@ -104,54 +103,63 @@ def _typed(columns) -> pd.DataFrame:
     return pd.DataFrame(columns).astype(_SUM_TYPES)
 
 
-def _half_up_1(x: float) -> float:
-    """``x`` rounded half away from zero to 1 dp, scaled as a double first like the batch form."""
-    y = float(x) * 10.0
-    return float(Decimal(repr(y)).quantize(Decimal(1), rounding=ROUND_HALF_UP)) / 10.0
-
-
 def _ceil_tick(us: np.ndarray) -> np.ndarray:
     return -(-us // TICK_US) * TICK_US
 
 
-class _Sums:
-    """Per-(tick, minute) sums sorted by tick, with prefix sums for window totals."""
+def _half_up_tenths(x: np.ndarray) -> np.ndarray:
+    """Non-negative means rounded half up to 1 dp as the batch form rounds them: the
+    mean is scaled to tenths as a double and a fractional part of at least one half
+    rounds up."""
+    y = x * 10.0
+    whole = np.floor(y)
+    return (whole + (y - whole >= 0.5)) / 10.0
+
 
-    def __init__(self, sums: pd.DataFrame):
-        ordered = sums.sort_values(["tick", "minute"], kind="mergesort")
-        self.tick = ordered["tick"].to_numpy()
-        self.minute = ordered["minute"].to_numpy()
-        self.q_sum = ordered["q_sum"].to_numpy()
-        self.q_n = ordered["q_n"].to_numpy()
-        self.ok_sum_cum = np.concatenate([[0.0], np.cumsum(ordered["ok_sum"].to_numpy())])
-        self.ok_n_cum = np.concatenate([[0], np.cumsum(ordered["ok_n"].to_numpy())])
+def readings(sums: pd.DataFrame, ticks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(latency, queries) at each tick from per-(tick, minute) sums; latency is NaN
+    where there is no reading.
 
-    def span(self, lo: int, hi: int) -> tuple[int, int]:
-        """Index range of rows with ``lo < tick <= hi``."""
-        return int(np.searchsorted(self.tick, lo, side="right")), int(np.searchsorted(self.tick, hi, side="right"))
+    Rows are sorted by tick, so a window is an index range found by binary search and
+    its totals are differences of prefix sums.  Minutes never decrease along that
+    order, so the newest three query buckets of a window are its last three runs of
+    equal minutes.
+    """
+    ordered = sums.sort_values(["tick", "minute"], kind="mergesort")
+    tick = ordered["tick"].to_numpy()
+    minute = ordered["minute"].to_numpy()
+    ok_sum = np.concatenate([[0.0], np.cumsum(ordered["ok_sum"].to_numpy())])
+    ok_n = np.concatenate([[0], np.cumsum(ordered["ok_n"].to_numpy())])
+    q_sum = np.concatenate([[0.0], np.cumsum(ordered["q_sum"].to_numpy())])
+    q_n = np.concatenate([[0], np.cumsum(ordered["q_n"].to_numpy())])
+    # index of the first row of each row's run of equal minutes
+    new_run = np.ones(len(minute), dtype=bool)
+    new_run[1:] = minute[1:] != minute[:-1]
+    run_start = np.maximum.accumulate(np.where(new_run, np.arange(len(minute)), 0))
 
+    hi = np.searchsorted(tick, ticks, side="right")
+    a = np.searchsorted(tick, ticks - LATENCY_US, side="right")
+    lo = np.searchsorted(tick, ticks - TREND_US, side="right")
+    n = ok_n[hi] - ok_n[a]
+    with np.errstate(invalid="ignore", divide="ignore"):
+        latency = np.where(n > 0, (ok_sum[hi] - ok_sum[a]) / np.maximum(n, 1), np.nan)
+    latency = np.where(latency == 0, np.nan, latency)
 
-def reading(sums: _Sums, c: int) -> tuple[float, float] | None:
-    """(latency, queries) at tick ``c``, or None when there is no reading."""
-    a, b = sums.span(c - LATENCY_US, c)
-    ok_n = sums.ok_n_cum[b] - sums.ok_n_cum[a]
-    if ok_n == 0:
-        return None
-    latency = (sums.ok_sum_cum[b] - sums.ok_sum_cum[a]) / ok_n
-    if latency == 0:
-        return None
-    lo, hi = sums.span(c - TREND_US, c)
-    # minutes never decrease along the tick order, so the newest buckets are at the end
-    means: list[float] = []
-    i = hi - 1
-    while i >= lo and len(means) < 3:
-        m, qs, qn = sums.minute[i], 0.0, 0
-        while i >= lo and sums.minute[i] == m:
-            qs += sums.q_sum[i]
-            qn += sums.q_n[i]
-            i -= 1
-        means.append(_half_up_1(qs / qn))
-    return latency, sum(means) / len(means)
+    total = np.zeros(len(ticks))
+    count = np.zeros(len(ticks))
+    end = hi.copy()
+    for _ in range(3):
+        has = end > lo
+        begin = np.where(has, np.maximum(run_start[np.maximum(end - 1, 0)], lo), end)
+        rows_n = q_n[end] - q_n[begin]
+        with np.errstate(invalid="ignore", divide="ignore"):
+            mean = np.where(has, (q_sum[end] - q_sum[begin]) / np.maximum(rows_n, 1), 0.0)
+        total += np.where(has, _half_up_tenths(mean), 0.0)
+        count += has
+        end = begin
+    with np.errstate(invalid="ignore", divide="ignore"):
+        queries = np.where(count > 0, total / np.maximum(count, 1), np.nan)
+    return latency, queries
 
 
 def _detect_endpoint(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -192,33 +200,27 @@ def _detect_endpoint(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
     wm = state.getCurrentWatermarkMs() * 1000
     fired = []
     if next_tick is not None and len(sums):
-        ok_ticks = np.sort(sums.loc[sums["ok_n"] > 0, "tick"].unique())
-        indexed = _Sums(sums)
-        c = next_tick
-        while c <= wm:
-            # skip ahead to the next tick that has a non-5xx event within 3 minutes
-            i = np.searchsorted(ok_ticks, c - LATENCY_US, side="right")
-            if i >= len(ok_ticks):
-                c = (wm // TICK_US + 1) * TICK_US
-                break
-            c = max(c, int(ok_ticks[i]))
-            if c > wm:
-                break
+        last = wm // TICK_US * TICK_US
+        ok_ticks = np.unique(sums.loc[sums["ok_n"] > 0, "tick"].to_numpy())
+        ok_ticks = ok_ticks[(ok_ticks > next_tick - LATENCY_US) & (ok_ticks <= last)]
+        # ticks with a non-5xx event within 3 minutes: each such event's tick and the 17 after it
+        steps = np.arange(LATENCY_US // TICK_US) * TICK_US
+        ticks = np.unique((ok_ticks[:, None] + steps[None, :]).ravel())
+        ticks = ticks[(ticks >= next_tick) & (ticks <= last)]
+        latency, queries = readings(sums, ticks)
+        for c, lat, q in zip(ticks.tolist(), latency.tolist(), queries.tolist()):
             if muted:
                 later = [r for r in resolutions if r > fired_at]
                 if later and c > later[0]:
                     muted, strikes = False, 0
-            if not muted:
-                r = reading(indexed, c)
-                if r is not None:
-                    lat, q = r
-                    score = max(lat / BASE_LATENCY_MS, q / BASE_QUERIES)
-                    strikes = strikes + 1 if score > THRESHOLD else 0
-                    if strikes >= STRIKES:
-                        fired.append((endpoint, pd.Timestamp(c, unit="us"), score, lat, q))
-                        muted, fired_at = True, c
-            c += TICK_US
-        next_tick = c
+            if muted or np.isnan(lat):
+                continue
+            score = max(lat / BASE_LATENCY_MS, q / BASE_QUERIES)
+            strikes = strikes + 1 if score > THRESHOLD else 0
+            if strikes >= STRIKES:
+                fired.append((endpoint, pd.Timestamp(c, unit="us"), score, lat, q))
+                muted, fired_at = True, c
+        next_tick = max(next_tick, last + TICK_US)
         sums = sums[sums["tick"] > next_tick - TREND_US - TICK_US]
     if not muted:
         resolutions = [r for r in resolutions if next_tick is None or r >= next_tick]
