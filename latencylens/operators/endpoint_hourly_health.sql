@@ -1,5 +1,5 @@
 -- Hourly health per endpoint over the whole archive.
-SELECT endpoint, date_trunc('hour', timestamp) AS hour, count(*) AS requests,
+SELECT endpoint, timezone('UTC', date_trunc('hour', timezone('UTC', timestamp))) AS hour, count(*) AS requests,
        count(*) FILTER (WHERE status_code >= 500) AS server_errors,
        count(*) FILTER (WHERE status_code >= 500) / count(*) AS error_rate,
        avg(latency_ms) AS avg_latency_ms,
