@@ -125,10 +125,12 @@ def cold_start_baseline(
     return thin.select("endpoint", *default_baseline_columns(as_of))
 
 
-def compute_baselines(events: DataFrame, as_of: datetime, hours_back: int = 168) -> DataFrame:
+def compute_baselines(
+    events: DataFrame, as_of: datetime, hours_back: int = 168, endpoints: DataFrame | None = None
+) -> DataFrame:
     """Learned slots plus the default rows of thin endpoints for one refresh."""
     return seasonal_baseline(events, as_of, hours_back).unionByName(
-        cold_start_baseline(events, as_of, hours_back)
+        cold_start_baseline(events, as_of, hours_back, endpoints=endpoints)
     )
 
 

@@ -156,11 +156,9 @@ def cold_start_baseline(spark: SparkSession, data_dir: str, as_of: datetime = DE
 
 
 def _computed_baselines(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    hist = read_history(spark, data_dir, as_of)
+    """One refresh: learned slots from the archive history, defaults for every thin endpoint."""
     endpoints = _events(spark, data_dir).select("endpoint").distinct()
-    return bl.seasonal_baseline(hist, as_of).unionByName(
-        bl.cold_start_baseline(hist, as_of, endpoints=endpoints)
-    )
+    return bl.compute_baselines(read_history(spark, data_dir, as_of), as_of, endpoints=endpoints)
 
 
 def refresh_baselines(

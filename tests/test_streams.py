@@ -115,3 +115,20 @@ def test_stream_detect_equals_batch_on_synthetic_day(spark, tmp_path):
     got = sorted((r.affected_endpoint, r.detected_at) for r in streams.stream_detect(spark, root).collect())
     assert len(want) == 2
     assert got == want
+
+
+def test_ingest_stream_quarantines_rejects(spark, sf001):
+    from latencylens.streaming import ingest as si
+
+    root = fresh_dir(spark, "ingest-quarantine")
+    queries = si.start_ingest(
+        read_stream(spark, sf001, "ingest_payloads"), f"{root}/archive", f"{root}/log", f"{root}/ck", available_now=True
+    )
+    for q in queries:
+        q.awaitTermination()
+    validated = validate_payloads(read_table(spark, sf001, "ingest_payloads"))
+    rejected = validated.filter("reject_reason IS NOT NULL").count()
+    assert si.read_quarantine(spark, f"{root}/log").count() == rejected > 0
+    archived = spark.read.parquet(f"{root}/archive")
+    assert archived.count() == validated.count() - rejected
+    assert archived.filter("error_message IS NULL").count() == 0
