@@ -32,6 +32,7 @@ def utc(value: datetime | str) -> datetime:
 
 
 def ts_lit(value: datetime) -> Column:
+    """A timestamp literal for a UTC datetime."""
     return F.lit(utc(value)).cast("timestamp")
 
 
@@ -44,10 +45,12 @@ def in_last(ts: Column, t: datetime | Column, minutes: float) -> Column:
 
 
 def minus_minutes(t: datetime, minutes: float) -> datetime:
+    """``t`` minus a number of minutes, in UTC."""
     return utc(t) - timedelta(minutes=minutes)
 
 
 def hour_floor(t: datetime) -> datetime:
+    """``t`` truncated to its clock hour, in UTC."""
     t = utc(t)
     return t.replace(minute=0, second=0, microsecond=0)
 

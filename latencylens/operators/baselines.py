@@ -33,6 +33,7 @@ BASELINE_COLUMNS = SLOT_KEY + [
 
 
 def history(events: DataFrame, as_of: datetime, hours_back: int = 168) -> DataFrame:
+    """Events of the hour-aligned history span of ``as_of``."""
     start, end = history_span(as_of, hours_back)
     return events.filter((F.col("timestamp") >= ts_lit(start)) & (F.col("timestamp") < ts_lit(end)))
 
@@ -95,6 +96,7 @@ def seasonal_baseline(events: DataFrame, as_of: datetime, hours_back: int = 168)
 
 
 def default_baseline_columns(as_of: datetime) -> list:
+    """The default baseline as columns, for the slot of ``as_of``."""
     a = utc(as_of)
     return [
         F.lit(a.hour).alias("hour_of_day"),

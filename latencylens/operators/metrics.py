@@ -23,6 +23,7 @@ def _ok() -> F.Column:
 
 
 def window_events(events: DataFrame, t: datetime, minutes: float) -> DataFrame:
+    """Events in ``(t - minutes, t]``."""
     return events.filter(in_last(F.col("timestamp"), t, minutes))
 
 

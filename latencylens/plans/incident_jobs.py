@@ -24,52 +24,64 @@ def _findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per endpoint, incident counts and mean times to detect and resolve."""
     return ic.incident_history_stats(_read(spark, data_dir, "incident_log"))
 
 
 def similar_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most recently started resolved incidents per endpoint."""
     return ic.similar_incidents(_read(spark, data_dir, "incident_log"))
 
 
 def incident_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A text digest of each endpoint's recent resolved incidents."""
     return ic.incident_digest(_read(spark, data_dir, "incident_log"))
 
 
 def blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per incident, the other endpoints that slowed down at its start."""
     return ic.blast_radius(_read(spark, data_dir, "incident_log"), _read(spark, data_dir, "request_events"))
 
 
 def characterize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per incident, before-versus-after figures, multipliers and affected users."""
     return ic.characterize(_read(spark, data_dir, "incident_log"), _read(spark, data_dir, "request_events"))
 
 
 def verify_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovery verdict of each incident's first successful fix deploy."""
     return dc.verify_recovery(_read(spark, data_dir, "fix_deploys"), _read(spark, data_dir, "request_events"))
 
 
 def canary_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean latency, error rate and verdict of each canary probe run."""
     return dc.canary_check(_read(spark, data_dir, "canary_probes"))
 
 
 def extract_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON object recovered from every stored model reply."""
     return fd.extract_json(_read(spark, data_dir, "model_replies"))
 
 
 def parse_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed hypotheses, root causes and fixes of every stored model reply."""
     return fd.parse_findings(_read(spark, data_dir, "model_replies"))
 
 
 def extract_file_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The affected source file of each incident with a confirmed root cause."""
     return fd.extract_file_path(_findings(spark, data_dir))
 
 
 def evidence_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evidence kinds per hypothesis and the suspect commit's diff preview."""
     return fd.evidence_bundle(
         _findings(spark, data_dir), _read(spark, data_dir, "incident_log"), _read(spark, data_dir, "commit_diffs")
     )
 
 
 def deploy_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each incident's generated fix may deploy automatically, and why not."""
     return fd.deploy_gate(_findings(spark, data_dir))
 
 
@@ -86,11 +98,13 @@ def upsert_file_patterns(spark: SparkSession, data_dir: str, table_root: str | N
 
 
 def file_pattern_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known file patterns among each commit's changed files, most frequent first."""
     patterns = upsert_file_patterns(spark, data_dir)
     return fd.file_pattern_lookup(_read(spark, data_dir, "commit_diffs"), patterns)
 
 
 def route_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome label of each incident's automated handling."""
     findings = _findings(spark, data_dir)
     fix_deploys = _read(spark, data_dir, "fix_deploys")
     events = _read(spark, data_dir, "request_events")

@@ -68,18 +68,22 @@ def _version(ts: datetime) -> str:
 
 
 def recent_latency(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_T, minutes: float = 3) -> DataFrame:
+    """Mean non-5xx latency per endpoint over the last ``minutes`` (default 3) before ``t``."""
     return mt.recent_latency(_events(spark, data_dir), t, minutes)
 
 
 def recent_query_avg(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_T) -> DataFrame:
+    """Query-count reading per endpoint at ``t``: mean of the three newest rounded minute means."""
     return mt.recent_query_avg(_events(spark, data_dir), t)
 
 
 def latency_trend(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_T) -> DataFrame:
+    """Per-minute mean and interpolated p95 latency and request count over the 30 minutes before ``t``."""
     return mt.latency_trend(_events(spark, data_dir), t)
 
 
 def query_count_trend(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_T) -> DataFrame:
+    """Per-minute mean (1 dp) and maximum queries per request over the 30 minutes before ``t``."""
     return mt.query_count_trend(_events(spark, data_dir), t)
 
 
@@ -90,42 +94,52 @@ def affected_users(
     since: datetime | None = None,
     threshold: float = 100.0,
 ) -> DataFrame:
+    """Users per endpoint with requests slower than ``threshold`` after ``since`` (default t - 10 min)."""
     return mt.affected_users(_events(spark, data_dir), t, since, threshold)
 
 
 def commit_first_seen(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_T) -> DataFrame:
+    """Commits per endpoint ranked by their first appearance in the 30 minutes before ``t``, newest first."""
     return mt.commit_first_seen(_events(spark, data_dir), t)
 
 
 def suspect_commit(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_T) -> DataFrame:
+    """The commit per endpoint that first appeared most recently in the 30 minutes before ``t``."""
     return mt.suspect_commit(_events(spark, data_dir), t)
 
 
 def stats_excluding_commit(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_T) -> DataFrame:
+    """Per endpoint, means over the last 30 minutes of every commit other than the suspect."""
     return mt.stats_excluding_commit(_events(spark, data_dir), t)
 
 
 def active_endpoints(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_T) -> DataFrame:
+    """Endpoints with a request in the 30 minutes before ``t``, with request counts."""
     return mt.active_endpoints(_events(spark, data_dir), t)
 
 
 def event_count(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_T) -> DataFrame:
+    """Number of events the 30-minute hot window keeps at ``t``."""
     return mt.event_count(_events(spark, data_dir), t)
 
 
 def retain_recent(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_T) -> DataFrame:
+    """The hot data set at ``t``: events of the last 30 minutes, the old edge included."""
     return mt.retain_recent(_events(spark, data_dir), t)
 
 
 def rolling_health(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_T) -> DataFrame:
+    """Health band per endpoint from the mean of its last twenty latencies up to ``t``."""
     return mt.rolling_health(_events(spark, data_dir), t)
 
 
 def query_jump(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_T) -> DataFrame:
+    """N+1 check per endpoint at ``t``: recent minute query means against earlier ones."""
     return mt.query_jump(_events(spark, data_dir), t)
 
 
 def query_profile(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_T) -> DataFrame:
+    """Text bars of the ten newest minute query means per endpoint at ``t``."""
     return mt.query_profile(_events(spark, data_dir), t)
 
 
@@ -143,14 +157,17 @@ def write_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_history(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, hours_back: int = 168
 ) -> DataFrame:
+    """Archived events of the ``hours_back`` clock hours up to the hour of ``as_of``."""
     return arc.read_history(spark, archive_of(spark, data_dir), as_of, hours_back)
 
 
 def seasonal_baseline(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Learned hour-of-week baselines from the week of history before ``as_of``."""
     return bl.seasonal_baseline(read_history(spark, data_dir, as_of), as_of)
 
 
 def cold_start_baseline(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Default baseline rows, for the ``as_of`` slot, of endpoints with too little history."""
     endpoints = _events(spark, data_dir).select("endpoint").distinct()
     return bl.cold_start_baseline(read_history(spark, data_dir, as_of), as_of, endpoints=endpoints)
 
@@ -201,6 +218,7 @@ def upsert_baselines(
 def baseline_lookup(
     spark: SparkSession, data_dir: str, t: datetime = DEFAULT_T, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Each endpoint's baseline for the slot of ``t`` from the ``as_of`` refresh, or the default."""
     endpoints = _events(spark, data_dir).select("endpoint").distinct()
     return bl.baseline_lookup(endpoints, _computed_baselines(spark, data_dir, as_of), t)
 
@@ -209,6 +227,7 @@ def baseline_lookup(
 
 
 def anomaly_score(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_T) -> DataFrame:
+    """Score per endpoint at ``t`` against the default baseline; anomalous above 3."""
     return det.anomaly_score(_events(spark, data_dir), t)
 
 
@@ -228,10 +247,12 @@ def _backtest_events(spark: SparkSession, data_dir: str, day: datetime) -> DataF
 
 
 def detect_regressions(spark: SparkSession, data_dir: str, day: datetime = DEFAULT_BACKTEST_DAY) -> DataFrame:
+    """Three-strike firings over every 10 s tick of ``day``, muted until a resolution."""
     return _firings(spark, _events(spark, data_dir), data_dir, day)
 
 
 def build_regressions(spark: SparkSession, data_dir: str, day: datetime = DEFAULT_BACKTEST_DAY) -> DataFrame:
+    """Regression records of the firings of ``day``: suspect commit and slowest users."""
     events = _events(spark, data_dir)
     return det.build_regressions(_firings(spark, events, data_dir, day), events)
 

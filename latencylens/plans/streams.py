@@ -90,7 +90,8 @@ def stream_detect(spark: SparkSession, data_dir: str, available_now: bool = True
 
     def start():
         resolutions = det.resolutions_from_incidents(read_stream(spark, data_dir, "incident_log"))
-        inputs = sd.detection_input(read_stream(spark, data_dir, "request_events"), resolutions, read_clock(spark, clock))
+        events = read_stream(spark, data_dir, "request_events")
+        inputs = sd.detection_input(events, resolutions, read_clock(spark, clock))
         return sd.start_detect(inputs, f"{root}/firings", f"{root}/checkpoint", available_now=available_now)
 
     _drain([start()])

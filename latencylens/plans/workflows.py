@@ -78,7 +78,10 @@ def incident_investigation(
     profile = incident_query_profiles(new, events)
     return (
         new.select("incident_id", "endpoint", "started_at", "commit_sha", "affected_user_count")
-        .join(ch.select("incident_id", F.struct(*[c for c in ch.columns if c != "incident_id"]).alias("characterization")), "incident_id")
+        .join(
+            ch.select("incident_id", F.struct(*[c for c in ch.columns if c != "incident_id"]).alias("characterization")),
+            "incident_id",
+        )
         .join(blast, "incident_id")
         .join(digest, "endpoint", "left")
         .join(profile, "incident_id", "left")
@@ -185,7 +188,11 @@ def incident_close_out(spark: SparkSession, data_dir: str, table_root: str | Non
     files = fd.extract_file_path(findings).select("incident_id", "file_path")
     return (
         routes.join(gate.select("incident_id", "auto_deploy", "failed"), "incident_id", "left")
-        .join(canary.select(F.col("run_id").alias("incident_id"), F.col("passed").alias("canary_passed")), "incident_id", "left")
+        .join(
+            canary.select(F.col("run_id").alias("incident_id"), F.col("passed").alias("canary_passed")),
+            "incident_id",
+            "left",
+        )
         .join(verdicts.select("incident_id", "recovered", "elapsed_sec"), "incident_id", "left")
         .join(closed.select("incident_id", "resolved", "resolved_at", "time_to_resolve_sec"), "incident_id", "left")
         .join(files, "incident_id", "left")

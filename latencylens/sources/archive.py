@@ -70,6 +70,7 @@ def write_archive(events: DataFrame, path: str, archived: bool = False) -> bool:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The whole archive at ``path`` with its hour partition columns as text."""
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
 
 

@@ -39,6 +39,7 @@ def read_deploys(spark: SparkSession, path: str) -> DataFrame:
 
 
 def deploy_table(raw: DataFrame) -> DataFrame:
+    """Raw deploy lines as deploys: instant, sha (missing as unknown) and epoch seconds."""
     return raw.select(
         F.timestamp_seconds("epoch_seconds").alias("deployed_at"),
         _sha_or_unknown(F.col("commit_sha")).alias("commit_sha"),

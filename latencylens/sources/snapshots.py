@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 
 def snapshot_path(table_root: str, version: str) -> str:
+    """The folder of one version of a keyed table."""
     return f"{table_root.rstrip('/')}/version={version}"
 
 
@@ -26,4 +27,5 @@ def write_snapshot(df: DataFrame, table_root: str, version: str, read_version: s
 
 
 def read_snapshot(spark: SparkSession, table_root: str, version: str, schema: StructType) -> DataFrame:
+    """One version of a keyed table, read with its schema."""
     return spark.read.schema(schema).parquet(snapshot_path(table_root, version))

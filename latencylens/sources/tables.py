@@ -8,6 +8,7 @@ from latencylens.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

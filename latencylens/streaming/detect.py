@@ -258,6 +258,7 @@ def start_detect(
     interval: str = "10 seconds",
     allowed_lateness: str = ALLOWED_LATENESS,
 ) -> StreamingQuery:
+    """Start the live detector writing its firings through an idempotent batch writer."""
     return (
         firing_stream(inputs, allowed_lateness)
         .writeStream.outputMode("append")

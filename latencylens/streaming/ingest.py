@@ -67,6 +67,7 @@ def read_ingest_log(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, log_path: str) -> DataFrame:
+    """The rejected payloads of an ingest log: raw value, receive time and reason."""
     return spark.read.parquet(log_path).filter(F.col("outcome") == "rejected").select(
         "value", "received_at", "reject_reason"
     )

@@ -55,6 +55,7 @@ def create_clock(spark: SparkSession, path: str) -> None:
 
 
 def read_clock(spark: SparkSession, path: str) -> DataFrame:
+    """The heartbeat folder as a stream."""
     return spark.readStream.schema(CLOCK_SCHEMA).parquet(path)
 
 

@@ -51,6 +51,7 @@ def start_trends(
     interval: str = "10 seconds",
     allowed_lateness: str = ALLOWED_LATENESS,
 ) -> StreamingQuery:
+    """Start the minute-trend stream writing updated minutes through an idempotent batch writer."""
     return (
         minute_trends(events, allowed_lateness)
         .writeStream.outputMode("update")

@@ -188,6 +188,7 @@ def start_verify(
     interval: str = "10 seconds",
     allowed_lateness: str = ALLOWED_LATENESS,
 ) -> StreamingQuery:
+    """Start the live recovery checker writing verdicts through an idempotent batch writer."""
     return (
         verdict_stream(inputs, allowed_lateness)
         .writeStream.outputMode("append")
