@@ -7,13 +7,32 @@ from pyspark.sql import functions as F
 
 
 def half_up(x: Column, digits: int) -> Column:
-    """Round half away from zero to ``digits`` places: ``round(x * 10^d) / 10^d``.
+    """Round half away from zero to ``digits`` places on the decimal value ``x`` prints as,
+    so ``2.675`` rounds to ``2.68`` although its double lies just below it."""
+    return F.round(x, digits)
 
-    The scaled value is rounded as the double it is, as SQL engines round doubles,
-    so a mean printed as ``2.675`` whose double lies just below it rounds down.
-    """
+
+def half_up_interpolated(x: Column, digits: int) -> Column:
+    """Round a non-negative interpolated value half up, treating values within 1e-6 of
+    a tie as the tie: an interpolation between two cent values that is exactly on a
+    half cent may come out of double arithmetic just below it."""
     scale = float(10**digits)
-    return F.round(x * F.lit(scale), 0) / F.lit(scale)
+    return F.floor(x * F.lit(scale) + F.lit(0.5 + 1e-6)) / F.lit(scale)
+
+
+def exact_mean(x: Column) -> Column:
+    """Mean of ``x`` in decimal arithmetic, so a mean of 10.00 and 10.01 is exactly 10.005."""
+    return F.avg(x.cast("decimal(28,6)"))
+
+
+def rounded_mean(x: Column, digits: int) -> Column:
+    """The exact mean of ``x`` rounded half up to ``digits`` places, as a double."""
+    return F.round(exact_mean(x), digits).cast("double")
+
+
+def rounded_ratio(total: Column, count: Column, digits: int) -> Column:
+    """``total / count`` in decimal arithmetic, rounded half up to ``digits`` places, as a double."""
+    return F.round(total.cast("decimal(38,6)") / count, digits).cast("double")
 
 
 def half_even(x: Column, digits: int = 0) -> Column:

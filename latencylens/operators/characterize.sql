@@ -44,9 +44,9 @@ u AS (
   GROUP BY 1)
 SELECT base.incident_id, commit_sha, t - INTERVAL 15 MINUTE AS regression_start_time,
        latency_before_ms, latency_after_ms,
-       CASE WHEN latency_before_ms = 0 THEN 1.0 ELSE round(latency_after_ms / latency_before_ms, 1) END AS latency_multiplier,
+       CASE WHEN latency_before_ms = 0 THEN 1.0 ELSE floor(latency_after_ms / latency_before_ms * 10 + 0.5 + 1e-9) / 10 END AS latency_multiplier,
        query_count_before, query_count_after,
-       CASE WHEN query_count_before = 0 THEN 1.0 ELSE round(query_count_after / query_count_before, 1) END AS query_multiplier,
+       CASE WHEN query_count_before = 0 THEN 1.0 ELSE floor(query_count_after / query_count_before * 10 + 0.5 + 1e-9) / 10 END AS query_multiplier,
        db_time_before_ms, db_time_after_ms, memory_before_mb, memory_after_mb,
        COALESCE(u.users, CAST([] AS VARCHAR[])) AS affected_user_ids
 FROM base LEFT JOIN u USING (incident_id)

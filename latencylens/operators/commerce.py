@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from latencylens.functions.numeric import half_up
 
 # Tax applied by the slow checkout path when a product's seller is missing.
 DEFAULT_TAX_RATE = 0.08
@@ -39,11 +38,12 @@ def checkout_lines(cart_items: DataFrame, products: DataFrame, sellers: DataFram
 
 def _totals(cart_items: DataFrame, lines: DataFrame) -> DataFrame:
     carts = cart_items.select("cart_id").distinct()
-    amount = F.col("price") * F.col("quantity") * (F.lit(1.0) + F.col("tax_rate"))
+    money = "decimal(20,6)"
+    amount = F.col("price").cast(money) * F.col("quantity") * (F.lit(1).cast(money) + F.col("tax_rate").cast(money))
     sums = lines.groupBy("cart_id").agg(F.sum(amount).alias("raw_total"), F.count(F.lit(1)).alias("item_count"))
     return carts.join(sums, "cart_id", "left").select(
         "cart_id",
-        half_up(F.coalesce("raw_total", F.lit(0.0)), 2).alias("total"),
+        F.round(F.coalesce("raw_total", F.lit(0).cast("decimal(38,6)")), 2).cast("double").alias("total"),
         F.coalesce("item_count", F.lit(0).cast("long")).alias("item_count"),
     )
 

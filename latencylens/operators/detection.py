@@ -25,7 +25,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from latencylens.functions.numeric import half_up, ratio_or_zero
+from latencylens.functions.numeric import ratio_or_zero, rounded_ratio
 from latencylens.functions.timewin import TICK_SECONDS, tick_ceil, ts_lit, utc, weekday_monday0
 from latencylens.operators import baselines as bl
 from latencylens.operators.metrics import recent_latency, recent_query_avg
@@ -145,7 +145,7 @@ def _query_readings(sums: DataFrame, candidates: DataFrame) -> DataFrame:
     against the (at most seven) tick sums of their minute.
     """
     per_minute = sums.groupBy("endpoint", "minute").agg(
-        half_up(F.sum("q_sum") / F.sum("q_n"), 1).alias("r")
+        rounded_ratio(F.sum("q_sum"), F.sum("q_n"), 1).alias("r")
     )
     newest = candidates.select("endpoint", F.date_trunc("minute", "c").alias("u")).distinct()
     lookback = TREND_WINDOW_MIN - 1
@@ -172,7 +172,7 @@ def _query_readings(sums: DataFrame, candidates: DataFrame) -> DataFrame:
 
     def edge_mean(newest_edge: bool) -> Column:
         pick = in_window & (is_new if newest_edge else ~is_new)
-        return half_up(F.sum(F.when(pick, F.col("q_sum"))) / F.sum(F.when(pick, F.col("q_n"))), 1)
+        return rounded_ratio(F.sum(F.when(pick, F.col("q_sum"))), F.sum(F.when(pick, F.col("q_n"))), 1)
 
     edges = (
         edge_keys.join(edge_sums, (F.col("endpoint") == F.col("e_endpoint")) & (F.col("m") == F.col("m_key")))

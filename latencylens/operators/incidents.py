@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latencylens.functions.numeric import half_up, whole_text
+from latencylens.functions.numeric import half_up, rounded_ratio, whole_text
 from latencylens.operators.detection import window_join
 from latencylens.operators.metrics import excluding_suspect
 from latencylens.schemas import INCIDENT_LOG
@@ -267,7 +267,7 @@ def characterize(incidents: DataFrame, events: DataFrame) -> DataFrame:
     latest_minute = (
         sums.filter(F.col("a_n") > 0)
         .groupBy("incident_id", "minute")
-        .agg(half_up(F.sum("a_queries") / F.sum("a_n"), 1).alias("q"))
+        .agg(rounded_ratio(F.sum("a_queries"), F.sum("a_n"), 1).alias("q"))
         .groupBy("incident_id")
         .agg(F.max_by("q", "minute").alias("query_count_after"))
     )

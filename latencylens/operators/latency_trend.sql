@@ -1,8 +1,8 @@
--- Per-minute latency trend over (t - 30 min, t].
+-- Per-minute latency trend over (t - 30 min, t]; means rounded half up on their exact value (latencies are in cents).
 WITH b AS (
   SELECT endpoint, date_trunc('minute', timestamp) AS minute,
-         round(avg(latency_ms), 2) AS avg_latency_ms,
-         round(quantile_cont(latency_ms, 0.95), 2) AS p95_latency_ms,
+         CAST((2 * sum(CAST(round(latency_ms * 100) AS HUGEINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS avg_latency_ms,
+         floor(quantile_cont(latency_ms, 0.95) * 100 + 0.5 + 1e-6) / 100 AS p95_latency_ms,
          count(*) AS requests
   FROM request_events WHERE timestamp > TIMESTAMPTZ '2026-03-09 14:00:00+00' - INTERVAL 30 MINUTE AND timestamp <= TIMESTAMPTZ '2026-03-09 14:00:00+00'
   GROUP BY 1, 2)

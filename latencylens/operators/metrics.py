@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from latencylens.functions.numeric import half_up, mean_or_zero, whole_text
+from latencylens.functions.numeric import half_up_interpolated, mean_or_zero, rounded_mean, whole_text
 from latencylens.functions.timewin import in_last, minus_minutes, ts_lit
 
 def _ok() -> F.Column:
@@ -58,8 +58,8 @@ def latency_trend(events: DataFrame, t: datetime) -> DataFrame:
     return (
         minute_buckets(events, t)
         .agg(
-            half_up(F.avg("latency_ms"), 2).alias("avg_latency_ms"),
-            half_up(F.percentile("latency_ms", 0.95), 2).alias("p95_latency_ms"),
+            rounded_mean(F.col("latency_ms"), 2).alias("avg_latency_ms"),
+            half_up_interpolated(F.percentile("latency_ms", 0.95), 2).alias("p95_latency_ms"),
             F.count(F.lit(1)).alias("requests"),
         )
         .withColumn("position", F.row_number().over(by_minute))
@@ -72,7 +72,7 @@ def query_count_trend(events: DataFrame, t: datetime) -> DataFrame:
     return (
         minute_buckets(events, t)
         .agg(
-            half_up(F.avg("db_query_count"), 1).alias("avg_query_count"),
+            rounded_mean(F.col("db_query_count"), 1).alias("avg_query_count"),
             F.max("db_query_count").alias("max_query_count"),
         )
         .withColumn("position", F.row_number().over(by_minute))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latencylens.functions.numeric import half_up
 
 DEFAULT_SESSION = "default"
 UNKNOWN_COMMIT = "unknown"
@@ -51,6 +50,14 @@ def _call_time() -> F.Column:
     return F.aggregate(known, F.lit(0.0), lambda acc, x: acc + x)
 
 
+def _call_time_cents() -> F.Column:
+    """Total known call time summed in decimal arithmetic and rounded half up to 2 dp."""
+    known = F.filter(F.coalesce(F.col("db_call_ms"), F.array().cast("array<double>")), lambda x: x.isNotNull())
+    zero = F.lit(0).cast("decimal(28,6)")
+    total = F.aggregate(known, zero, lambda acc, x: (acc + x.cast("decimal(28,6)")).cast("decimal(28,6)"))
+    return F.round(total, 2).cast("double")
+
+
 def request_db_rollup(request_log: DataFrame) -> DataFrame:
     """Database call count (null timings count as calls) and total known time per request."""
     return request_log.select(
@@ -64,7 +71,7 @@ def request_log_to_events(request_log: DataFrame) -> DataFrame:
     One pass over the log: the call rollup is computed from the same row, not joined.
     """
     return normalize_requests(request_log.withColumn("_calls", _call_count()).withColumn(
-        "_call_time", half_up(_call_time(), 2)
+        "_call_time", _call_time_cents()
     ), keep=["_calls", "_call_time"]).select(
         "request_id",
         "timestamp",

@@ -17,7 +17,7 @@ from latencylens.operators import findings as fd
 from latencylens.operators import incidents as ic
 from latencylens.operators import reports as rp
 from latencylens.operators.detection import TREND_WINDOW_MIN, window_join
-from latencylens.functions.numeric import half_up, whole_text
+from latencylens.functions.numeric import rounded_mean, whole_text
 from latencylens.operators.metrics import BAR_CHAR
 from latencylens.plans.jobs import DEFAULT_BACKTEST_DAY, build_regressions
 from latencylens.schemas import INCIDENT_LOG
@@ -40,7 +40,7 @@ def incident_query_profiles(incidents: DataFrame, events: DataFrame) -> DataFram
     buckets = (
         rows.withColumn("minute", F.date_trunc("minute", "timestamp"))
         .groupBy("incident_id", "minute")
-        .agg(half_up(F.avg("db_query_count"), 1).alias("q"))
+        .agg(rounded_mean(F.col("db_query_count"), 1).alias("q"))
     )
     newest = F.row_number().over(Window.partitionBy("incident_id").orderBy(F.desc("minute")))
     bar = F.repeat(F.lit(BAR_CHAR), F.least(F.floor(F.col("q") / 5), F.lit(40)).cast("int"))

@@ -107,13 +107,12 @@ def _ceil_tick(us: np.ndarray) -> np.ndarray:
     return -(-us // TICK_US) * TICK_US
 
 
-def _half_up_tenths(x: np.ndarray) -> np.ndarray:
-    """Non-negative means rounded half up to 1 dp as the batch form rounds them: the
-    mean is scaled to tenths as a double and a fractional part of at least one half
-    rounds up."""
-    y = x * 10.0
-    whole = np.floor(y)
-    return (whole + (y - whole >= 0.5)) / 10.0
+def _mean_tenths(total: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Exact mean of non-negative integer totals, rounded half up to 1 dp:
+    ``floor((20 total + n) / 2n) / 10`` in integer arithmetic."""
+    total = np.rint(total).astype("int64")
+    count = np.maximum(count.astype("int64"), 1)
+    return ((20 * total + count) // (2 * count)) / 10.0
 
 
 def readings(sums: pd.DataFrame, ticks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,9 +151,8 @@ def readings(sums: pd.DataFrame, ticks: np.ndarray) -> tuple[np.ndarray, np.ndar
         has = end > lo
         begin = np.where(has, np.maximum(run_start[np.maximum(end - 1, 0)], lo), end)
         rows_n = q_n[end] - q_n[begin]
-        with np.errstate(invalid="ignore", divide="ignore"):
-            mean = np.where(has, (q_sum[end] - q_sum[begin]) / np.maximum(rows_n, 1), 0.0)
-        total += np.where(has, _half_up_tenths(mean), 0.0)
+        mean = _mean_tenths(q_sum[end] - q_sum[begin], rows_n)
+        total += np.where(has, mean, 0.0)
         count += has
         end = begin
     with np.errstate(invalid="ignore", divide="ignore"):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from latencylens.functions.numeric import half_up
+from latencylens.functions.numeric import half_up_interpolated, rounded_mean
 from latencylens.streaming.sources import batch_writer, trigger_options
 
 # How long a minute stays open for late events.  Archived events arrive up to about
@@ -26,18 +26,18 @@ def minute_trends(events: DataFrame, allowed_lateness: str = ALLOWED_LATENESS) -
         .groupBy("endpoint", F.window("timestamp", "1 minute"))
         .agg(
             F.count(F.lit(1)).alias("requests"),
-            F.avg("latency_ms").alias("avg_latency"),
+            rounded_mean(F.col("latency_ms"), 2).alias("avg_latency_ms"),
             F.percentile("latency_ms", 0.95).alias("p95_latency"),
-            F.avg("db_query_count").alias("avg_queries"),
+            rounded_mean(F.col("db_query_count"), 1).alias("avg_query_count"),
             F.max("db_query_count").alias("max_query_count"),
         )
         .select(
             "endpoint",
             F.col("window.start").alias("minute"),
             "requests",
-            half_up(F.col("avg_latency"), 2).alias("avg_latency_ms"),
-            half_up(F.col("p95_latency"), 2).alias("p95_latency_ms"),
-            half_up(F.col("avg_queries"), 1).alias("avg_query_count"),
+            "avg_latency_ms",
+            half_up_interpolated(F.col("p95_latency"), 2).alias("p95_latency_ms"),
+            "avg_query_count",
             "max_query_count",
         )
     )

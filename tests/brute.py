@@ -8,15 +8,15 @@ from __future__ import annotations
 import bisect
 from collections import defaultdict
 from datetime import datetime, timedelta
-from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 import pandas as pd
 
 
-def half_up(x: float, digits: int) -> float:
-    scale = 10.0**digits
-    y = float(x) * scale
-    return float(Decimal(repr(y)).quantize(Decimal(1), rounding=ROUND_HALF_UP)) / scale
+def exact_half_up(x: Fraction, digits: int) -> float:
+    """A non-negative exact value rounded half up to ``digits`` places."""
+    scale = 10**digits
+    return float(Fraction(int(x * scale * 2 + 1) // 2, scale))
 
 
 def readings_at(evs: pd.DataFrame, c: datetime):
@@ -29,8 +29,9 @@ def readings_at(evs: pd.DataFrame, c: datetime):
     if lat == 0:
         return None
     w30 = evs[(ts > c - timedelta(minutes=30)) & (ts <= c)]
-    buckets = w30.groupby(w30["timestamp"].dt.floor("min"))["db_query_count"].mean().sort_index()
-    vals = [half_up(v, 1) for v in buckets.values[-3:]]
+    grouped = w30.groupby(w30["timestamp"].dt.floor("min"))["db_query_count"]
+    buckets = pd.DataFrame({"s": grouped.sum(), "n": grouped.count()}).sort_index()
+    vals = [exact_half_up(Fraction(int(s), int(n)), 1) for s, n in zip(buckets["s"], buckets["n"])][-3:]
     q = sum(vals) / len(vals)
     return lat, q
 
