@@ -60,7 +60,7 @@ _NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\
 #: Evidence for (above 0) or against content, in units of capacity.
 SIDE, SIDE_NAMED, ARTICLE, MAIN_NAMED = -40, -24, 12, 6
 #: Capacities of the edges: next block, and next block of the same parent.
-NEXT, SIBLING = 2, 4
+NEXT, SIBLING = 1, 2
 
 
 @dataclass(slots=True)
@@ -114,7 +114,7 @@ def text_blocks(html: str) -> list[Block]:
         text = " ".join("".join(parts).split())
         if text:
             tag, _, evidence = next((x for x in reversed(stack) if x[0] != "a"), stack[0])
-            own = 2 if tag[:1] == "h" and tag[1:].isdigit() else min(8, len(text) // 30) - 2
+            own = 2 if tag[:1] == "h" and tag[1:].isdigit() else min(12, len(text) // 12) - 2
             if linked * 2 > total:
                 own = -8
             parent = stack[-2][1] if len(stack) > 1 else 0
