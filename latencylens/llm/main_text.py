@@ -80,6 +80,7 @@ def _evidence(tag: str, attributes: str, around: int) -> int:
             name, value = name.lower(), value.strip("\"'")
             if name in ("class", "id"):
                 words.update(w.lower() for w in _NAME_WORDS.findall(value))
+                words.update(re.findall("[a-z]+", value.lower()))
             elif name == "role" and value.lower() in _SIDE_ROLES:
                 return SIDE
             elif name == "hidden" or name == "aria-hidden" and value.lower() == "true":
