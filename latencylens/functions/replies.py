@@ -120,7 +120,7 @@ class _Invalid(Exception):
 def _object(candidate: str):
     try:
         value = json.loads(candidate)
-    except ValueError:
+    except (ValueError, RecursionError):  # no JSON, or nested too deeply to read
         return None
     return value if isinstance(value, dict) else None
 
@@ -146,25 +146,30 @@ def extract_object(text: str | None) -> tuple[str | None, str | None, dict | Non
     if start >= 0:
         try:
             value, end = _DECODER.raw_decode(s, start)
-        except ValueError:
+        except (ValueError, RecursionError):
             value = None
         if isinstance(value, dict):
             return "prefix", s[start:end].strip(" \t\n\r\f\v"), value
     return None, None, None
 
 
+def _storable(text: str) -> str:
+    """``text`` as it is, or with ``?`` for each half of a surrogate pair, which is no character."""
+    return text.encode("utf-8", "replace").decode()
+
+
 def _text(obj: dict, key: str) -> str:
     v = obj.get(key)
     if not isinstance(v, str):
         raise _Invalid(key)
-    return v
+    return _storable(v)
 
 
 def _texts(obj: dict, key: str) -> list[str]:
     v = obj.get(key)
     if not isinstance(v, list) or not all(isinstance(x, str) for x in v):
         raise _Invalid(key)
-    return v
+    return [_storable(x) for x in v]
 
 
 def _integer(v) -> int:
@@ -187,7 +192,10 @@ def _number(v) -> float:
     if isinstance(v, bool) or v is None:
         raise _Invalid("score")
     if isinstance(v, (int, float)):
-        return float(v)
+        try:
+            return float(v)
+        except OverflowError:
+            raise _Invalid("score") from None
     if isinstance(v, str):
         try:
             return float(v.strip())
@@ -207,7 +215,7 @@ def _hypothesis(h) -> dict:
     similar = h.get("similar_past_incident_id")
     if similar is not None and not isinstance(similar, str):
         raise _Invalid("similar_past_incident_id")
-    row["similar_past_incident_id"] = similar
+    row["similar_past_incident_id"] = None if similar is None else _storable(similar)
     return row
 
 

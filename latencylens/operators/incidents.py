@@ -203,7 +203,7 @@ def blast_radius(incidents: DataFrame, events: DataFrame) -> DataFrame:
         .join(lists, "incident_id", "left")
         .select(
             "incident_id",
-            F.coalesce(F.size("slowed_endpoints"), F.lit(0)).cast("int").alias("slowed_count"),
+            F.size(F.coalesce("slowed_endpoints", F.array().cast("array<string>"))).alias("slowed_count"),
             F.coalesce(F.size("slowed_endpoints") > 0, F.lit(False)).alias("all_endpoints_affected"),
             F.coalesce("slowed_endpoints", F.array().cast("array<string>")).alias("slowed_endpoints"),
         )

@@ -174,7 +174,7 @@ def resolution_alerts(verdicts: DataFrame) -> DataFrame:
             F.col("endpoint"),
             F.col("check_at"),
             F.concat(F.lit("Resolved: "), F.col("endpoint")),
-            F.concat(F.lit("Back to normal after "), took, F.lit(", with no one paged.")),
+            F.concat(F.lit("Latency recovered "), took, F.lit(" after the fix was deployed.")),
             F.lit(None).cast("string"),
         )
     )

@@ -19,7 +19,7 @@ from latencylens.streaming import detect as sd
 from latencylens.streaming import ingest as si
 from latencylens.streaming import trends as st
 from latencylens.streaming import verify as sv
-from latencylens.streaming.sources import advance_clock, create_clock, latest_per_key, read_clock, read_stream
+from latencylens.streaming.sources import advance_clock, create_clock, read_clock, read_stream
 
 
 def _with_batch_id(schema: StructType) -> StructType:
@@ -57,14 +57,14 @@ def stream_ingest(spark: SparkSession, data_dir: str, available_now: bool = True
 
 
 def stream_trends(spark: SparkSession, data_dir: str, available_now: bool = True) -> DataFrame:
-    """Per-minute trends from the request event stream; the last update of each minute."""
+    """Per-minute trends from the request event stream, late events included."""
     configure(spark)
     root = fresh_dir(spark, "stream-trends")
     q = st.start_trends(
         read_stream(spark, data_dir, "request_events"), f"{root}/out", f"{root}/checkpoint", available_now=available_now
     )
     _drain([q])
-    return latest_per_key(spark, f"{root}/out", ["endpoint", "minute"])
+    return st.read_trends(spark, f"{root}/out")
 
 
 def _end_of_input(*columns: DataFrame) -> F.Column:
@@ -131,4 +131,4 @@ def stream_verify(spark: SparkSession, data_dir: str, available_now: bool = True
         )
         advance_clock(spark, clock, end)
         _drain([start()])
-    return spark.read.schema(_with_batch_id(sv.VERDICT_SCHEMA)).parquet(f"{root}/verdicts").drop("batch_id")
+    return sv.first_verdicts(spark.read.schema(_with_batch_id(sv.VERDICT_SCHEMA)).parquet(f"{root}/verdicts").drop("batch_id"))

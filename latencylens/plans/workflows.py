@@ -131,21 +131,33 @@ def _outcomes(spark: SparkSession, data_dir: str):
     return incidents, events, findings, gate, canary, verdicts, steps, routes
 
 
+def _recoveries(verdicts: DataFrame, routes: DataFrame, findings: DataFrame) -> DataFrame:
+    """Verdicts of the incidents whose fix was accepted, deployed and worked, with the confirmed cause."""
+    causes = findings.filter((F.col("step") == "confirm") & F.col("typed_ok")).select(
+        "incident_id", F.col("confirmed_hypothesis_title").alias("root_cause"), "confidence_score"
+    )
+    recovered = routes.filter(F.col("outcome") == "recovered").select("incident_id")
+    return verdicts.join(recovered, "incident_id", "left_semi").join(causes, "incident_id", "left")
+
+
 def _failures(incidents: DataFrame, steps: DataFrame, routes: DataFrame) -> DataFrame:
+    """Incidents that need a person: the investigation failed, or the fix did not help."""
     failed = F.array_compact(
         F.array(
             *[F.when(~F.coalesce(F.col(f"{s}_ok"), F.lit(False)), F.lit(s)) for s in ("hypothesize", "confirm", "fix")]
         )
     )
     return (
-        routes.filter(F.col("outcome") == "investigation_failed")
+        routes.filter(F.col("outcome").isin("investigation_failed", "not_recovered"))
         .join(incidents.select("incident_id", "endpoint", "started_at"), "incident_id")
         .join(steps, "incident_id", "left")
         .select(
             "incident_id",
             "endpoint",
             "started_at",
-            F.concat(F.lit("investigation steps failed or missing: "), F.array_join(failed, ", ")).alias("error"),
+            F.when(F.col("outcome") == "not_recovered", "latency did not recover after the fix was deployed")
+            .otherwise(F.concat(F.lit("investigation steps failed or missing: "), F.array_join(failed, ", ")))
+            .alias("error"),
         )
     )
 
@@ -157,7 +169,7 @@ def alert_outbox(spark: SparkSession, data_dir: str, day: datetime = DEFAULT_BAC
     return rp.alert_outbox(
         rp.regression_alerts(build_regressions(spark, data_dir, day)),
         rp.investigation_alerts(reports),
-        rp.resolution_alerts(verdicts),
+        rp.resolution_alerts(_recoveries(verdicts, routes, findings)),
         rp.failure_alerts(_failures(incidents, steps, routes)),
     )
 
@@ -171,13 +183,13 @@ def incident_close_out(spark: SparkSession, data_dir: str, table_root: str | Non
     """
     incidents, events, findings, gate, canary, verdicts, steps, routes = _outcomes(spark, data_dir)
     root = table_root or fresh_dir(spark, "close-out")
-    write_snapshot(ic.resolve_incidents(incidents, verdicts), f"{root}/incidents", "closed")
+    write_snapshot(ic.resolve_incidents(incidents, _recoveries(verdicts, routes, findings)), f"{root}/incidents", "closed")
     patterns = fd.file_patterns(fd.file_pattern_observations(findings))
     write_snapshot(patterns, f"{root}/file_patterns", "closed")
     reports = rp.incident_reports(incidents, ic.characterize(incidents, events), findings)
     outbox = rp.alert_outbox(
         rp.investigation_alerts(reports),
-        rp.resolution_alerts(verdicts),
+        rp.resolution_alerts(_recoveries(verdicts, routes, findings)),
         rp.failure_alerts(_failures(incidents, steps, routes)),
     )
     write_snapshot(outbox, f"{root}/alerts", "closed")

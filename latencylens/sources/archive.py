@@ -7,7 +7,7 @@ event hour.  Reads name the partition span, so only those folders are listed.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +85,7 @@ def read_span(spark: SparkSession, path: str, start: datetime, end: datetime) ->
     the timestamp filter is pushed into the Parquet reader.
     """
     lo = start.strftime("%Y%m%d%H")
-    hi = end.strftime("%Y%m%d%H")
+    hi = (end - timedelta(microseconds=1)).strftime("%Y%m%d%H")  # the hour of the last instant inside
     return (
         read_archive(spark, path)
         .filter((_hour_key() >= F.lit(lo)) & (_hour_key() <= F.lit(hi)))

@@ -30,6 +30,33 @@ _NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INT_TAGS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
+_ZONE = r"([Zz]|[+-]\d{2}(:?\d{2})?)?"
+_ISO_TIME = rf"^\d{{4}}-\d{{2}}-\d{{2}}([Tt ]\d{{2}}:\d{{2}}(:\d{{2}}([.,]\d+)?)?{_ZONE})?$"
+_ISO_BASIC = rf"^(\d{{4}})(\d{{2}})(\d{{2}})[Tt](\d{{2}})(\d{{2}})(\d{{2}})([.,]\d+)?{_ZONE}$"
+
+
+def iso_timestamp(text: Column) -> Column:
+    """The instant of ISO-8601 text, null for any other text.
+
+    Both forms count, with and without separators.  A time without a date, which a plain
+    cast would put on the current day, and a named zone do not.
+    """
+    spaced = F.regexp_replace(text, _ISO_BASIC, "$1-$2-$3T$4:$5:$6$7$8")
+    plain = F.regexp_replace(F.translate(spaced, "tz,", "TZ."), r"([+-]\d{2})(\d{2})$", "$1:$2")
+    full = F.regexp_replace(plain, r"([T ]\d{2}:\d{2})(?=[Z+-]|$)", "$1:00")
+    return F.when(spaced.rlike(_ISO_TIME), full).try_cast("timestamp")
+
+
+def _one_value(text: Column) -> Column:
+    """True if the text is exactly one JSON value.
+
+    The parser ignores what follows the first value; inside brackets nothing can follow it,
+    and as the value of a key no second one can.
+    """
+    inside = [F.concat(F.lit(a), text, F.lit(b)) for a, b in (("[", "]"), ('{"v":', "}"))]
+    return F.try_parse_json(inside[0]).isNotNull() & F.try_parse_json(inside[1]).isNotNull()
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space, Unicode spaces and newlines included."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
@@ -98,11 +125,11 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
         cols[name] = _float_value(F.col(f"_f_{name}"), F.col(f"_t_{name}"))
     ts_tag = F.col("_t_timestamp")
     ts_text = F.when(ts_tag == "STRING", F.try_variant_get(F.col("_f_timestamp"), "$", "string"))
-    cols["timestamp"] = F.when(ts_tag.isNull(), F.col("received_at")).otherwise(ts_text.try_cast("timestamp"))
+    cols["timestamp"] = F.when(ts_tag.isNull(), F.col("received_at")).otherwise(iso_timestamp(ts_text))
     err_tag = F.col("_t_error_message")
     cols["error_message"] = F.when(err_tag == "STRING", F.try_variant_get(F.col("_f_error_message"), "$", "string"))
 
-    is_object = F.coalesce(F.col("_root").startswith("OBJECT") & F.col("_text").endswith("}"), F.lit(False))
+    is_object = F.coalesce(F.col("_root").startswith("OBJECT") & _one_value(F.col("_text")), F.lit(False))
     typed = staged.select(
         "value",
         "received_at",

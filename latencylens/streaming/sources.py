@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from latencylens.schemas import TABLES
+from latencylens.sources.tables import table_path
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet`` (and later files of that name) as a stream."""
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+    """The table ``<data_dir>/<name>.parquet`` as a stream, a file or a folder of part files.
+
+    New part files are picked up as they appear, and so are files and folders beside the
+    table whose names start with its own (``<name>.parquet-2``).
+    """
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{table_path(data_dir, name)}*")
 
 
 def trigger_options(available_now: bool, interval: str) -> dict:
@@ -35,13 +39,6 @@ def batch_writer(path: str):
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The last emitted row per key across all written micro-batches."""
-    rows = spark.read.parquet(path)
-    newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return rows.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") == 1).drop("_n", "batch_id")
-
-
 CLOCK_SCHEMA = StructType([StructField("ts", TimestampType())])
 
 

@@ -1,61 +1,59 @@
 """Live per-minute latency and query-count trends per endpoint.
 
-Tumbling one-minute windows with an event-time watermark; the state of a minute is
-kept until the watermark passes it, then dropped.  Updated minutes are emitted every
-micro-batch (update mode) through an idempotent batch writer.
+Every micro-batch writes what it adds to each minute: requests and query counts per
+distinct latency.  Reading the trends merges these parts.  No minute is ever closed, so
+an event counts in its own minute however late it arrives, and the stream keeps no state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from latencylens.functions.numeric import half_up_interpolated, rounded_mean
+from latencylens.functions.numeric import half_up_interpolated, rounded_ratio
 from latencylens.streaming.sources import batch_writer, trigger_options
 
-# How long a minute stays open for late events.  Archived events arrive up to about
-# 90 minutes late, so the default keeps two hours of minutes in state.
-ALLOWED_LATENESS = "2 hours"
 
+def minute_parts(events: DataFrame) -> DataFrame:
+    """What a batch of events adds to its minutes, one row per distinct latency."""
+    return events.groupBy("endpoint", F.date_trunc("minute", "timestamp").alias("minute"), "latency_ms").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("db_query_count").alias("counted"),
+        F.sum("db_query_count").alias("queries"),
+        F.max("db_query_count").alias("max_queries"),
+    )
 
-def minute_trends(events: DataFrame, allowed_lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Streaming aggregate: requests, mean and p95 latency, mean and max queries per minute."""
-    return (
-        events.withWatermark("timestamp", allowed_lateness)
-        .groupBy("endpoint", F.window("timestamp", "1 minute"))
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            rounded_mean(F.col("latency_ms"), 2).alias("avg_latency_ms"),
-            F.percentile("latency_ms", 0.95).alias("p95_latency"),
-            rounded_mean(F.col("db_query_count"), 1).alias("avg_query_count"),
-            F.max("db_query_count").alias("max_query_count"),
-        )
-        .select(
-            "endpoint",
-            F.col("window.start").alias("minute"),
-            "requests",
-            "avg_latency_ms",
-            half_up_interpolated(F.col("p95_latency"), 2).alias("p95_latency_ms"),
-            "avg_query_count",
-            "max_query_count",
-        )
+
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """Requests, mean and p95 latency, mean and max queries of every minute."""
+    timed = F.when(F.col("latency_ms").isNotNull(), F.col("requests"))
+    total = F.sum(F.col("latency_ms").cast("decimal(18,6)") * F.col("requests").cast("decimal(12,0)"))
+    return parts.groupBy("endpoint", "minute").agg(
+        F.sum("requests").alias("requests"),
+        rounded_ratio(total, F.sum(timed), 2).alias("avg_latency_ms"),
+        half_up_interpolated(F.percentile("latency_ms", 0.95, F.col("requests")), 2).alias("p95_latency_ms"),
+        rounded_ratio(F.sum("queries"), F.nullif(F.sum("counted"), F.lit(0)), 1).alias("avg_query_count"),
+        F.max("max_queries").alias("max_query_count"),
     )
 
 
+def read_trends(spark: SparkSession, path: str) -> DataFrame:
+    """The trends of all minutes written so far by ``start_trends``."""
+    return merge_parts(spark.read.parquet(path))
+
+
 def start_trends(
     events: DataFrame,
     out_path: str,
     checkpoint: str,
     available_now: bool = False,
     interval: str = "10 seconds",
-    allowed_lateness: str = ALLOWED_LATENESS,
 ) -> StreamingQuery:
-    """Start the minute-trend stream writing updated minutes through an idempotent batch writer."""
+    """Start the trend stream; a batch that is run again replaces its own part."""
+    write = batch_writer(out_path)
     return (
-        minute_trends(events, allowed_lateness)
-        .writeStream.outputMode("update")
-        .foreachBatch(batch_writer(out_path))
+        events.writeStream.foreachBatch(lambda batch, number: write(minute_parts(batch), number))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(available_now, interval))
         .start()

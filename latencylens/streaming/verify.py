@@ -180,6 +180,17 @@ def verdict_stream(inputs: DataFrame, allowed_lateness: str = ALLOWED_LATENESS)
     )
 
 
+def first_verdicts(verdicts: DataFrame) -> DataFrame:
+    """One verdict per incident: that of its first successful deploy.
+
+    An incident whose fix went to several endpoints gets a verdict from each of them.
+    """
+    deployed = F.unix_micros("check_at") - F.col("elapsed_sec") * 1_000_000
+    names = verdicts.columns
+    first = verdicts.groupBy("incident_id").agg(F.min_by(F.struct(*names), F.struct(deployed, "endpoint")).alias("first"))
+    return first.select(*[F.col(f"first.{name}").alias(name) for name in names])
+
+
 def start_verify(
     inputs: DataFrame,
     out_path: str,

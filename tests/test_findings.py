@@ -169,3 +169,20 @@ def test_evidence_types(spark):
     )
     out = [r[0] for r in df.select(fd.evidence_types(df["e"])).collect()]
     assert out == [["query_count_analysis"], ["query_execution", "memory_trend"], []]
+
+
+def test_no_reply_stops_the_others(spark):
+    # made-up replies: nested too deeply, half a surrogate pair, a score beyond any double
+    good = {"hypotheses": [_hyp()]}
+    texts = {
+        "deep": "[" * 200_000 + "]" * 200_000,
+        "deeper": '{"a":' * 200_000,
+        "half": json.dumps({"hypotheses": [_hyp(title="odd \ud83d")]}),
+        "huge": json.dumps({"hypotheses": [_hyp(confidence_score=10**400)]}),
+        "good": json.dumps(good),
+    }
+    rows = [(name, "hypothesize", text, datetime(2026, 3, 9)) for name, text in texts.items()]
+    replies = spark.createDataFrame(rows, "incident_id string, step string, text string, replied_at timestamp")
+    found = {r.incident_id: r for r in fd.step_findings(replies).collect()}
+    assert {name: r.typed_ok for name, r in found.items()} == {"deep": False, "deeper": False, "half": True, "huge": False, "good": True}
+    assert found["half"].title == "odd ?" and not found["deep"].ok

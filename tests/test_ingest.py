@@ -187,3 +187,37 @@ def test_valid_count_is_stable(spark, data_root, sf):
     payloads = read_table(spark, f"{data_root}/{sf}", "ingest_payloads")
     v = validate_payloads(payloads)
     assert v.count() == payloads.count()
+
+
+def _payload(**fields) -> str:
+    # a made-up request event
+    event = {k: "x" for k in STRINGS} | {k: 1 for k in INTS + FLOATS} | fields
+    return json.dumps(event)
+
+
+@pytest.mark.parametrize("tail", ['{"x":1}', " junk}", ",1", ',"a":1}', "]", ',"v":{}'])
+def test_text_after_the_object_rejects(spark, tail):
+    rows = [(_payload() + tail, datetime(2026, 3, 10))]
+    found = validate_payloads(spark.createDataFrame(rows, "value string, received_at timestamp")).first()
+    assert found.reject_reason == "not a JSON object"
+
+
+def test_timestamps_are_iso_8601(spark):
+    noon = datetime(2026, 3, 9, 12)
+    texts = {
+        "2026-03-09T12:00:00": noon,
+        "2026-03-09 12:00:00.000": noon,
+        "2026-03-09T13:00+01:00": noon,
+        "2026-03-09T12:00:00z": noon,
+        "20260309T120000Z": noon,
+        "20260309T173000,0+0530": noon,
+        "2026-03-09": datetime(2026, 3, 9),
+        "10:00": None,
+        "T10:00:00": None,
+        "2026-03-09 12:00:00 Europe/Paris": None,
+        "2026": None,
+        "2026-13-09T12:00:00": None,
+    }
+    rows = [(_payload(timestamp=t), datetime(2026, 3, 10)) for t in texts]
+    found = validate_payloads(spark.createDataFrame(rows, "value string, received_at timestamp")).select("value", "timestamp")
+    assert {json.loads(r.value)["timestamp"]: r.timestamp for r in found.collect()} == texts

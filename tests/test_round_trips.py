@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -48,8 +49,8 @@ def test_history_reads_only_its_hours(spark, sf001):
     path = jobs.archive_of(spark, sf001)
     as_of = datetime(2026, 3, 9, 0, 30, tzinfo=timezone.utc)
     hist = arc.read_history(spark, path, as_of, hours_back=2)
-    plan = hist._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partitionFilters" in plan.lower()
+    plan = hist._jdf.queryExecution().optimizedPlan().toString()
+    assert set(re.findall(r"[<>]= (\d{10})\b", plan)) == {"2026030823", "2026030900"}, plan
     ts = [r.timestamp for r in hist.select("timestamp").collect()]
     assert ts and min(ts) >= datetime(2026, 3, 8, 23, 0) and max(ts) < datetime(2026, 3, 9, 1, 0)
     raw = pd.read_parquet(f"{sf001}/request_events.parquet")

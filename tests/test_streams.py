@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from latencylens.operators import detection as det
@@ -18,7 +19,8 @@ from latencylens.session import fresh_dir
 from latencylens.sources.payloads import validate_payloads
 from latencylens.sources.tables import read_table
 from latencylens.streaming import trends as st
-from latencylens.streaming.sources import latest_per_key, read_stream
+from latencylens.streaming.sources import read_stream
+from latencylens.streaming.verify import VERDICT_SCHEMA, first_verdicts
 
 
 def _rows(df: pd.DataFrame) -> list[tuple]:
@@ -48,39 +50,24 @@ def test_stream_verify_equals_batch(spark, sf001):
         assert (pd.isna(row.reading_ms) and pd.isna(w.reading_ms)) or abs(row.reading_ms - w.reading_ms) < 1e-9
 
 
-def _split_events(src: str, dst: str, cut: datetime) -> None:
-    table = pq.read_table(f"{src}/request_events.parquet")
-    ts = table.column("timestamp").cast(pa.timestamp("us")).to_numpy()
-    early = ts < pd.Timestamp(cut).to_datetime64()
-    os.makedirs(dst, exist_ok=True)
-    pq.write_table(table.filter(pa.array(early)), f"{dst}/part1/request_events.parquet")
-    pq.write_table(table.filter(pa.array(~early)), f"{dst}/part2/request_events.parquet")
-
-
-def test_trends_restart_does_not_double_count(spark, sf001, tmp_path):
-    staged = str(tmp_path / "staged")
-    os.makedirs(f"{staged}/part1")
-    os.makedirs(f"{staged}/part2")
-    _split_events(sf001, staged, datetime(2026, 3, 6))
-    live = str(tmp_path / "live")
-    os.makedirs(live)
+def test_trends_of_a_folder_table_read_in_any_order(spark, sf001, tmp_path):
+    table = pq.read_table(f"{sf001}/request_events.parquet")
+    early = pa.array(table.column("timestamp").cast(pa.timestamp("us")).to_numpy() < pd.Timestamp("2026-03-06").to_datetime64())
+    live = tmp_path / "request_events.parquet"
+    live.mkdir()
     out, ck = fresh_dir(spark, "trends-out"), fresh_dir(spark, "trends-ck")
-    shutil.copy(f"{staged}/part1/request_events.parquet", f"{live}/request_events.parquet")
-    st.start_trends(read_stream(spark, live, "request_events"), out, ck, available_now=True).awaitTermination()
-    # a second file arrives; the restarted query reads only it and updates touched minutes
-    os.makedirs(f"{live}/later")
-    shutil.copy(f"{staged}/part2/request_events.parquet", f"{live}/later/request_events.parquet")
-    stream = spark.readStream.schema(read_table(spark, sf001, "request_events").schema).option(
-        "pathGlobFilter", "request_events.parquet"
-    ).option("recursiveFileLookup", "true").parquet(live)
-    st.start_trends(stream, out, ck, available_now=True).awaitTermination()
-    got = latest_per_key(spark, out, ["endpoint", "minute"]).toPandas()
-    want = streams.stream_trends(spark, sf001).toPandas()
-    key = ["endpoint", "minute"]
-    a = got.sort_values(key).reset_index(drop=True)
-    b = want.sort_values(key).reset_index(drop=True)[a.columns]
-    assert len(a) == len(b)
-    assert (a["requests"].to_numpy() == b["requests"].to_numpy()).all()
+    # the newer half arrives first; the restarted query reads only the older one
+    for name, half in (("part-1.parquet", pc.invert(early)), ("part-2.parquet", early)):
+        pq.write_table(table.filter(half), live / name)
+        st.start_trends(read_stream(spark, str(tmp_path), "request_events"), out, ck, available_now=True).awaitTermination()
+    got = _rows(st.read_trends(spark, out).toPandas())
+    assert got and got == _rows(streams.stream_trends(spark, sf001).toPandas())
+    assert sum(r[2] for r in got) == table.num_rows
+
+
+def test_one_verdict_per_incident(spark):
+    rows = [("i", "/b", False, datetime(2026, 3, 9, 10, 5), 300.0, None), ("i", "/a", True, datetime(2026, 3, 9, 10, 2), 10.0, 5.0)]
+    assert [r.endpoint for r in first_verdicts(spark.createDataFrame(rows, VERDICT_SCHEMA)).collect()] == ["/b"]
 
 
 def _synthetic_day(spark, root: str) -> datetime:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from latencylens.plans import incident_jobs, jobs, workflows
+from latencylens.streaming.verify import VERDICT_SCHEMA
 
 
 def test_investigation_covers_each_new_regression(spark, sf001):
@@ -43,3 +46,30 @@ def test_outbox_kinds_and_ids(spark, sf001):
     assert outbox["body"].notna().all() and outbox["title"].notna().all()
     failures = outbox[outbox["kind"] == "failure"]
     assert (failures["body"].str.len() <= len("Error: ") + 200).all()
+
+
+def test_close_out_and_alerts_follow_the_route(spark):
+    # made-up verdicts and outcomes: only one recovery counts, the others had no accepted fix
+    outcomes = ["recovered", "human_review", "investigation_failed", "not_recovered", "deploy_failed"]
+    routes = spark.createDataFrame([(o, o) for o in outcomes], "incident_id string, outcome string")
+    at = datetime(2026, 3, 9)
+    verdicts = spark.createDataFrame(
+        [(o, "/x", o != "not_recovered", at, 20.0, 1.0) for o in outcomes], VERDICT_SCHEMA
+    )
+    findings = spark.createDataFrame(
+        [("recovered", "confirm", True, "a cause", 0.9)],
+        "incident_id string, step string, typed_ok boolean, confirmed_hypothesis_title string, confidence_score double",
+    )
+    kept = workflows._recoveries(verdicts, routes, findings).collect()
+    assert [(r.incident_id, r.root_cause, r.confidence_score) for r in kept] == [("recovered", "a cause", 0.9)]
+    incidents = spark.createDataFrame([(o, "/x", at) for o in outcomes], "incident_id string, endpoint string, started_at timestamp")
+    steps = routes.selectExpr("incident_id", *[f"outcome != 'investigation_failed' as {s}_ok" for s in ("hypothesize", "confirm", "fix")])
+    failed = {r.incident_id: r.error for r in workflows._failures(incidents, steps, routes).collect()}
+    assert set(failed) == {"investigation_failed", "not_recovered"}
+    assert failed["not_recovered"] == "latency did not recover after the fix was deployed"
+
+
+def test_no_incident_gets_contradictory_alerts(spark, sf001):
+    outbox = workflows.alert_outbox(spark, sf001).toPandas()
+    of = lambda kind: set(outbox.loc[outbox["kind"] == kind, "incident_id"])
+    assert of("failure") and not of("failure") & of("resolution")
