@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from latencylens.operators import decisions as dc
 from latencylens.operators import findings as fd
 from latencylens.operators import incidents as ic
-from latencylens.plans.jobs import DEFAULT_BACKTEST_DAY, build_regressions
+from latencylens.plans.jobs import DEFAULT_BACKTEST_DAY, build_regressions, events_near
 from latencylens.schemas import FILE_PATTERNS, INCIDENT_LOG
 from latencylens.session import configure, fresh_dir, settle
 from latencylens.sources.snapshots import read_snapshot, write_snapshot
@@ -40,17 +40,20 @@ def incident_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per incident, the other endpoints that slowed down at its start."""
-    return ic.blast_radius(_read(spark, data_dir, "incident_log"), _read(spark, data_dir, "request_events"))
+    incidents = _read(spark, data_dir, "incident_log")
+    return ic.blast_radius(incidents, events_near(_read(spark, data_dir, "request_events"), incidents, "started_at", 30))
 
 
 def characterize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per incident, before-versus-after figures, multipliers and affected users."""
-    return ic.characterize(_read(spark, data_dir, "incident_log"), _read(spark, data_dir, "request_events"))
+    incidents = _read(spark, data_dir, "incident_log")
+    return ic.characterize(incidents, events_near(_read(spark, data_dir, "request_events"), incidents, "started_at", 30))
 
 
 def verify_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery verdict of each incident's first successful fix deploy."""
-    return dc.verify_recovery(_read(spark, data_dir, "fix_deploys"), _read(spark, data_dir, "request_events"))
+    deploys = _read(spark, data_dir, "fix_deploys")
+    return dc.verify_recovery(deploys, events_near(_read(spark, data_dir, "request_events"), deploys, "deployed_at", 2, 5))
 
 
 def canary_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +117,7 @@ def route_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
         fd.deploy_gate(findings),
         dc.canary_check(_read(spark, data_dir, "canary_probes")),
         fix_deploys,
-        settle(dc.verify_recovery(fix_deploys, events)),
+        settle(dc.verify_recovery(fix_deploys, events_near(events, fix_deploys, "deployed_at", 2, 5))),
     )
 
 
@@ -131,6 +134,6 @@ def resolve_incidents(spark: SparkSession, data_dir: str, table_root: str | None
     """Apply recovery verdicts to the incident table and store the result as a new version."""
     root = table_root or fresh_dir(spark, "incidents")
     incidents = _read(spark, data_dir, "incident_log")
-    verdicts = dc.verify_recovery(_read(spark, data_dir, "fix_deploys"), _read(spark, data_dir, "request_events"))
+    verdicts = verify_recovery(spark, data_dir)
     write_snapshot(ic.resolve_incidents(incidents, verdicts), root, "resolved")
     return read_snapshot(spark, root, "resolved", INCIDENT_LOG)

@@ -12,8 +12,9 @@ import hashlib
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from latencylens.functions.timewin import DEFAULT_AS_OF, DEFAULT_T, minus_minutes, utc
+from latencylens.functions.timewin import DEFAULT_AS_OF, DEFAULT_T, minus_minutes, ts_lit, utc
 from latencylens.operators import baselines as bl
 from latencylens.operators import detection as det
 from latencylens.operators import metrics as mt
@@ -34,6 +35,25 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "request_events")
 
 
+def events_near(events: DataFrame, points: DataFrame, time_col: str, before_min: int, after_min: int = 0) -> DataFrame:
+    """The events between the first of ``points`` less ``before_min`` and the last plus ``after_min``.
+
+    Two times, taken from the small table, become constants, so the scan skips all files
+    and row groups outside them.  Without any point there is no event.
+    """
+    first, last = points.agg(F.min(time_col), F.max(time_col)).first()
+    if first is None:
+        return events.limit(0)
+    time = F.col("timestamp")
+    return events.filter((time >= ts_lit(minus_minutes(first, before_min))) & (time <= ts_lit(minus_minutes(last, -after_min))))
+
+
+def day_events(events: DataFrame, day: datetime) -> DataFrame:
+    """The events that the ticks of ``day`` can see: ``(first tick - 30 min, last tick]``."""
+    first, last = det.day_ticks(day)
+    return events.filter((F.col("timestamp") > ts_lit(minus_minutes(first, 30))) & (F.col("timestamp") <= ts_lit(last)))
+
+
 _ARCHIVES: dict[tuple[str, str], str] = {}
 
 
@@ -253,7 +273,7 @@ def detect_regressions(spark: SparkSession, data_dir: str, day: datetime = DEFAU
 
 def build_regressions(spark: SparkSession, data_dir: str, day: datetime = DEFAULT_BACKTEST_DAY) -> DataFrame:
     """Regression records of the firings of ``day``: suspect commit and slowest users."""
-    events = _events(spark, data_dir)
+    events = day_events(_events(spark, data_dir), day)
     return det.build_regressions(_firings(spark, events, data_dir, day), events)
 
 

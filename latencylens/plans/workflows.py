@@ -19,7 +19,7 @@ from latencylens.operators import reports as rp
 from latencylens.operators.detection import TREND_WINDOW_MIN, window_join
 from latencylens.functions.numeric import rounded_mean, whole_text
 from latencylens.operators.metrics import BAR_CHAR
-from latencylens.plans.jobs import DEFAULT_BACKTEST_DAY, build_regressions
+from latencylens.plans.jobs import DEFAULT_BACKTEST_DAY, build_regressions, day_events, events_near
 from latencylens.schemas import INCIDENT_LOG
 from latencylens.session import configure, fresh_dir, settle
 from latencylens.sources.snapshots import read_snapshot, write_snapshot
@@ -66,7 +66,7 @@ def incident_investigation(
     gets its characterization, blast radius, past-incident digest and query profile.
     """
     incidents = _read(spark, data_dir, "incident_log")
-    events = _read(spark, data_dir, "request_events")
+    events = day_events(_read(spark, data_dir, "request_events"), day)
     regressions = build_regressions(spark, data_dir, day)
     root = table_root or fresh_dir(spark, "incidents")
     write_snapshot(ic.open_incidents(incidents, regressions), root, "investigated")
@@ -105,7 +105,7 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     incidents = _read(spark, data_dir, "incident_log")
     events = _read(spark, data_dir, "request_events")
     findings = settle(fd.step_findings(_read(spark, data_dir, "model_replies")))
-    return rp.incident_reports(incidents, ic.characterize(incidents, events), findings)
+    return rp.incident_reports(incidents, ic.characterize(incidents, events_near(events, incidents, "started_at", 30)), findings)
 
 
 def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def _outcomes(spark: SparkSession, data_dir: str):
     findings = settle(fd.step_findings(_read(spark, data_dir, "model_replies")))
     gate = fd.deploy_gate(findings)
     canary = dc.canary_check(_read(spark, data_dir, "canary_probes"))
-    verdicts = settle(dc.verify_recovery(fix_deploys, events))
+    verdicts = settle(dc.verify_recovery(fix_deploys, events_near(events, fix_deploys, "deployed_at", 2, 5)))
     steps = fd.step_status(findings)
     routes = dc.route_incidents(incidents, steps, gate, canary, fix_deploys, verdicts)
     return incidents, events, findings, gate, canary, verdicts, steps, routes
@@ -165,7 +165,7 @@ def _failures(incidents: DataFrame, steps: DataFrame, routes: DataFrame) -> Data
 def alert_outbox(spark: SparkSession, data_dir: str, day: datetime = DEFAULT_BACKTEST_DAY) -> DataFrame:
     """Alerts for the day's new regressions, finished investigations, recoveries and failures."""
     incidents, events, findings, gate, canary, verdicts, steps, routes = _outcomes(spark, data_dir)
-    reports = rp.incident_reports(incidents, ic.characterize(incidents, events), findings)
+    reports = rp.incident_reports(incidents, ic.characterize(incidents, events_near(events, incidents, "started_at", 30)), findings)
     return rp.alert_outbox(
         rp.regression_alerts(build_regressions(spark, data_dir, day)),
         rp.investigation_alerts(reports),
@@ -186,7 +186,7 @@ def incident_close_out(spark: SparkSession, data_dir: str, table_root: str | Non
     write_snapshot(ic.resolve_incidents(incidents, _recoveries(verdicts, routes, findings)), f"{root}/incidents", "closed")
     patterns = fd.file_patterns(fd.file_pattern_observations(findings))
     write_snapshot(patterns, f"{root}/file_patterns", "closed")
-    reports = rp.incident_reports(incidents, ic.characterize(incidents, events), findings)
+    reports = rp.incident_reports(incidents, ic.characterize(incidents, events_near(events, incidents, "started_at", 30)), findings)
     outbox = rp.alert_outbox(
         rp.investigation_alerts(reports),
         rp.resolution_alerts(_recoveries(verdicts, routes, findings)),
