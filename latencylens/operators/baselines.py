@@ -142,6 +142,31 @@ def upsert_baselines(prior: DataFrame, update: DataFrame) -> DataFrame:
     return kept.select(*BASELINE_COLUMNS).unionByName(update.select(*BASELINE_COLUMNS))
 
 
+def baseline_drift(stored: DataFrame, refreshed: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Slots in both tables, old against new, and whether the new one would hide a regression.
+
+    A refresh that multiplies a baseline by more than the detector's threshold has learned
+    slow traffic as normal.
+    """
+    slot = ["endpoint", "hour_of_day", "day_of_week"]
+    named = lambda rows, age: rows.select(
+        *slot, F.col("avg_latency_ms").alias(f"{age}_latency_ms"), F.col("avg_query_count").alias(f"{age}_query_count")
+    )
+    latency = F.try_divide("new_latency_ms", "old_latency_ms")
+    queries = F.try_divide("new_query_count", "old_query_count")
+    above = F.coalesce(latency > threshold, F.lit(False)) | F.coalesce(queries > threshold, F.lit(False))
+    return named(stored, "old").join(named(refreshed, "new"), slot).select(
+        *slot,
+        "old_latency_ms",
+        "new_latency_ms",
+        latency.alias("latency_ratio"),
+        "old_query_count",
+        "new_query_count",
+        queries.alias("query_ratio"),
+        above.alias("hides_regression"),
+    )
+
+
 def baseline_lookup(endpoints: DataFrame, baselines: DataFrame, t: datetime) -> DataFrame:
     """The baseline of each endpoint for the slot of ``t``, or the default baseline.
 

@@ -174,6 +174,14 @@ def write_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return arc.read_archive(spark, path)
 
 
+def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all request events, compact the archive and report every hour's copies."""
+    configure(spark)
+    root = fresh_dir(spark, "archive")
+    arc.write_archive(read_table(spark, data_dir, "request_events"), f"{root}/raw")
+    return arc.compact_archive(spark, f"{root}/raw", f"{root}/compacted")
+
+
 def read_history(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, hours_back: int = 168
 ) -> DataFrame:
@@ -223,6 +231,19 @@ def refresh_baselines(
     return read_snapshot(spark, root, version, BASELINES)
 
 
+def baseline_drift(
+    spark: SparkSession,
+    data_dir: str,
+    stored_as_of: datetime = datetime(2026, 3, 9, 0, 30),
+    as_of: datetime = datetime(2026, 3, 9, 23, 30),
+) -> DataFrame:
+    """Compare the baselines stored at one time with those a later refresh would put there."""
+    root = fresh_dir(spark, "baselines")
+    refresh_baselines(spark, data_dir, stored_as_of, root)
+    stored = read_snapshot(spark, root, _version(stored_as_of), BASELINES)
+    return bl.baseline_drift(stored, refresh_baselines(spark, data_dir, as_of, root))
+
+
 def upsert_baselines(
     spark: SparkSession,
     data_dir: str,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latencylens.operators import archive_stats as st
 from latencylens.operators import commerce as cm
+from latencylens.operators import impact as im
 from latencylens.operators import requests as rq
 from latencylens.session import configure, fresh_dir
 from latencylens.sources import deploys as dp
@@ -81,6 +82,22 @@ def commit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.commit_impact(_read(spark, data_dir, "request_events"))
 
 
+def error_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error messages by kind and endpoint: how many, since when and since which build."""
+    return im.error_groups(_read(spark, data_dir, "request_events"))
+
+
+def memory_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memory growth per hour of every endpoint under every deployed build."""
+    return im.memory_growth(_read(spark, data_dir, "request_events"), _read(spark, data_dir, "deploy_log"))
+
+
+def customer_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers hit by incidents, the worst hit first."""
+    tables = [_read(spark, data_dir, name) for name in ("request_events", "incident_log", "regression_log")]
+    return im.customer_impact(*tables)
+
+
 def n_plus_one_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits whose queries per request exceed ten times the endpoint's other commits."""
     return st.n_plus_one_commits(_read(spark, data_dir, "request_events"))

@@ -131,6 +131,18 @@ FILE_PATTERNS = _schema(
     ("last_seen", TimestampType()),
 )
 
+REGRESSION_LOG = _schema(
+    ("incident_id", StringType()),
+    ("detected_at", TimestampType()),
+    ("anomaly_score", DoubleType()),
+    ("latency_before_ms", DoubleType()),
+    ("query_count_before", DoubleType()),
+    ("latency_after_ms", DoubleType()),
+    ("query_count_after", DoubleType()),
+    ("commit_sha", StringType()),
+    ("affected_user_ids", ArrayType(StringType())),
+)
+
 TABLES = {
     "request_events": REQUEST_EVENTS,
     "ingest_payloads": INGEST_PAYLOADS,
@@ -138,6 +150,7 @@ TABLES = {
     "deploy_log": DEPLOY_LOG,
     "commit_diffs": COMMIT_DIFFS,
     "incident_log": INCIDENT_LOG,
+    "regression_log": REGRESSION_LOG,
     "model_replies": MODEL_REPLIES,
     "fix_deploys": FIX_DEPLOYS,
     "canary_probes": CANARY_PROBES,

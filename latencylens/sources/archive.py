@@ -69,6 +69,33 @@ def write_archive(events: DataFrame, path: str, archived: bool = False) -> bool:
     return True
 
 
+def compact_archive(spark: SparkSession, path: str, compacted_path: str) -> DataFrame:
+    """Rewrite an archive beside itself with few files per hour and one row per event.
+
+    Rows equal in every column are copies of one event.  Rows are dealt by hour and, within
+    it, by adaptive splits, so a busy hour is not one task.  Only the hours read are
+    written, and writing them again replaces them.  Returns each hour's row counts.
+    """
+    events = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+    (
+        events.distinct()
+        .hint("rebalance", *PARTITION_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy(*PARTITION_COLUMNS)
+        .parquet(compacted_path)
+    )
+    kept = spark.read.schema(ARCHIVE_SCHEMA).parquet(compacted_path)
+    before, after = (rows.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias(name)) for rows, name in ((events, "rows_before"), (kept, "rows_after")))
+    return before.join(after, PARTITION_COLUMNS).select(
+        F.to_timestamp(F.concat_ws(" ", *PARTITION_COLUMNS), "yyyy MM dd HH").alias("hour"),
+        "rows_before",
+        "rows_after",
+        (F.col("rows_before") - F.col("rows_after")).alias("copies_dropped"),
+    )
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The whole archive at ``path`` with its hour partition columns as text."""
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = [
-    "request_events", "ingest_payloads", "request_log", "deploy_log", "commit_diffs", "incident_log",
+    "request_events", "ingest_payloads", "request_log", "deploy_log", "commit_diffs", "incident_log", "regression_log",
     "model_replies", "fix_deploys", "canary_probes", "sellers", "products", "cart_items",
 ]
 

@@ -142,3 +142,23 @@ def test_incremental_file_patterns_add_counts(spark):
     got = {r.file_path: r for r in fd.upsert_file_patterns(prior, obs).collect()}
     assert (got["app/db.py"].incident_count, got["app/db.py"].common_root_cause, got["app/db.py"].last_seen) == (3, "new", t1)
     assert got["x.py"].incident_count == 1
+
+
+def test_compacting_twice_drops_nothing_more(spark, sf0001):
+    root = fresh_dir(spark, "test-compact")
+    for _ in range(2):
+        arc.write_archive(spark.read.parquet(f"{sf0001}/request_events.parquet"), f"{root}/raw")
+    first = arc.compact_archive(spark, f"{root}/raw", f"{root}/once")
+    assert first.where("copies_dropped < rows_after").count() == 0
+    again = arc.compact_archive(spark, f"{root}/once", f"{root}/twice")
+    assert again.where("copies_dropped != 0").count() == 0
+    rows = [spark.read.parquet(f"{root}/{name}") for name in ("raw", "once", "twice")]
+    assert rows[0].distinct().exceptAll(rows[1]).isEmpty() and rows[1].exceptAll(rows[2]).isEmpty()
+
+
+def test_drift_flags_slots_that_learned_a_regression(spark, sf0001):
+    rows = jobs.baseline_drift(spark, sf0001).collect()
+    assert rows
+    for r in rows:
+        above = [b > 0 and a / b > 3 for a, b in ((r.new_latency_ms, r.old_latency_ms), (r.new_query_count, r.old_query_count))]
+        assert r.hides_regression == any(above)
