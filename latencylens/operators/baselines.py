@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latencylens.functions.timewin import history_span, ts_lit, utc, weekday_monday0
@@ -38,61 +38,48 @@ def history(events: DataFrame, as_of: datetime, hours_back: int = 168) -> DataFr
     return events.filter((F.col("timestamp") >= ts_lit(start)) & (F.col("timestamp") < ts_lit(end)))
 
 
-def _rank_p95(hist: DataFrame) -> DataFrame:
-    """p95 per slot as the sorted element at 0-based index ``floor(0.95 n)``.
+def endpoint_slots(events: DataFrame, as_of: datetime, hours_back: int = 168) -> DataFrame:
+    """Per endpoint of the history: its event count and the (at most 168) slots it has events in.
 
-    Counts per distinct latency value come from a partial aggregate, and the running
-    count runs over distinct values only, so a slot of a hot endpoint never sorts
-    its raw rows in one task.
+    One aggregate, by slot and distinct latency, serves every figure.  The p95 is the sorted
+    element at 0-based index ``floor(0.95 n)``, found by walking the running count of distinct
+    latencies, so a slot of a hot endpoint never sorts its raw rows in one task.
     """
-    values = hist.groupBy(*SLOT_KEY, "latency_ms").agg(F.count(F.lit(1)).alias("c"))
-    slot = Window.partitionBy(*SLOT_KEY)
-    running = slot.orderBy("latency_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_cum = (
-        values.withColumn("n", F.sum("c").over(slot))
-        .withColumn("cum", F.sum("c").over(running))
-        .withColumn("k", F.floor(F.col("n") * F.lit(0.95)))
-    )
-    # the element at index k is the first value whose running count exceeds k
-    return (
-        with_cum.filter((F.col("cum") > F.col("k")) & (F.col("cum") - F.col("c") <= F.col("k")))
-        .select(*SLOT_KEY, F.col("latency_ms").alias("p95_latency_ms"))
-    )
-
-
-def seasonal_baseline(events: DataFrame, as_of: datetime, hours_back: int = 168) -> DataFrame:
-    """Learned baselines for endpoints with at least 50 history events, slots with at least 5."""
-    hist = (
+    values = (
         history(events, as_of, hours_back)
-        .select(
+        .groupBy(
             "endpoint",
             F.hour("timestamp").alias("hour_of_day"),
             weekday_monday0(F.col("timestamp")).alias("day_of_week"),
             "latency_ms",
-            "db_query_count",
         )
+        .agg(F.count(F.lit(1)).alias("c"), F.sum("db_query_count").alias("queries"), F.count("db_query_count").alias("counted"))
     )
-    eligible = (
-        hist.groupBy("endpoint")
-        .agg(F.count(F.lit(1)).alias("endpoint_events"))
-        .filter(F.col("endpoint_events") >= MIN_ENDPOINT_EVENTS)
-        .select("endpoint")
-    )
+    slot = Window.partitionBy(*SLOT_KEY)
+    running = slot.orderBy("latency_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    k = F.floor(F.sum("c").over(slot) * F.lit(0.95))
     slots = (
-        hist.groupBy(*SLOT_KEY)
+        values.withColumn("above", F.sum("c").over(running) > k)
+        .groupBy(*SLOT_KEY)
         .agg(
-            F.avg("latency_ms").alias("avg_latency_ms"),
-            F.avg("db_query_count").alias("avg_query_count"),
-            F.count(F.lit(1)).alias("sample_size"),
+            (F.sum(F.col("latency_ms") * F.col("c")) / F.sum("c")).alias("avg_latency_ms"),
+            F.min(F.when(F.col("above"), F.col("latency_ms"))).alias("p95_latency_ms"),
+            F.try_divide(F.sum("queries"), F.sum("counted")).alias("avg_query_count"),
+            F.sum("c").alias("sample_size"),
         )
-        .filter(F.col("sample_size") >= MIN_SLOT_EVENTS)
-        .join(eligible, "endpoint", "left_semi")
-    )
-    return (
-        slots.join(_rank_p95(hist), SLOT_KEY)
-        .withColumn("last_updated", ts_lit(as_of))
-        .select(*BASELINE_COLUMNS)
     )
+    figures = F.struct(*[c for c in BASELINE_COLUMNS if c not in ("endpoint", "last_updated")])
+    return slots.groupBy("endpoint").agg(F.sum("sample_size").alias("endpoint_events"), F.collect_list(figures).alias("slots"))
+
+
+def _full_slots() -> Column:
+    return F.filter("slots", lambda s: s["sample_size"] >= MIN_SLOT_EVENTS)
+
+
+def seasonal_baseline(events: DataFrame, as_of: datetime, hours_back: int = 168) -> DataFrame:
+    """Learned baselines for endpoints with at least 50 history events, slots with at least 5."""
+    learned = endpoint_slots(events, as_of, hours_back).filter(F.col("endpoint_events") >= MIN_ENDPOINT_EVENTS)
+    return learned.select("endpoint", F.inline(_full_slots())).withColumn("last_updated", ts_lit(as_of))
 
 
 def default_baseline_columns(as_of: datetime) -> list:
@@ -130,9 +117,14 @@ def cold_start_baseline(
 def compute_baselines(
     events: DataFrame, as_of: datetime, hours_back: int = 168, endpoints: DataFrame | None = None
 ) -> DataFrame:
-    """Learned slots plus the default rows of thin endpoints for one refresh."""
-    return seasonal_baseline(events, as_of, hours_back).unionByName(
-        cold_start_baseline(events, as_of, hours_back, endpoints=endpoints)
+    """Learned slots plus the default rows of thin endpoints for one refresh, from one pass over the history."""
+    known = endpoints if endpoints is not None else events.select("endpoint").distinct()
+    *default, updated = default_baseline_columns(as_of)
+    enough = F.coalesce(F.col("endpoint_events") >= MIN_ENDPOINT_EVENTS, F.lit(False))
+    return (
+        known.join(endpoint_slots(events, as_of, hours_back), "endpoint", "left")
+        .select("endpoint", F.inline(F.when(enough, _full_slots()).otherwise(F.array(F.struct(*default)))))
+        .withColumn("last_updated", updated)
     )
 
 

@@ -184,6 +184,14 @@ def upsert_file_patterns(prior: DataFrame, observations: DataFrame) -> DataFrame
     )
 
 
+def pattern_growth(observations: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """What each daily run added to a file's pattern, from the observations and snapshots of all runs."""
+    new = observations.groupBy("run_date", "file_path").agg(F.count(F.lit(1)).alias("new_incidents"))
+    return new.join(snapshots.withColumnRenamed("version", "run_date"), ["run_date", "file_path"]).select(
+        "run_date", "file_path", "new_incidents", "incident_count", "common_root_cause", "common_fix", "last_seen"
+    )
+
+
 def changed_files(diffs: DataFrame) -> DataFrame:
     """``(commit_sha, file_path)`` for the b-side path of every ``diff --git`` line."""
     lines = distinct_diffs(diffs).select("commit_sha", F.explode(F.split("diff", "\n")).alias("line"))

@@ -37,10 +37,8 @@ CHARACTERIZATION_FIELDS = [
 ]
 
 
-def incident_reports(incidents: DataFrame, characterizations: DataFrame, findings: DataFrame) -> DataFrame:
-    """One nested row per incident with every part: regression, characterization,
-    ranked hypotheses, confirmed root cause and fix.  An incident missing a part has
-    no report."""
+def typed_findings(findings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per incident: its ranked hypotheses, its confirmed root cause and its fix, each where that step succeeded."""
     hyp = findings.filter((F.col("step") == "hypothesize") & F.col("typed_ok") & F.col("position").isNotNull())
     first = Window.partitionBy("incident_id", "rank").orderBy("position")
     hypotheses = (
@@ -55,6 +53,25 @@ def incident_reports(incidents: DataFrame, characterizations: DataFrame, finding
     fix = findings.filter((F.col("step") == "fix") & F.col("typed_ok")).select(
         "incident_id", F.struct(*FIX_FIELDS).alias("fix")
     )
+    return hypotheses, root, fix
+
+
+def investigation_results(findings: DataFrame, steps: DataFrame, reports: DataFrame) -> DataFrame:
+    """Every investigated incident: the steps that failed or are missing, the findings of the others,
+    and the report, which only a finished investigation has."""
+    failed = F.array_compact(F.array(*[F.when(~F.col(f"{s}_ok"), F.lit(s)) for s in ("hypothesize", "confirm", "fix")]))
+    rows = steps.select("incident_id", failed.alias("failed_steps"))
+    for part in typed_findings(findings):
+        rows = rows.join(part, "incident_id", "left")
+    context = [c for c in reports.columns if c not in ("incident_id", "hypotheses", "root_cause", "fix")]
+    return rows.join(reports.select("incident_id", F.struct(*context).alias("report")), "incident_id", "left")
+
+
+def incident_reports(incidents: DataFrame, characterizations: DataFrame, findings: DataFrame) -> DataFrame:
+    """One nested row per incident with every part: regression, characterization,
+    ranked hypotheses, confirmed root cause and fix.  An incident missing a part has
+    no report."""
+    hypotheses, root, fix = typed_findings(findings)
     ch = characterizations.select("incident_id", F.struct(*CHARACTERIZATION_FIELDS).alias("characterization"))
     regression = F.struct(
         F.col("endpoint").alias("affected_endpoint"),

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from latencylens.operators import decisions as dc
 from latencylens.operators import findings as fd
 from latencylens.operators import incidents as ic
 from latencylens.plans.jobs import DEFAULT_BACKTEST_DAY, build_regressions, events_near
-from latencylens.schemas import FILE_PATTERNS, INCIDENT_LOG
+from latencylens.schemas import FILE_PATTERNS, INCIDENT_LOG, PATTERN_GROWTH
 from latencylens.session import configure, fresh_dir, settle
 from latencylens.sources.snapshots import read_snapshot, write_snapshot
 from latencylens.sources.tables import read_table
@@ -100,6 +103,44 @@ def upsert_file_patterns(spark: SparkSession, data_dir: str, table_root: str | N
     return read_snapshot(spark, root, "current", FILE_PATTERNS)
 
 
+def add_file_patterns_of_day(
+    spark: SparkSession, replies: DataFrame, day: date, table_root: str, last_run: date | None = None
+) -> None:
+    """Add the root causes first confirmed on ``day`` to the patterns stored by the run of ``last_run``.
+
+    Two tables grow below ``table_root``: ``observations``, one folder of incidents per run,
+    and ``patterns``, one snapshot per run.  Incidents of earlier runs do not count again, and
+    running a day again replaces its folder and snapshot with the same rows.
+    """
+    since = F.lit(day).cast("timestamp")
+    of_day = replies.filter((F.col("replied_at") >= since) & (F.col("replied_at") < since + F.expr("INTERVAL 1 DAY")))
+    found = fd.file_pattern_observations(fd.step_findings(of_day))
+    prior = spark.createDataFrame([], FILE_PATTERNS)
+    if last_run is not None:
+        earlier = spark.read.parquet(f"{table_root}/observations").filter(F.col("run_date") < F.lit(day))
+        found = found.join(earlier.select("incident_id"), "incident_id", "left_anti")
+        prior = read_snapshot(spark, f"{table_root}/patterns", str(last_run), FILE_PATTERNS)
+    folder = f"{table_root}/observations/run_date={day}"
+    found.write.mode("overwrite").parquet(folder)
+    write_snapshot(fd.upsert_file_patterns(prior, spark.read.parquet(folder)), f"{table_root}/patterns", str(day))
+
+
+def daily_file_patterns(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Run the file-pattern update once for each day with replies and log how every pattern grew.
+
+    One row per run and file with new incidents: how many, the file's total after the run,
+    and the cause and fix of its latest incident.
+    """
+    root = table_root or fresh_dir(spark, "daily_file_patterns")
+    replies = _read(spark, data_dir, "model_replies")
+    days = [r.day for r in replies.select(F.to_date("replied_at").alias("day")).distinct().orderBy("day").collect()]
+    if not days:
+        return spark.createDataFrame([], PATTERN_GROWTH)
+    for last_run, day in zip([None, *days], days):
+        add_file_patterns_of_day(spark, replies, day, root, last_run)
+    return fd.pattern_growth(spark.read.parquet(f"{root}/observations"), spark.read.parquet(f"{root}/patterns"))
+
+
 def file_pattern_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known file patterns among each commit's changed files, most frequent first."""
     patterns = upsert_file_patterns(spark, data_dir)

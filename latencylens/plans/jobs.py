@@ -8,13 +8,12 @@ to the caller.
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latencylens.functions.timewin import DEFAULT_AS_OF, DEFAULT_T, minus_minutes, ts_lit, utc
+from latencylens.functions.timewin import DEFAULT_AS_OF, DEFAULT_T, history_span, minus_minutes, ts_lit, utc
 from latencylens.operators import baselines as bl
 from latencylens.operators import detection as det
 from latencylens.operators import metrics as mt
@@ -54,30 +53,22 @@ def day_events(events: DataFrame, day: datetime) -> DataFrame:
     return events.filter((F.col("timestamp") > ts_lit(minus_minutes(first, 30))) & (F.col("timestamp") <= ts_lit(last)))
 
 
-_ARCHIVES: dict[tuple[str, str], str] = {}
-
-
 ARCHIVE_PATH_CONF = "latencylens.archive.path"
 
 
-def archive_of(spark: SparkSession, data_dir: str) -> str:
-    """The hour-partitioned archive the history and backtest jobs read.
+def archived_events(spark: SparkSession, data_dir: str, start: datetime, end: datetime) -> DataFrame:
+    """Archived events with ``start <= timestamp < end``, for the history and backtest jobs.
 
     A deployment points ``latencylens.archive.path`` (a session setting) at its
-    archive.  Otherwise the data folder's ``request_events`` table, which already holds
-    archived rows, is partitioned by event hour as it is, once per session.
+    hour-partitioned archive, of which only the folders of the span are read.  Otherwise
+    the rows come from the data folder's ``request_events`` table, whose row groups outside
+    the span are skipped.
     """
-    configure(spark)
-    configured = spark.conf.get(ARCHIVE_PATH_CONF, None)
-    if configured:
-        return configured
-    key = (shared_dir(spark), data_dir)
-    if key not in _ARCHIVES:
-        tag = hashlib.sha1(data_dir.encode()).hexdigest()[:10]
-        path = fresh_dir(spark, f"archive-{tag}")
-        arc.write_archive(read_table(spark, data_dir, "request_events"), path, archived=True)
-        _ARCHIVES[key] = path
-    return _ARCHIVES[key]
+    events = _events(spark, data_dir)
+    archive = spark.conf.get(ARCHIVE_PATH_CONF, None)
+    if archive:
+        return arc.read_span(spark, archive, start, end)
+    return events.filter((F.col("timestamp") >= ts_lit(start)) & (F.col("timestamp") < ts_lit(end)))
 
 
 def _version(ts: datetime) -> str:
@@ -186,7 +177,7 @@ def read_history(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, hours_back: int = 168
 ) -> DataFrame:
     """Archived events of the ``hours_back`` clock hours up to the hour of ``as_of``."""
-    return arc.read_history(spark, archive_of(spark, data_dir), as_of, hours_back)
+    return archived_events(spark, data_dir, *history_span(as_of, hours_back))
 
 
 def seasonal_baseline(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -282,9 +273,7 @@ def _firings(spark: SparkSession, events: DataFrame, data_dir: str, day: datetim
 def _backtest_events(spark: SparkSession, data_dir: str, day: datetime) -> DataFrame:
     """Archived events the ticks of ``day`` can see: ``(first tick - 30 min, last tick]``."""
     first, last = det.day_ticks(day)
-    return arc.read_span(
-        spark, archive_of(spark, data_dir), minus_minutes(first, 30), last + timedelta(microseconds=1)
-    )
+    return archived_events(spark, data_dir, minus_minutes(first, 30), last + timedelta(microseconds=1))
 
 
 def detect_regressions(spark: SparkSession, data_dir: str, day: datetime = DEFAULT_BACKTEST_DAY) -> DataFrame:

@@ -101,21 +101,21 @@ def incident_investigation(
     )
 
 
-def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def _reports(spark: SparkSession, data_dir: str, findings: DataFrame) -> DataFrame:
     incidents = _read(spark, data_dir, "incident_log")
     events = _read(spark, data_dir, "request_events")
-    findings = settle(fd.step_findings(_read(spark, data_dir, "model_replies")))
     return rp.incident_reports(incidents, ic.characterize(incidents, events_near(events, incidents, "started_at", 30)), findings)
 
 
 def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested report per incident whose three investigation steps succeeded."""
-    return _reports(spark, data_dir)
+    return _reports(spark, data_dir, settle(fd.step_findings(_read(spark, data_dir, "model_replies"))))
 
 
 def findings_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed findings of every incident's latest replies, assembled into nested reports."""
-    return _reports(spark, data_dir)
+    """Typed findings of every investigated incident, the steps that failed, and the report if none did."""
+    findings = settle(fd.step_findings(_read(spark, data_dir, "model_replies")))
+    return rp.investigation_results(findings, fd.step_status(findings), _reports(spark, data_dir, findings))
 
 
 def _outcomes(spark: SparkSession, data_dir: str):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -131,6 +132,13 @@ FILE_PATTERNS = _schema(
     ("last_seen", TimestampType()),
 )
 
+PATTERN_GROWTH = _schema(
+    ("run_date", DateType()),
+    ("file_path", StringType()),
+    ("new_incidents", LongType()),
+    *[(f.name, f.dataType) for f in FILE_PATTERNS.fields[1:]],
+)
+
 REGRESSION_LOG = _schema(
     ("incident_id", StringType()),
     ("detected_at", TimestampType()),

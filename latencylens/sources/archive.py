@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -106,16 +107,24 @@ def _hour_key() -> F.Column:
 
 
 def read_span(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
-    """Archived events with ``start <= timestamp < end``.
+    """Archived events with ``start <= timestamp < end``; none where the archive has no such day.
 
-    The filter on the partition columns prunes folders before any file is listed;
-    the timestamp filter is pushed into the Parquet reader.
+    The read names the day folders of the span, so no other folder is listed.  The filter on
+    the hour prunes the first and last day, and the timestamp filter is pushed into the
+    Parquet reader.
     """
-    lo = start.strftime("%Y%m%d%H")
-    hi = (end - timedelta(microseconds=1)).strftime("%Y%m%d%H")  # the hour of the last instant inside
+    last = end - timedelta(microseconds=1)  # the last instant inside
+    days = [(start + timedelta(days=n)).date() for n in range((last.date() - start.date()).days + 1)]
+    folders = ",".join(day.strftime("year=%Y/month=%m/day=%d") for day in days)
+    reader = spark.read.schema(ARCHIVE_SCHEMA).option("basePath", path)
+    try:
+        rows = reader.parquet(f"{path.rstrip('/')}/{{{folders}}}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], ARCHIVE_SCHEMA)
     return (
-        read_archive(spark, path)
-        .filter((_hour_key() >= F.lit(lo)) & (_hour_key() <= F.lit(hi)))
+        rows.filter((_hour_key() >= start.strftime("%Y%m%d%H")) & (_hour_key() <= last.strftime("%Y%m%d%H")))
         .filter((F.col("timestamp") >= ts_lit(start)) & (F.col("timestamp") < ts_lit(end)))
         .select(*EVENT_COLUMNS)
     )

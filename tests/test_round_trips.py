@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -46,11 +46,18 @@ def test_empty_input_writes_nothing(spark):
 
 
 def test_history_reads_only_its_hours(spark, sf001):
-    path = jobs.archive_of(spark, sf001)
+    path = fresh_dir(spark, "test-history")
+    arc.write_archive(spark.read.parquet(f"{sf001}/request_events.parquet"), path, archived=True)
     as_of = datetime(2026, 3, 9, 0, 30, tzinfo=timezone.utc)
     hist = arc.read_history(spark, path, as_of, hours_back=2)
     plan = hist._jdf.queryExecution().optimizedPlan().toString()
     assert set(re.findall(r"[<>]= (\d{10})\b", plan)) == {"2026030823", "2026030900"}, plan
+    assert {re.search(r"day=\d+", f).group() for f in hist.inputFiles()} == {"day=08", "day=09"}  # the folders listed
+    assert arc.read_history(spark, path, datetime(2020, 1, 1)).isEmpty()
+    spark.conf.set(jobs.ARCHIVE_PATH_CONF, path)
+    archived = jobs.read_history(spark, sf001, as_of, hours_back=2)
+    spark.conf.unset(jobs.ARCHIVE_PATH_CONF)
+    assert archived.exceptAll(jobs.read_history(spark, sf001, as_of, hours_back=2)).isEmpty()
     ts = [r.timestamp for r in hist.select("timestamp").collect()]
     assert ts and min(ts) >= datetime(2026, 3, 8, 23, 0) and max(ts) < datetime(2026, 3, 9, 1, 0)
     raw = pd.read_parquet(f"{sf001}/request_events.parquet")
@@ -144,6 +151,34 @@ def test_incremental_file_patterns_add_counts(spark):
     assert got["x.py"].incident_count == 1
 
 
+def test_daily_patterns_count_an_incident_once(spark):
+    # Model replies made up for the test.
+    confirm = ('{"confirmed_hypothesis_title": "%s", "confidence_score": 0.9, "evidence_chain": [], '
+               '"affected_code_location": "%s", "affected_code_snippet": ""}')
+    replies = spark.createDataFrame(
+        [("i1", "confirm", confirm % ("first", "a.py"), datetime(2026, 3, 8, 10)),
+         ("i2", "confirm", "broken {", datetime(2026, 3, 8, 11)),
+         ("i1", "confirm", confirm % ("asked again", "a.py"), datetime(2026, 3, 9, 10)),
+         ("i2", "confirm", confirm % ("second", "a.py"), datetime(2026, 3, 9, 9)),
+         ("i3", "confirm", confirm % ("third", "b.py"), datetime(2026, 3, 9, 23, 59))],
+        "incident_id string, step string, text string, replied_at timestamp")
+    root = fresh_dir(spark, "test-daily-patterns")
+    replies.write.parquet(f"{root}/model_replies.parquet")
+    log = incident_jobs.daily_file_patterns(spark, root, f"{root}/out")
+    want = [(8, "a.py", 1, 1, "first"), (9, "a.py", 1, 2, "second"), (9, "b.py", 1, 1, "third")]
+
+    def rows():
+        return [(r.run_date.day, r.file_path, r.new_incidents, r.incident_count, r.common_root_cause)
+                for r in log.orderBy("run_date", "file_path").collect()]
+
+    assert rows() == want
+    incident_jobs.add_file_patterns_of_day(spark, replies, date(2026, 3, 9), f"{root}/out", date(2026, 3, 8))
+    log = fd.pattern_growth(spark.read.parquet(f"{root}/out/observations"), spark.read.parquet(f"{root}/out/patterns"))
+    assert rows() == want
+    replies.limit(0).write.parquet(f"{root}/none/model_replies.parquet")
+    assert incident_jobs.daily_file_patterns(spark, f"{root}/none").columns == log.columns
+
+
 def test_compacting_twice_drops_nothing_more(spark, sf0001):
     root = fresh_dir(spark, "test-compact")
     for _ in range(2):
