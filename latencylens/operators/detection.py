@@ -87,17 +87,15 @@ def anomaly_score(events: DataFrame, t: datetime, endpoint_baselines: DataFrame
     )
 
 
-def tick_sums(events: DataFrame, first_tick: datetime, last_tick: datetime) -> DataFrame:
+def sum_ticks(events: DataFrame) -> DataFrame:
     """Per (endpoint, tick, minute): non-5xx latency sum and count, query sum and count.
 
-    ``tick`` is the first tick whose windows contain the event; only events that some
-    tick in ``[first_tick, last_tick]`` can see are read.
+    ``tick`` is the first tick whose windows contain the event.  Sums of several batches of
+    events may stand side by side: every reading adds them up.
     """
-    lo = utc(first_tick) - timedelta(minutes=TREND_WINDOW_MIN)
     ok = F.col("status_code") < 500
     return (
-        events.filter((F.col("timestamp") > ts_lit(lo)) & (F.col("timestamp") <= ts_lit(last_tick)))
-        .select(
+        events.select(
             "endpoint",
             tick_ceil(F.col("timestamp")).alias("tick"),
             F.date_trunc("minute", "timestamp").alias("minute"),
@@ -208,10 +206,26 @@ def tick_readings(
 ) -> DataFrame:
     """Readings and scores at every 10 s tick in ``[first_tick, last_tick]`` that has one.
 
+    Only events that some of these ticks can see are read.
+    """
+    lo = utc(first_tick) - timedelta(minutes=TREND_WINDOW_MIN)
+    seen = events.filter((F.col("timestamp") > ts_lit(lo)) & (F.col("timestamp") <= ts_lit(last_tick)))
+    return readings_of_sums(sum_ticks(seen), first_tick, last_tick, baselines)
+
+
+def readings_of_sums(
+    sums: DataFrame,
+    first_tick: datetime,
+    last_tick: datetime,
+    baselines: DataFrame | None = None,
+) -> DataFrame:
+    """Readings and scores of ``tick_readings`` from the sums of ``sum_ticks``.
+
     ``baselines`` is a slot table (endpoint, hour_of_day, day_of_week, ...); each tick
     is scored against its own slot, or the default baseline when the slot is missing.
     """
-    sums = tick_sums(events, first_tick, last_tick)
+    lo = utc(first_tick) - timedelta(minutes=TREND_WINDOW_MIN)
+    sums = sums.filter((F.col("tick") > ts_lit(lo)) & (F.col("tick") <= ts_lit(last_tick)))
     lat = _latency_readings(sums, first_tick, last_tick)
     readings = _query_readings(sums, lat)
     if baselines is None:

@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latencylens.functions.timewin import events_near
 from latencylens.operators import decisions as dc
 from latencylens.operators import findings as fd
 from latencylens.operators import incidents as ic
-from latencylens.plans.jobs import DEFAULT_BACKTEST_DAY, build_regressions, events_near
+from latencylens.plans.jobs import DEFAULT_BACKTEST_DAY, build_regressions
 from latencylens.schemas import FILE_PATTERNS, INCIDENT_LOG, PATTERN_GROWTH
 from latencylens.session import configure, fresh_dir, settle
 from latencylens.sources.snapshots import read_snapshot, write_snapshot

@@ -34,19 +34,6 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "request_events")
 
 
-def events_near(events: DataFrame, points: DataFrame, time_col: str, before_min: int, after_min: int = 0) -> DataFrame:
-    """The events between the first of ``points`` less ``before_min`` and the last plus ``after_min``.
-
-    Two times, taken from the small table, become constants, so the scan skips all files
-    and row groups outside them.  Without any point there is no event.
-    """
-    first, last = points.agg(F.min(time_col), F.max(time_col)).first()
-    if first is None:
-        return events.limit(0)
-    time = F.col("timestamp")
-    return events.filter((time >= ts_lit(minus_minutes(first, before_min))) & (time <= ts_lit(minus_minutes(last, -after_min))))
-
-
 def day_events(events: DataFrame, day: datetime) -> DataFrame:
     """The events that the ticks of ``day`` can see: ``(first tick - 30 min, last tick]``."""
     first, last = det.day_ticks(day)

@@ -7,11 +7,14 @@ content.  With ``available_now=False`` the same queries run continuously.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
+from latencylens.functions.timewin import DEFAULT_AS_OF, events_near
 from latencylens.operators import detection as det
+from latencylens.plans.jobs import refresh_baselines
 from latencylens.session import configure, fresh_dir
 from latencylens.sources.ingest import ingest_payload_batch as ingest_batch
 from latencylens.sources.tables import read_table
@@ -19,12 +22,7 @@ from latencylens.streaming import detect as sd
 from latencylens.streaming import ingest as si
 from latencylens.streaming import trends as st
 from latencylens.streaming import verify as sv
-from latencylens.streaming.sources import advance_clock, create_clock, read_clock, read_stream
-
-
-def _with_batch_id(schema: StructType) -> StructType:
-    """The sink schema of a batch writer: the rows' schema plus the batch folder column."""
-    return StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+from latencylens.streaming.sources import heartbeat_at, read_stream, wall_clock
 
 
 def _drain(queries) -> None:
@@ -67,68 +65,44 @@ def stream_trends(spark: SparkSession, data_dir: str, available_now: bool = True
     return st.read_trends(spark, f"{root}/out")
 
 
-def _end_of_input(*columns: DataFrame) -> F.Column:
-    """A heartbeat time one day after the newest event time in the given tables."""
-    newest = None
-    for df in columns:
-        top = df.agg(F.max(df.columns[0])).first()[0]
-        if top is not None and (newest is None or top > newest):
-            newest = top
-    return F.lit(newest).cast("timestamp") + F.expr("INTERVAL 1 DAY")
+def stream_detect(
+    spark: SparkSession, data_dir: str, available_now: bool = True, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Live detection over the event stream against the baselines stored at ``as_of``.
 
-
-def stream_detect(spark: SparkSession, data_dir: str, available_now: bool = True) -> DataFrame:
-    """Live detection over the event stream, its firings turned into regression records.
-
-    When draining what is available, a final heartbeat one day after the newest event
-    lets the watermark pass the last ticks, as the passing of time does in a live run.
+    Its firings are turned into regression records.
     """
     configure(spark)
     root = fresh_dir(spark, "stream-detect")
-    clock = f"{root}/clock"
-    create_clock(spark, clock)
-
-    def start():
-        resolutions = det.resolutions_from_incidents(read_stream(spark, data_dir, "incident_log"))
-        events = read_stream(spark, data_dir, "request_events")
-        inputs = sd.detection_input(events, resolutions, read_clock(spark, clock))
-        return sd.start_detect(inputs, f"{root}/firings", f"{root}/checkpoint", available_now=available_now)
-
-    _drain([start()])
-    if available_now:
-        events = read_table(spark, data_dir, "request_events")
-        advance_clock(spark, clock, _end_of_input(events.select("timestamp")))
-        _drain([start()])
-    firings = spark.read.schema(_with_batch_id(det.FIRING_SCHEMA)).parquet(f"{root}/firings").drop("batch_id")
-    return det.build_regressions(firings, read_table(spark, data_dir, "request_events"))
+    baselines = refresh_baselines(spark, data_dir, as_of, f"{root}/baselines")
+    query = sd.start_detect(
+        read_stream(spark, data_dir, "request_events"),
+        read_table(spark, data_dir, "incident_log"),
+        root,
+        f"{root}/checkpoint",
+        baselines,
+        available_now=available_now,
+    )
+    _drain([query])
+    firings = sd.read_firings(spark, root)
+    events = events_near(read_table(spark, data_dir, "request_events"), firings, "fired_at", det.TREND_WINDOW_MIN)
+    return det.build_regressions(firings, events, baselines)
 
 
 def stream_verify(spark: SparkSession, data_dir: str, available_now: bool = True) -> DataFrame:
     """Live recovery verdicts from the fix-deploy and request event streams.
 
-    When draining what is available, a final heartbeat one day after the newest
-    deploy or event lets every pending check time out, as the passing of time does in
-    a live run; the query restarts from its checkpoint to read it.
+    When draining what is available, a heartbeat one day after the newest deploy lets every
+    check end, as the passing of time does in a live run.
     """
     configure(spark)
     root = fresh_dir(spark, "stream-verify")
-    clock = f"{root}/clock"
-    create_clock(spark, clock)
-
-    def start():
-        inputs = sv.verification_input(
-            read_stream(spark, data_dir, "fix_deploys"),
-            read_stream(spark, data_dir, "request_events"),
-            read_clock(spark, clock),
-        )
-        return sv.start_verify(inputs, f"{root}/verdicts", f"{root}/checkpoint", available_now=available_now)
-
-    _drain([start()])
+    heartbeats = wall_clock(spark)
     if available_now:
-        end = _end_of_input(
-            read_table(spark, data_dir, "fix_deploys").select("deployed_at"),
-            read_table(spark, data_dir, "request_events").select("timestamp"),
-        )
-        advance_clock(spark, clock, end)
-        _drain([start()])
-    return sv.first_verdicts(spark.read.schema(_with_batch_id(sv.VERDICT_SCHEMA)).parquet(f"{root}/verdicts").drop("batch_id"))
+        newest = read_table(spark, data_dir, "fix_deploys").agg(F.max("deployed_at")).first()[0]
+        heartbeats = heartbeat_at(spark, f"{root}/clock", newest and newest + timedelta(days=1))
+    inputs = sv.verification_input(
+        read_stream(spark, data_dir, "fix_deploys"), read_stream(spark, data_dir, "request_events"), heartbeats
+    )
+    _drain([sv.start_verify(inputs, root, f"{root}/checkpoint", available_now=available_now)])
+    return sv.read_verdicts(spark, root)

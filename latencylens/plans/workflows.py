@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from latencylens.functions.timewin import events_near
 from latencylens.operators import decisions as dc
 from latencylens.operators import findings as fd
 from latencylens.operators import incidents as ic
@@ -19,7 +20,7 @@ from latencylens.operators import reports as rp
 from latencylens.operators.detection import TREND_WINDOW_MIN, window_join
 from latencylens.functions.numeric import rounded_mean, whole_text
 from latencylens.operators.metrics import BAR_CHAR
-from latencylens.plans.jobs import DEFAULT_BACKTEST_DAY, build_regressions, day_events, events_near
+from latencylens.plans.jobs import DEFAULT_BACKTEST_DAY, build_regressions, day_events
 from latencylens.schemas import INCIDENT_LOG
 from latencylens.session import configure, fresh_dir, settle
 from latencylens.sources.snapshots import read_snapshot, write_snapshot

@@ -1,266 +1,86 @@
 """Live three-strike regression detection over the request event stream.
 
-Request events and incident resolutions meet in one stateful operator keyed by
-endpoint.  Its state holds the endpoint's per-tick sums (non-5xx latency, query
-counts per minute) for the last 30 minutes, the next tick to evaluate, the strike
-count and the muted flag.  Ticks are evaluated in order once the event-time
-watermark has passed them, with the same readings and rule as the batch detector:
-latency of non-5xx requests in the last 3 minutes, the mean of the newest three
-rounded minute means of query counts in the last 30 minutes, score against the
-default baseline, three anomalous readings in a row fire, and a firing mutes the
-endpoint until the first resolution after it.
+Every micro-batch stores its events as sums per (endpoint, 10-second tick, minute), then
+scores the days it touched anew from all stored sums, with the readings, baselines and
+three-strike rule of the batch detector.  So a late event counts in its own tick and a late
+resolution ends its mute, and the work of a batch depends on the ticks of those days, not
+on the traffic of a busy endpoint.  The firings are kept as one snapshot per batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import datetime, time, timedelta
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StructField,
-    StructType,
-)
 
-from latencylens.operators.detection import FIRING_SCHEMA
+from latencylens.functions.timewin import TICK_SECONDS, ts_lit
+from latencylens.operators import detection as det
+from latencylens.sources.snapshots import read_snapshot, write_snapshot
 from latencylens.streaming.sources import batch_writer, trigger_options
 
-TICK_US = 10_000_000
-MINUTE_US = 60_000_000
-LATENCY_US = 180_000_000
-TREND_US = 1_800_000_000
-BASE_LATENCY_MS = 50.0
-BASE_QUERIES = 3.0
-THRESHOLD = 3.0
-STRIKES = 3
-# Readings wait this long for late events; a longer delay means later alerts.
-ALLOWED_LATENESS = "30 seconds"
 
-STATE_SCHEMA = StructType(
-    [
-        StructField("tick", ArrayType(LongType())),
-        StructField("minute", ArrayType(LongType())),
-        StructField("ok_sum", ArrayType(DoubleType())),
-        StructField("ok_n", ArrayType(LongType())),
-        StructField("q_sum", ArrayType(DoubleType())),
-        StructField("q_n", ArrayType(LongType())),
-        StructField("next_tick", LongType()),
-        StructField("strikes", IntegerType()),
-        StructField("muted", BooleanType()),
-        StructField("fired_at", LongType()),
-        StructField("resolutions", ArrayType(LongType())),
-    ]
-)
-
-
-def detection_input(events: DataFrame, resolutions: DataFrame, clock: DataFrame | None = None) -> DataFrame:
-    """Event rows, resolution rows and optional heartbeats in one shape, for a union of streams."""
-    ev = events.select(
-        F.lit("event").alias("kind"),
-        "endpoint",
-        F.col("timestamp").alias("ts"),
-        (F.col("status_code") < 500).alias("ok"),
-        F.col("latency_ms").alias("latency"),
-        F.col("db_query_count").cast("double").alias("queries"),
-    )
-    res = resolutions.select(
-        F.lit("resolution").alias("kind"),
-        "endpoint",
-        F.col("resolved_at").alias("ts"),
-        F.lit(None).cast("boolean").alias("ok"),
-        F.lit(None).cast("double").alias("latency"),
-        F.lit(None).cast("double").alias("queries"),
-    )
-    rows = ev.unionByName(res)
-    if clock is not None:
-        rows = rows.unionByName(
-            clock.select(
-                F.lit("clock").alias("kind"),
-                F.lit("").alias("endpoint"),
-                "ts",
-                F.lit(None).cast("boolean").alias("ok"),
-                F.lit(None).cast("double").alias("latency"),
-                F.lit(None).cast("double").alias("queries"),
-            )
-        )
-    return rows
-
-
-_SUM_TYPES = {"tick": "int64", "minute": "int64", "ok_sum": "float64", "ok_n": "int64", "q_sum": "float64", "q_n": "int64"}
-
-
-def _typed(columns) -> pd.DataFrame:
-    """Per-(tick, minute) sums with fixed column types, whatever they were built from."""
-    return pd.DataFrame(columns).astype(_SUM_TYPES)
-
-
-def _ceil_tick(us: np.ndarray) -> np.ndarray:
-    return -(-us // TICK_US) * TICK_US
-
-
-def _mean_tenths(total: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """Exact mean of non-negative integer totals, rounded half up to 1 dp:
-    ``floor((20 total + n) / 2n) / 10`` in integer arithmetic."""
-    total = np.rint(total).astype("int64")
-    count = np.maximum(count.astype("int64"), 1)
-    return ((20 * total + count) // (2 * count)) / 10.0
-
-
-def readings(sums: pd.DataFrame, ticks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(latency, queries) at each tick from per-(tick, minute) sums; latency is NaN
-    where there is no reading.
-
-    Rows are sorted by tick, so a window is an index range found by binary search and
-    its totals are differences of prefix sums.  Minutes never decrease along that
-    order, so the newest three query buckets of a window are its last three runs of
-    equal minutes.
-    """
-    ordered = sums.sort_values(["tick", "minute"], kind="mergesort")
-    tick = ordered["tick"].to_numpy()
-    minute = ordered["minute"].to_numpy()
-    ok_sum = np.concatenate([[0.0], np.cumsum(ordered["ok_sum"].to_numpy())])
-    ok_n = np.concatenate([[0], np.cumsum(ordered["ok_n"].to_numpy())])
-    q_sum = np.concatenate([[0.0], np.cumsum(ordered["q_sum"].to_numpy())])
-    q_n = np.concatenate([[0], np.cumsum(ordered["q_n"].to_numpy())])
-    # index of the first row of each row's run of equal minutes
-    new_run = np.ones(len(minute), dtype=bool)
-    new_run[1:] = minute[1:] != minute[:-1]
-    run_start = np.maximum.accumulate(np.where(new_run, np.arange(len(minute)), 0))
-
-    hi = np.searchsorted(tick, ticks, side="right")
-    a = np.searchsorted(tick, ticks - LATENCY_US, side="right")
-    lo = np.searchsorted(tick, ticks - TREND_US, side="right")
-    n = ok_n[hi] - ok_n[a]
-    with np.errstate(invalid="ignore", divide="ignore"):
-        latency = np.where(n > 0, (ok_sum[hi] - ok_sum[a]) / np.maximum(n, 1), np.nan)
-    latency = np.where(latency == 0, np.nan, latency)
-
-    total = np.zeros(len(ticks))
-    count = np.zeros(len(ticks))
-    end = hi.copy()
-    for _ in range(3):
-        has = end > lo
-        begin = np.where(has, np.maximum(run_start[np.maximum(end - 1, 0)], lo), end)
-        rows_n = q_n[end] - q_n[begin]
-        mean = _mean_tenths(q_sum[end] - q_sum[begin], rows_n)
-        total += np.where(has, mean, 0.0)
-        count += has
-        end = begin
-    with np.errstate(invalid="ignore", divide="ignore"):
-        queries = np.where(count > 0, total / np.maximum(count, 1), np.nan)
-    return latency, queries
-
-
-def _detect_endpoint(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    endpoint = key[0]
-    cols = list(_SUM_TYPES)
-    if state.exists:
-        s = state.get
-        sums = _typed({c: list(s[i] or []) for i, c in enumerate(cols)})
-        next_tick, strikes, muted, fired_at, resolutions = s[6], s[7], s[8], s[9], list(s[10] or [])
-    else:
-        sums = _typed({c: [] for c in cols})
-        next_tick, strikes, muted, fired_at, resolutions = None, 0, False, None, []
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        res = pdf[pdf["kind"] == "resolution"]
-        resolutions.extend(int(x) for x in res["ts"].values.astype("datetime64[us]").astype("int64"))
-        ev = pdf[pdf["kind"] == "event"]
-        if ev.empty:
-            continue
-        us = ev["ts"].values.astype("datetime64[us]").astype("int64")
-        ok = ev["ok"].to_numpy(dtype=bool)
-        new = pd.DataFrame(
-            {
-                "tick": _ceil_tick(us),
-                "minute": us // MINUTE_US * MINUTE_US,
-                "ok_sum": np.where(ok, ev["latency"].to_numpy(dtype="float64"), 0.0),
-                "ok_n": ok.astype("int64"),
-                "q_sum": ev["queries"].to_numpy(dtype="float64"),
-                "q_n": np.ones(len(ev), dtype="int64"),
-            }
-        )
-        sums = _typed(pd.concat([sums, _typed(new)]).groupby(["tick", "minute"], as_index=False).sum())
-        if next_tick is None:
-            next_tick = int(new["tick"].min())
-    resolutions.sort()
-
-    wm = state.getCurrentWatermarkMs() * 1000
-    fired = []
-    if next_tick is not None and len(sums):
-        last = wm // TICK_US * TICK_US
-        ok_ticks = np.unique(sums.loc[sums["ok_n"] > 0, "tick"].to_numpy())
-        ok_ticks = ok_ticks[(ok_ticks > next_tick - LATENCY_US) & (ok_ticks <= last)]
-        # ticks with a non-5xx event within 3 minutes: each such event's tick and the 17 after it
-        steps = np.arange(LATENCY_US // TICK_US) * TICK_US
-        ticks = np.unique((ok_ticks[:, None] + steps[None, :]).ravel())
-        ticks = ticks[(ticks >= next_tick) & (ticks <= last)]
-        latency, queries = readings(sums, ticks)
-        for c, lat, q in zip(ticks.tolist(), latency.tolist(), queries.tolist()):
-            if muted:
-                later = [r for r in resolutions if r > fired_at]
-                if later and c > later[0]:
-                    muted, strikes = False, 0
-            if muted or np.isnan(lat):
-                continue
-            score = max(lat / BASE_LATENCY_MS, q / BASE_QUERIES)
-            strikes = strikes + 1 if score > THRESHOLD else 0
-            if strikes >= STRIKES:
-                fired.append((endpoint, pd.Timestamp(c, unit="us"), score, lat, q))
-                muted, fired_at = True, c
-        next_tick = max(next_tick, last + TICK_US)
-        sums = sums[sums["tick"] > next_tick - TREND_US - TICK_US]
-    if not muted:
-        resolutions = [r for r in resolutions if next_tick is None or r >= next_tick]
-    state.update(
-        (
-            *[[int(x) for x in sums[c]] if _SUM_TYPES[c] == "int64" else [float(x) for x in sums[c]] for c in cols],
-            next_tick,
-            strikes,
-            muted,
-            fired_at,
-            resolutions,
-        )
-    )
-    if next_tick is not None and len(sums):
-        state.setTimeoutTimestamp(max(next_tick // 1000, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(fired, columns=[f.name for f in FIRING_SCHEMA.fields])
-
-
-def firing_stream(inputs: DataFrame, allowed_lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Firings (endpoint, fired_at, score, latency_ms, query_count) of the live detector."""
-    return (
-        inputs.withWatermark("ts", allowed_lateness)
-        .groupBy("endpoint")
-        .applyInPandasWithState(
-            _detect_endpoint, FIRING_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
+def unmuted(readings: DataFrame, firings: DataFrame, resolutions: DataFrame) -> DataFrame:
+    """Readings without those of endpoints that an earlier firing still mutes."""
+    last = firings.groupBy("endpoint").agg(F.max("fired_at").alias("fired_at"))
+    later = resolutions.join(last, "endpoint").filter(F.col("resolved_at") > F.col("fired_at"))
+    ends = last.join(later.groupBy("endpoint").agg(F.min("resolved_at").alias("ends")), "endpoint", "left")
+    known = readings.join(ends, "endpoint", "left")
+    return known.filter(F.col("fired_at").isNull() | (F.col("tick") > F.col("ends"))).drop("fired_at", "ends")
+
+
+def read_firings(spark: SparkSession, path: str) -> DataFrame:
+    """The firings after the newest batch of ``start_detect``."""
+    newest = spark.read.parquet(f"{path}/batches").agg(F.max("batch_id")).first()[0]
+    return read_snapshot(spark, f"{path}/firings", str(newest), det.FIRING_SCHEMA)
+
+
+def _firing_writer(path: str, incidents: DataFrame, baselines: DataFrame | None, input_ends: bool):
+    store, finish = batch_writer(f"{path}/sums"), batch_writer(f"{path}/batches")
+
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        store(det.sum_ticks(batch), number)
+        sums = spark.read.parquet(f"{path}/sums").filter(F.col("batch_id") <= number)
+        oldest = sums.filter(F.col("batch_id") == number).agg(F.min("tick")).first()[0]
+        firings = spark.createDataFrame([], det.FIRING_SCHEMA)
+        if number > 0:
+            firings = read_snapshot(spark, f"{path}/firings", str(number - 1), det.FIRING_SCHEMA)
+        if oldest is not None:
+            # a tick at midnight is the last one of the day before
+            day = datetime.combine((oldest - timedelta(seconds=TICK_SECONDS)).date(), time())
+            last = sums.filter(F.col("tick") >= ts_lit(oldest)).agg(F.max("tick")).first()[0]
+            if input_ends:  # the windows of the next ticks are complete too
+                last += timedelta(minutes=det.TREND_WINDOW_MIN)
+            resolutions = det.resolutions_from_incidents(incidents)
+            firings = firings.filter(F.col("fired_at") <= ts_lit(day))
+            readings = det.readings_of_sums(sums, day + timedelta(seconds=TICK_SECONDS), last, baselines)
+            found = det.detect_regressions(unmuted(readings, firings, resolutions), resolutions)
+            firings = firings.unionByName(found)
+        write_snapshot(firings, f"{path}/firings", str(number))
+        finish(spark.range(1), number)
+
+    return write
 
 
 def start_detect(
-    inputs: DataFrame,
-    out_path: str,
+    events: DataFrame,
+    incidents: DataFrame,
+    path: str,
     checkpoint: str,
+    baselines: DataFrame | None = None,
     available_now: bool = False,
     interval: str = "10 seconds",
-    allowed_lateness: str = ALLOWED_LATENESS,
 ) -> StreamingQuery:
-    """Start the live detector writing its firings through an idempotent batch writer."""
+    """Start the live detector.
+
+    ``incidents`` is the incident table, read again by every batch; ``baselines`` is a stored
+    slot table, without which all endpoints are scored against the default baseline.  A batch
+    that is run again replaces its own sums and snapshot.
+    """
     return (
-        firing_stream(inputs, allowed_lateness)
-        .writeStream.outputMode("append")
-        .foreachBatch(batch_writer(out_path))
+        events.writeStream.foreachBatch(_firing_writer(path, incidents, baselines, input_ends=available_now))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(available_now, interval))
         .start()

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from latencylens.schemas import TABLES
@@ -39,23 +42,15 @@ def batch_writer(path: str):
     return write
 
 
-CLOCK_SCHEMA = StructType([StructField("ts", TimestampType())])
-
-
-def create_clock(spark: SparkSession, path: str) -> None:
-    """An empty clock folder: a stream of event-time heartbeats, one timestamp per row.
-
-    A heartbeat advances the watermark when no data arrives, so event-time timeouts
-    (a fix that never recovers, the last ticks of a quiet endpoint) still fire.
-    """
-    spark.createDataFrame([], CLOCK_SCHEMA).write.mode("append").parquet(path)
+HEARTBEAT_SCHEMA = StructType([StructField("ts", TimestampType())])
 
 
-def read_clock(spark: SparkSession, path: str) -> DataFrame:
-    """The heartbeat folder as a stream."""
-    return spark.readStream.schema(CLOCK_SCHEMA).parquet(path)
+def wall_clock(spark: SparkSession) -> DataFrame:
+    """A heartbeat a second, so that time goes on when no data arrives."""
+    return spark.readStream.format("rate").load().select(F.col("timestamp").alias("ts"))
 
 
-def advance_clock(spark: SparkSession, path: str, at: Column) -> None:
-    """Append one heartbeat at the event time ``at`` (a column expression over no rows)."""
-    spark.range(1).select(at.cast("timestamp").alias("ts")).write.mode("append").parquet(path)
+def heartbeat_at(spark: SparkSession, path: str, at: datetime) -> DataFrame:
+    """A stream of one heartbeat, stored in the new folder ``path``, for replaying old data."""
+    spark.createDataFrame([(at,)], HEARTBEAT_SCHEMA).write.parquet(path)
+    return spark.readStream.schema(HEARTBEAT_SCHEMA).parquet(path)

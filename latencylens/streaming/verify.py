@@ -1,27 +1,24 @@
 """Live recovery verification after each fix deploy.
 
-Successful fix deploys and non-5xx request events of the same endpoint meet in one
-stateful operator keyed by endpoint.  The state holds the endpoint's pending deploys,
-the incidents already decided, and the recent latencies the pending checks still
-need.  A check at ``c = deployed_at + 10 j s`` is evaluated once the event-time
-watermark has passed ``c``; an event-time timeout wakes the endpoint even when it gets
-no traffic, so an unrecovered fix fails at 300 s without new events.
+Successful fix deploys, non-5xx request events and heartbeats arrive in one stream.  Every
+micro-batch stores what arrived, then checks the incidents without a verdict against the
+stored events, with the rule of the batch check.  A verdict is written once, when the
+newest time of the batch has passed its check; heartbeats move that time on without
+traffic, so a fix that never recovers still fails at 300 s.  Nothing is too late to be
+stored: a late deploy gets its verdict, and a late event counts in all checks still open.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -29,14 +26,27 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from latencylens.functions.timewin import events_near, ts_lit
+from latencylens.operators.decisions import CHECK_FOR_SEC, RECOVERY_WINDOW_SEC, verify_recovery
 from latencylens.streaming.sources import batch_writer, trigger_options
 
-CHECK_EVERY_US = 10_000_000
-CHECKS = 30
-WINDOW_US = 120_000_000
-RECOVERY_FACTOR = 1.3
-ALLOWED_LATENESS = "2 minutes"
+# A check waits this long for events that arrive late.
+GRACE_SEC = 120
 
+ARRIVED_SCHEMA = StructType(
+    [
+        StructField("timestamp", TimestampType()),
+        StructField("endpoint", StringType()),
+        StructField("status_code", IntegerType()),
+        StructField("latency_ms", DoubleType()),
+        StructField("incident_id", StringType()),
+        StructField("deployed_at", TimestampType()),
+        StructField("succeeded", BooleanType()),
+        StructField("baseline_latency_ms", DoubleType()),
+        StructField("heartbeat", TimestampType()),
+        StructField("batch_id", LongType()),
+    ]
+)
 VERDICT_SCHEMA = StructType(
     [
         StructField("incident_id", StringType()),
@@ -47,163 +57,60 @@ VERDICT_SCHEMA = StructType(
         StructField("reading_ms", DoubleType()),
     ]
 )
-STATE_SCHEMA = StructType(
-    [
-        StructField("p_incident", ArrayType(StringType())),
-        StructField("p_deployed", ArrayType(LongType())),
-        StructField("p_baseline", ArrayType(DoubleType())),
-        StructField("decided", ArrayType(StringType())),
-        StructField("e_ts", ArrayType(LongType())),
-        StructField("e_latency", ArrayType(DoubleType())),
+
+
+def verification_input(fix_deploys: DataFrame, events: DataFrame, heartbeats: DataFrame) -> DataFrame:
+    """One stream of all three kinds of rows; each kind leaves the columns of the others null."""
+    kinds = [
+        fix_deploys.filter("succeeded"),
+        events.filter(F.col("status_code") < 500),
+        heartbeats.select(F.col("ts").alias("heartbeat")),
     ]
-)
+    columns = [(f.name, f.dataType) for f in ARRIVED_SCHEMA.fields[:-1]]
+    rows = [
+        kind.select(*[(F.col(name) if name in kind.columns else F.lit(None)).cast(dtype).alias(name) for name, dtype in columns])
+        for kind in kinds
+    ]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
 
-def verification_input(fix_deploys: DataFrame, events: DataFrame, clock: DataFrame | None = None) -> DataFrame:
-    """Deploy rows, non-5xx event rows and optional heartbeats in one shape, for a union of streams."""
-    deploys = fix_deploys.filter(F.col("succeeded")).select(
-        F.lit("deploy").alias("kind"),
-        "endpoint",
-        F.col("deployed_at").alias("ts"),
-        "incident_id",
-        F.col("baseline_latency_ms").alias("baseline"),
-        F.lit(None).cast("double").alias("latency"),
-    )
-    evs = events.filter(F.col("status_code") < 500).select(
-        F.lit("event").alias("kind"),
-        "endpoint",
-        F.col("timestamp").alias("ts"),
-        F.lit(None).cast("string").alias("incident_id"),
-        F.lit(None).cast("double").alias("baseline"),
-        "latency_ms",
-    ).withColumnRenamed("latency_ms", "latency")
-    rows = deploys.unionByName(evs)
-    if clock is not None:
-        rows = rows.unionByName(
-            clock.select(
-                F.lit("clock").alias("kind"),
-                F.lit("").alias("endpoint"),
-                "ts",
-                F.lit(None).cast("string").alias("incident_id"),
-                F.lit(None).cast("double").alias("baseline"),
-                F.lit(None).cast("double").alias("latency"),
-            )
-        )
-    return rows
-
-
-def _micros(s: pd.Series) -> np.ndarray:
-    return s.values.astype("datetime64[us]").astype("int64")
-
-
-def decide(deployed: int, baseline: float, ts: np.ndarray, lat: np.ndarray, watermark_us: int):
-    """Verdict of one deploy from the latencies seen so far, or None while undecided.
-
-    Returns ``(recovered, check_at_us, reading)``.
-    """
-    for j in range(1, CHECKS + 1):
-        c = deployed + j * CHECK_EVERY_US
-        if c > watermark_us:
-            return None
-        inside = (ts > c - WINDOW_US) & (ts <= c)
-        reading = float(lat[inside].mean()) if inside.any() else 0.0
-        if reading > 0 and reading <= baseline * RECOVERY_FACTOR:
-            return True, c, reading
-    return False, deployed + CHECKS * CHECK_EVERY_US, None
-
-
-def _verify_endpoint(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    endpoint = key[0]
-    if state.exists:
-        p_inc, p_dep, p_base, decided, e_ts, e_lat = state.get
-        pending = {i: (d, b) for i, d, b in zip(p_inc or [], p_dep or [], p_base or [])}
-        decided = set(decided or [])
-        ts = np.array(e_ts or [], dtype="int64")
-        lat = np.array(e_lat or [], dtype="float64")
-    else:
-        pending, decided = {}, set()
-        ts, lat = np.array([], dtype="int64"), np.array([], dtype="float64")
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        dep = pdf[pdf["kind"] == "deploy"]
-        for inc, d, b in zip(dep["incident_id"], _micros(dep["ts"]), dep["baseline"]):
-            if inc in decided:
-                continue
-            if inc not in pending or (int(d), float(b)) < pending[inc]:
-                pending[inc] = (int(d), float(b))
-        ev = pdf[pdf["kind"] == "event"]
-        ts = np.concatenate([ts, _micros(ev["ts"])])
-        lat = np.concatenate([lat, ev["latency"].to_numpy(dtype="float64")])
-
-    wm = state.getCurrentWatermarkMs() * 1000
-    out = []
-    for inc in sorted(pending):
-        d, b = pending[inc]
-        verdict = decide(d, b, ts, lat, wm)
-        if verdict is not None:
-            recovered, c, reading = verdict
-            out.append((inc, endpoint, recovered, pd.Timestamp(c, unit="us"), (c - d) / 1e6, reading))
-            decided.add(inc)
-            del pending[inc]
-
-    horizon = min((d for d, _ in pending.values()), default=wm) - WINDOW_US
-    keep = ts > horizon
-    ts, lat = ts[keep], lat[keep]
-    items = sorted(pending.items())
-    state.update(
-        (
-            [i for i, _ in items],
-            [v[0] for _, v in items],
-            [v[1] for _, v in items],
-            sorted(decided),
-            ts.tolist(),
-            lat.tolist(),
-        )
-    )
-    if pending:
-        next_check = min(
-            d + j * CHECK_EVERY_US for d, _ in pending.values() for j in range(1, CHECKS + 1)
-            if d + j * CHECK_EVERY_US > wm
-        )
-        state.setTimeoutTimestamp(max(next_check // 1000, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(out, columns=[f.name for f in VERDICT_SCHEMA.fields])
 
+def read_verdicts(spark: SparkSession, path: str) -> DataFrame:
+    """All verdicts written so far by ``start_verify``, one per incident."""
+    return spark.read.schema(VERDICT_SCHEMA).parquet(f"{path}/verdicts")
 
-def verdict_stream(inputs: DataFrame, allowed_lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Verdicts, each emitted once, from the union of deploy and event rows."""
-    return (
-        inputs.withWatermark("ts", allowed_lateness)
-        .groupBy("endpoint")
-        .applyInPandasWithState(
-            _verify_endpoint, VERDICT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
 
+def _verdict_writer(path: str, grace_sec: int):
+    store, decide = batch_writer(f"{path}/arrived"), batch_writer(f"{path}/verdicts")
 
-def first_verdicts(verdicts: DataFrame) -> DataFrame:
-    """One verdict per incident: that of its first successful deploy.
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        store(batch, number)
+        arrived = spark.read.schema(ARRIVED_SCHEMA).parquet(f"{path}/arrived").filter(F.col("batch_id") <= number)
+        newest = F.max(F.greatest("timestamp", "deployed_at", "heartbeat"))
+        now = arrived.filter(F.col("batch_id") == number).agg(newest).first()[0]
+        deploys = arrived.filter(F.col("deployed_at").isNotNull())
+        if number > 0:
+            known = spark.read.parquet(f"{path}/verdicts").filter(F.col("batch_id") < number)
+            deploys = deploys.join(known.select("incident_id"), "incident_id", "left_anti")
+        events = events_near(arrived, deploys, "deployed_at", RECOVERY_WINDOW_SEC / 60, CHECK_FOR_SEC / 60)
+        verdicts = verify_recovery(deploys, events)
+        due = F.lit(False) if now is None else F.col("check_at") <= ts_lit(now - timedelta(seconds=grace_sec))
+        decide(verdicts.filter(due), number)
 
-    An incident whose fix went to several endpoints gets a verdict from each of them.
-    """
-    deployed = F.unix_micros("check_at") - F.col("elapsed_sec") * 1_000_000
-    names = verdicts.columns
-    first = verdicts.groupBy("incident_id").agg(F.min_by(F.struct(*names), F.struct(deployed, "endpoint")).alias("first"))
-    return first.select(*[F.col(f"first.{name}").alias(name) for name in names])
+    return write
 
 
 def start_verify(
     inputs: DataFrame,
-    out_path: str,
+    path: str,
     checkpoint: str,
     available_now: bool = False,
     interval: str = "10 seconds",
-    allowed_lateness: str = ALLOWED_LATENESS,
+    grace_sec: int = GRACE_SEC,
 ) -> StreamingQuery:
-    """Start the live recovery checker writing verdicts through an idempotent batch writer."""
+    """Start the live recovery checker; a batch that is run again replaces its own rows and verdicts."""
     return (
-        verdict_stream(inputs, allowed_lateness)
-        .writeStream.outputMode("append")
-        .foreachBatch(batch_writer(out_path))
+        inputs.writeStream.foreachBatch(_verdict_writer(path, grace_sec))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(available_now, interval))
         .start()

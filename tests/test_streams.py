@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import shutil
 from datetime import datetime, timedelta
 
@@ -11,16 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from latencylens.operators import detection as det
-from latencylens.operators.detection import day_ticks
-from latencylens.plans import incident_jobs, streams
-from latencylens.schemas import INCIDENT_LOG, REQUEST_EVENTS
+from latencylens.plans import incident_jobs, jobs, streams
+from latencylens.schemas import INCIDENT_LOG, REQUEST_EVENTS, TABLES
 from latencylens.session import fresh_dir
 from latencylens.sources.payloads import validate_payloads
 from latencylens.sources.tables import read_table
+from latencylens.streaming import detect as sd
 from latencylens.streaming import trends as st
-from latencylens.streaming.sources import read_stream
-from latencylens.streaming.verify import VERDICT_SCHEMA, first_verdicts
+from latencylens.streaming.sources import HEARTBEAT_SCHEMA, read_stream
+from latencylens.streaming.verify import read_verdicts, start_verify, verification_input
 
 
 def _rows(df: pd.DataFrame) -> list[tuple]:
@@ -65,43 +63,74 @@ def test_trends_of_a_folder_table_read_in_any_order(spark, sf001, tmp_path):
     assert sum(r[2] for r in got) == table.num_rows
 
 
-def test_one_verdict_per_incident(spark):
-    rows = [("i", "/b", False, datetime(2026, 3, 9, 10, 5), 300.0, None), ("i", "/a", True, datetime(2026, 3, 9, 10, 2), 10.0, 5.0)]
-    assert [r.endpoint for r in first_verdicts(spark.createDataFrame(rows, VERDICT_SCHEMA)).collect()] == ["/b"]
-
-
-def _synthetic_day(spark, root: str) -> datetime:
-    # Made-up traffic of one endpoint: two slow spells and a resolution between them.
+def test_verdicts_come_once_and_late_deploys_get_theirs(spark):
+    # Made-up deploys and events: /a recovers, /b stays slow, /c is deployed first but reported last.
+    t = datetime(2026, 3, 9, 10)
+    live = fresh_dir(spark, "verify-live")
+    out = fresh_dir(spark, "verify-out")
+
+    def arrive(number, deploys, events, heartbeat):
+        deploys = [(i, e, at, True, 100.0) for i, e, at in deploys]
+        events = [(at, e, "GET", 200, ms, 1, 1.0, "u", "s", 1.0, "c", None) for e, at, ms in events]
+        spark.createDataFrame(deploys, TABLES["fix_deploys"]).write.parquet(f"{live}/fix_deploys.parquet-{number}")
+        spark.createDataFrame(events, REQUEST_EVENTS).write.parquet(f"{live}/request_events.parquet-{number}")
+        spark.createDataFrame([(heartbeat,)], HEARTBEAT_SCHEMA).write.mode("append").parquet(f"{live}/clock")
+        inputs = verification_input(
+            read_stream(spark, live, "fix_deploys"), read_stream(spark, live, "request_events"),
+            spark.readStream.schema(HEARTBEAT_SCHEMA).parquet(f"{live}/clock"))
+        start_verify(inputs, out, f"{out}/checkpoint", available_now=True).awaitTermination()
+        return sorted((r.incident_id, r.endpoint, r.recovered, r.elapsed_sec) for r in read_verdicts(spark, out).collect())
+
+    second = timedelta(seconds=1)
+    slow_then_fast = [("/a", t + 5 * second, 900.0), ("/a", t + 130 * second, 10.0)]
+    first = arrive(0, [("a", "/a", t), ("b", "/b", t), ("a", "/z", t + second)], slow_then_fast, t + 200 * second)
+    assert first == []  # no check is past its grace yet
+    a = ("a", "/a", True, 130.0)
+    assert arrive(1, [("a", "/a", t)], [("/b", t + 9 * second, 500.0)], t + 260 * second) == [a]
+    late = arrive(2, [("c", "/c", t - timedelta(hours=3))], [("/c", t - timedelta(hours=3), 20.0)], t + 900 * second)
+    assert late == [a, ("b", "/b", False, 300.0), ("c", "/c", True, 10.0)]
+
+
+def _synthetic_days(spark, root: str) -> datetime:
+    # Made-up traffic of one endpoint: a fast week before, then two slow spells, a resolution between them.
     day = datetime(2026, 3, 9)
     start = day + timedelta(hours=10)
-    rows = []
+
+    def event(at, ms, endpoint="/x", status=200):
+        return (at, endpoint, "GET", status, ms, 2, 1.0, "u", "s", 1.0, "c1", None)
+
+    old = [event(start - timedelta(days=7, seconds=-30 * i), 10.0) for i in range(100)]
+    new = [event(start + timedelta(seconds=7), 900.0, "/y", 500)]
     for i in range(0, 3600, 5):
-        t = start + timedelta(seconds=i)
-        slow = timedelta(minutes=20) <= t - start < timedelta(minutes=25) or timedelta(minutes=45) <= t - start < timedelta(minutes=50)
-        rows.append((t, "/x", "GET", 200, 400.0 if slow else 20.0, 2, 1.0, "u", "s", 1.0, "c1", None))
-    rows.append((start + timedelta(seconds=7), "/y", "GET", 500, 900.0, 1, 1.0, "u", "s", 1.0, "c1", None))
-    spark.createDataFrame(rows, REQUEST_EVENTS).coalesce(1).write.mode("overwrite").parquet(f"{root}/tmp_events")
+        minute = i // 60
+        new.append(event(start + timedelta(seconds=i), 100.0 if 20 <= minute < 25 or 45 <= minute < 50 else 10.0))
+    half = [e for e in new if e[0] < start + timedelta(minutes=22)]
+    for name, rows in (("1", [e for e in new if e not in half]), ("2", half), ("3", old)):
+        spark.createDataFrame(rows, REQUEST_EVENTS).coalesce(1).write.parquet(f"{root}/parts/{name}")
+    spark.createDataFrame([e for e in new + old], REQUEST_EVENTS).write.parquet(f"{root}/request_events.parquet")
     inc = [("i1", "/x", start + timedelta(minutes=21), start + timedelta(minutes=40), None, None, None, None, None,
             None, None, True)]
-    spark.createDataFrame(inc, INCIDENT_LOG).coalesce(1).write.mode("overwrite").parquet(f"{root}/tmp_incidents")
-    for name, tmp in (("request_events", "tmp_events"), ("incident_log", "tmp_incidents")):
-        part = [f for f in os.listdir(f"{root}/{tmp}") if f.endswith(".parquet")][0]
-        shutil.copy(f"{root}/{tmp}/{part}", f"{root}/{name}.parquet")
+    spark.createDataFrame(inc, INCIDENT_LOG).write.parquet(f"{root}/incident_log.parquet")
     return day
 
 
-def test_stream_detect_equals_batch_on_synthetic_day(spark, tmp_path):
-    root = str(tmp_path / "data")
-    os.makedirs(root)
-    day = _synthetic_day(spark, root)
-    events = read_table(spark, root, "request_events")
-    first, last = day_ticks(day.replace(tzinfo=None))
-    readings = det.tick_readings(events, first, last)
-    batch = det.detect_regressions(readings, det.resolutions_from_incidents(read_table(spark, root, "incident_log")))
-    want = sorted((r.endpoint, r.fired_at) for r in batch.collect())
-    got = sorted((r.affected_endpoint, r.detected_at) for r in streams.stream_detect(spark, root).collect())
+def test_stream_detect_equals_backtest_in_any_order(spark):
+    root = fresh_dir(spark, "detect-days")
+    day = _synthetic_days(spark, root)
+    as_of = day - timedelta(minutes=30)
+    want = sorted((r.affected_endpoint, r.detected_at) for r in jobs.learned_baseline_backtest(spark, root, day).collect())
+    got = sorted((r.affected_endpoint, r.detected_at) for r in streams.stream_detect(spark, root, as_of=as_of).collect())
     assert len(want) == 2
     assert got == want
+    # the same events, the newest first, each part read by a restarted query
+    baselines = jobs.refresh_baselines(spark, root, as_of)
+    incidents = read_table(spark, root, "incident_log")
+    for part in "123":
+        shutil.copytree(f"{root}/parts/{part}", f"{root}/live/request_events.parquet-{part}")
+        sd.start_detect(
+            read_stream(spark, f"{root}/live", "request_events"), incidents, f"{root}/out", f"{root}/ck", baselines, True
+        ).awaitTermination()
+    assert sorted((r.endpoint, r.fired_at) for r in sd.read_firings(spark, f"{root}/out").collect()) == want
 
 
 def test_ingest_stream_quarantines_rejects(spark, sf001):
