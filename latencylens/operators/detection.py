@@ -7,13 +7,15 @@ the two ratios to the endpoint's baseline.
 
 For a backtest every tick of a day is evaluated at once.  Events are first summed
 per (endpoint, tick, minute); all later steps run on those sums, whose number is
-bounded by the ticks of the day, not by the traffic of a hot endpoint.
+bounded by the ticks of the day, not by the traffic of a hot endpoint.  The readings of
+an endpoint's day are taken in one vectorized function, as each is a range of sorted rows.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from latencylens.functions.numeric import ratio_or_zero, rounded_ratio
+from latencylens.functions.numeric import ratio_or_zero
 from latencylens.functions.timewin import TICK_SECONDS, tick_ceil, ts_lit, utc, weekday_monday0
 from latencylens.operators import baselines as bl
 from latencylens.operators.metrics import recent_latency, recent_query_avg
@@ -113,89 +115,43 @@ def sum_ticks(events: DataFrame) -> DataFrame:
     )
 
 
-def _latency_readings(sums: DataFrame, first_tick: datetime, last_tick: datetime) -> DataFrame:
-    """Mean non-5xx latency in ``(c - 3 min, c]`` for every tick ``c`` that has one."""
-    per_tick = (
-        sums.groupBy("endpoint", "tick")
-        .agg(F.sum("ok_sum").alias("ok_sum"), F.sum("ok_n").alias("ok_n"))
-        .filter(F.col("ok_n") > 0)
-    )
-    span = LATENCY_WINDOW_MIN * 60 // TICK_SECONDS
-    spread = per_tick.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(span - 1)))).withColumn(
-        "c", F.col("tick") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("k") * TICK_SECONDS)
-    )
-    return (
-        spread.filter((F.col("c") >= ts_lit(first_tick)) & (F.col("c") <= ts_lit(last_tick)))
-        .groupBy("endpoint", "c")
-        .agg((F.sum("ok_sum") / F.sum("ok_n")).alias("latency_ms"))
-        .filter(F.col("latency_ms") != 0)
-    )
-
-
-def _query_readings(sums: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Adds the query reading to each candidate tick: the mean of the newest three
-    non-empty minute buckets in ``(c - 30 min, c]``.
+def _endpoint_readings(sums: pd.DataFrame, first_us: int, last_us: int) -> pd.DataFrame:
+    """Latency and query readings of one endpoint at the ticks of ``[first_us, last_us]`` that have one.
 
-    Bucket ``u = minute(c)`` holds only events up to ``c``; minutes ``u - 29 .. u - 1``
-    are whole; minute ``u - 30`` holds only events after ``c - 30 min``.  Whole minutes
-    are found by an equi-join on (endpoint, minute) against the 29 minutes before
-    ``u`` (at most 29 rows per distinct ``u``), and both partial edges by one join
-    against the (at most seven) tick sums of their minute.
+    Rows are sorted by tick, so each window is a range of rows found by binary search.
+    Minutes never decrease along that order, so the newest three query buckets of a window
+    are its last three runs of equal minutes, and their totals are differences of running
+    (whole-number) sums.
     """
-    per_minute = sums.groupBy("endpoint", "minute").agg(
-        rounded_ratio(F.sum("q_sum"), F.sum("q_n"), 1).alias("r")
-    )
-    newest = candidates.select("endpoint", F.date_trunc("minute", "c").alias("u")).distinct()
-    lookback = TREND_WINDOW_MIN - 1
-    wanted = newest.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(lookback)))).withColumn(
-        "minute", F.col("u") - F.make_dt_interval(F.lit(0), F.lit(0), F.col("k"))
-    )
-    # newest three whole minutes per u: sort the (at most 29) matches and keep three
-    whole = (
-        wanted.join(per_minute, ["endpoint", "minute"])
-        .groupBy("endpoint", "u")
-        .agg(F.slice(F.sort_array(F.collect_list(F.struct("minute", "r")), asc=False), 1, 3).alias("whole"))
-        .select("endpoint", "u", F.transform("whole", lambda s: s["r"]).alias("whole"))
-    )
-    cand = candidates.withColumn("u", F.date_trunc("minute", "c"))
-    edge_sums = sums.select(
-        F.col("endpoint").alias("e_endpoint"), F.col("minute").alias("m"), F.col("tick").alias("st"), "q_sum", "q_n"
-    )
-    oldest_minute = F.col("u") - _minutes(TREND_WINDOW_MIN)
-    edge_keys = cand.select("endpoint", "c", "u").withColumn(
-        "m_key", F.explode(F.array(F.col("u"), oldest_minute))
-    )
-    is_new = F.col("m") == F.col("u")
-    in_window = F.when(is_new, F.col("st") <= F.col("c")).otherwise(F.col("st") > F.col("c") - _minutes(TREND_WINDOW_MIN))
-
-    def edge_mean(newest_edge: bool) -> Column:
-        pick = in_window & (is_new if newest_edge else ~is_new)
-        return rounded_ratio(F.sum(F.when(pick, F.col("q_sum"))), F.sum(F.when(pick, F.col("q_n"))), 1)
-
-    edges = (
-        edge_keys.join(edge_sums, (F.col("endpoint") == F.col("e_endpoint")) & (F.col("m") == F.col("m_key")))
-        .groupBy("endpoint", "c")
-        .agg(edge_mean(True).alias("p_new"), edge_mean(False).alias("p_old"))
-    )
-    vals = F.slice(
-        F.filter(
-            F.concat(
-                F.array(F.col("p_new")),
-                F.coalesce(F.col("whole"), F.array().cast("array<double>")),
-                F.array(F.col("p_old")),
-            ),
-            lambda x: x.isNotNull(),
-        ),
-        1,
-        3,
-    )
-    return (
-        cand.join(whole, ["endpoint", "u"], "left")
-        .join(edges, ["endpoint", "c"], "left")
-        .withColumn("vals", vals)
-        .withColumn("query_count", F.aggregate("vals", F.lit(0.0), lambda a, x: a + x) / F.size("vals"))
-        .drop("u", "whole", "p_new", "p_old", "vals")
-    )
+    sums = sums.sort_values(["tick_us", "minute_us"], kind="mergesort")
+    tick, minute = sums["tick_us"].to_numpy(), sums["minute_us"].to_numpy()
+    ok_sum, ok_n = sums["ok_sum"].to_numpy(), sums["ok_n"].to_numpy()
+    queries, requests = (np.concatenate([[0], np.cumsum(sums[c].to_numpy())]) for c in ("q_sum", "q_n"))
+    run_start = np.searchsorted(minute, minute)
+
+    step = TICK_SECONDS * 1_000_000
+    window = LATENCY_WINDOW_MIN * 60_000_000
+    ticks = np.unique(np.unique(tick[ok_n > 0])[:, None] + np.arange(0, window, step))
+    ticks = ticks[(ticks >= first_us) & (ticks <= last_us)]
+    end = np.searchsorted(tick, ticks, side="right")
+    start = np.searchsorted(tick, ticks - window, side="right")
+    total, count = np.zeros(len(ticks)), np.zeros(len(ticks), dtype="int64")
+    for offset in range((end - start).max(initial=0)):
+        row = np.minimum(start + offset, end - 1)
+        inside = start + offset < end
+        total += np.where(inside, ok_sum[row], 0.0)
+        count += np.where(inside, ok_n[row], 0)
+
+    oldest = np.searchsorted(tick, ticks - TREND_WINDOW_MIN * 60_000_000, side="right")
+    mean_sum, buckets, upto = np.zeros(len(ticks)), np.zeros(len(ticks), dtype="int64"), end
+    for _ in range(3):
+        has = upto > oldest
+        since = np.where(has, np.maximum(run_start[np.maximum(upto - 1, 0)], oldest), upto)
+        q, n = queries[upto] - queries[since], np.maximum(requests[upto] - requests[since], 1)
+        mean_sum += np.where(has, (20 * q + n) // (2 * n) / 10.0, 0.0)  # the mean, halves up to 1 dp
+        buckets, upto = buckets + has, since
+    readings = pd.DataFrame({"tick_us": ticks, "latency_ms": total / np.maximum(count, 1), "query_count": mean_sum / np.maximum(buckets, 1)})
+    return readings[readings["latency_ms"] != 0]
 
 
 def tick_readings(
@@ -225,9 +181,34 @@ def readings_of_sums(
     is scored against its own slot, or the default baseline when the slot is missing.
     """
     lo = utc(first_tick) - timedelta(minutes=TREND_WINDOW_MIN)
-    sums = sums.filter((F.col("tick") > ts_lit(lo)) & (F.col("tick") <= ts_lit(last_tick)))
-    lat = _latency_readings(sums, first_tick, last_tick)
-    readings = _query_readings(sums, lat)
+    first_us, last_us = (int(utc(t).timestamp()) * 1_000_000 for t in (first_tick, last_tick))
+    day_us = 86_400_000_000
+
+    def of_day(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        endpoint, day = key
+        readings = _endpoint_readings(rows, max(first_us, day * day_us), min(last_us, (day + 1) * day_us - 1))
+        readings.insert(0, "endpoint", endpoint)
+        return readings
+
+    # A group is one endpoint's day and the half hour before it, whatever the endpoint's traffic.
+    tick_us = F.unix_micros("tick")
+    days = F.array_distinct(F.transform(F.array(tick_us, tick_us + TREND_WINDOW_MIN * 60_000_000), lambda t: F.floor(t / day_us)))
+    readings = (
+        sums.filter((F.col("tick") > ts_lit(lo)) & (F.col("tick") <= ts_lit(last_tick)))
+        .select(
+            "endpoint",
+            F.explode(days).alias("day"),
+            tick_us.alias("tick_us"),
+            F.unix_micros("minute").alias("minute_us"),
+            F.coalesce("ok_sum", F.lit(0.0)).alias("ok_sum"),
+            "ok_n",
+            F.coalesce("q_sum", F.lit(0)).alias("q_sum"),
+            "q_n",
+        )
+        .groupBy("endpoint", "day")
+        .applyInPandas(of_day, "endpoint string, tick_us long, latency_ms double, query_count double")
+        .withColumn("c", F.timestamp_micros("tick_us"))
+    )
     if baselines is None:
         base_lat, base_q = F.lit(bl.DEFAULT_AVG_LATENCY_MS), F.lit(bl.DEFAULT_AVG_QUERY_COUNT)
     else:
