@@ -29,14 +29,13 @@ def boilerplate_lines(
     """Per site, the hashes of its boilerplate lines (site, marks).
 
     Copies of a page count as one page, so that a much copied page does not lose its text:
-    a page is known by its longest line.  A site lists fewer than lines-per-page /
-    ``max_share`` lines, however many pages it has.
+    pages are copies if they have the same set of lines.  A site lists fewer than
+    lines-per-page / ``max_share`` lines, however many pages it has.
     """
     pages = documents.select(F.col(site_col).alias("site"), _lines(F.col(text_col)).alias("lines")).select(
         "site",
         F.array_distinct(F.transform("lines", _mark)).alias("marks"),
-        F.array_max(F.transform("lines", lambda x: F.struct(F.length(x), _mark(x).alias("mark"))))["mark"].alias("page"),
-    )
+    ).withColumn("page", F.xxhash64(F.array_sort("marks")))
     # the mark null stands for the page itself, so one pass counts lines and pages
     seen = pages.select("site", "page", F.explode(F.concat(F.array(F.lit(None).cast("long")), "marks")).alias("mark"))
     counts = settle(seen.distinct().groupBy("site", "mark").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages))

@@ -131,6 +131,12 @@ def test_boilerplate_lines_go_and_copied_pages_stay(spark):
     assert drop_boilerplate(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_a_notice_longer_than_the_pages_own_lines_goes(spark):
+    notice = "a notice that is longer than any line of the pages it stands on"
+    out = drop_boilerplate(documents(spark, [f"MENU\npage {i}\n{notice}" for i in range(20)])).collect()
+    assert {r.doc_id: r.text for r in out} == {i: f"page {i}" for i in range(20)}
+
+
 def targets_by_force(sizes: list[int]) -> list[float]:
     weights = [(5, 2, 1)[i % 3] for i in range(len(sizes))]
     stopped: set[int] = set()
