@@ -17,16 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements whose content is never text of the page.
-_RAW = "script|style|title|noscript|template|textarea|select|iframe|object|svg|math|button|canvas|audio|video"
+#: Elements whose content is no markup: it runs to their end tag, or else to the end of the page.
+_RAW = "script|style|title|noscript|textarea|iframe"
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in _RAW.split("|")}
 _TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>{_RAW})(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<raw>{_RAW})(?=[\s/>])[^>]*>
     |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>
     |</?[a-z!?/][^>]*(?:>|\Z)
     |(?P<text>[^<]+|<)""",
     re.S | re.I | re.X,
 )
+#: Elements of ordinary markup whose content is never text of the page.
+_LEFT_OUT = frozenset("template select object svg math button canvas audio video".split())
 #: Elements that start and end blocks; all others are part of the running text.
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -102,13 +105,54 @@ def _evidence(tag: str, attributes: str, around: int) -> int:
     return around
 
 
+def _is_empty(token: re.Match[str]) -> bool:
+    """Whether a start tag is an element of its own; HTML's own elements ignore the slash."""
+    return token["tag"].lower() in ("svg", "math") and token["attributes"].endswith("/")
+
+
+def page_tokens(html: str) -> tuple[list[re.Match[str]], set[int]]:
+    """The tags and texts of a page without raw content, and the places of closed elements.
+
+    These are the start tags of left-out elements that have an end tag.
+    """
+    tokens: list[re.Match[str]] = []
+    closed: set[int] = set()
+    begun: dict[str, list[int]] = {tag: [] for tag in _LEFT_OUT}
+    start: int | None = 0
+    while start is not None:
+        found, start = _TOKEN.finditer(html, start), None
+        for token in found:
+            if raw := token["raw"]:
+                if token[0].endswith("/>") and (begun["svg"] or begun["math"]):
+                    continue
+                end = _RAW_END[raw.lower()].search(html, token.end())
+                start = end.start() if end else None
+                break
+            if (tag := token["tag"]) and (tag := tag.lower()) in _LEFT_OUT:
+                if token["end"]:
+                    if begun[tag]:
+                        closed.add(begun[tag].pop())
+                elif not _is_empty(token):
+                    if tag in ("button", "select"):  # these are never nested
+                        begun[tag].clear()
+                    begun[tag].append(len(tokens))
+            tokens.append(token)
+    return tokens, closed
+
+
 def text_blocks(html: str) -> list[Block]:
-    """The text blocks of a page in order, each with the evidence on it."""
+    """The text blocks of a page in order, each with the evidence on it.
+
+    A left-out element ends at its end tag or with the element around it.  One without an
+    end tag also ends at the next block, so it never takes the rest of the page with it.
+    """
     blocks: list[Block] = []
     stack = [("", 0, 0)]  # open elements: tag, number, evidence
     opened: Counter[str] = Counter()
     parts: list[str] = []
     total = linked = number = 0
+    left_out, is_closed = "", False
+    inner: Counter[str] = Counter()  # tags open in the left-out element, and its own
 
     def end_block() -> None:
         nonlocal total, linked
@@ -130,8 +174,11 @@ def text_blocks(html: str) -> list[Block]:
             if last == tag:
                 return
 
-    for token in _TOKEN.finditer(html):
+    tokens, closed = page_tokens(html)
+    for place, token in enumerate(tokens):
         if (text := token["text"]) is not None:
+            if left_out:
+                continue
             if "&" in text:
                 text = unescape(text)
             parts.append(text)
@@ -143,7 +190,24 @@ def text_blocks(html: str) -> list[Block]:
         if not (tag := token["tag"]):
             continue
         tag = tag.lower()
-        if tag == "br":
+        if left_out:
+            if not token["end"]:
+                if is_closed or tag not in _BLOCKS and tag not in _LEFT_OUT:
+                    inner[tag] += not _is_empty(token)
+                    continue
+            elif inner[tag]:
+                inner[tag] -= 1
+                if tag == left_out and not inner[tag]:
+                    left_out = ""
+                continue
+            elif not opened[tag]:
+                continue
+            left_out = ""
+        if tag in _LEFT_OUT:
+            if not token["end"] and not _is_empty(token):
+                left_out, is_closed = tag, place in closed
+                inner = Counter((tag,))
+        elif tag == "br":
             parts.append(" ")
         elif tag == "a":
             if opened["a"]:

@@ -22,6 +22,10 @@ PROSE = "A sentence of the article that is long enough to be prose, with a comma
         (f'<body class="has-sidebar"><div class="sideBar">{PROSE}</div><p>{PROSE}</p>', PROSE),
         (f'<form action="/"><label>Name</label><article><p>{PROSE}</p></article></form>', PROSE),
         (f"<article><p>a&lt;b &eacute;&#233;&nbsp; <b>bo<i>ld</b>\n\tx<br>y<script>var a='<p>no</p>'</script><!-- <p>no</p> --><p>{PROSE}</article>", f"a<b éé bold x y\n{PROSE}"),
+        (f'<svg width="9"/><article><p>{PROSE}<math/></p><p>{PROSE}</article>', f"{PROSE}\n{PROSE}"),
+        (f"<button>Menu<article><p>{PROSE}</article><button>Top</button>", PROSE),
+        (f"<div><object data=a>none</div><article><p>{PROSE}</article></object>", PROSE),
+        (f"<article><p>{PROSE} <svg><title/><g/>x</svg><button><div>Copy</div></button>Yes.</article>", f"{PROSE} Yes."),
         ("<ul><li><a href=a>One</a><li><a href=b>Two</a></ul>", ""),
         ("<p title=\"a > b\"", ""),
         ("<script>never closed", ""),
@@ -50,6 +54,7 @@ def test_cut_is_a_minimum(seed=2):
 def test_long_broken_pages_stay_fast():
     assert main_text("<div><b>" * 50_000 + "</p>" * 50_000) == ""
     assert main_text("<article>" + f"<p>{PROSE}" * 20_000).count("\n") == 19_999
+    assert main_text("<object><svg><div>" * 50_000 + "</p></svg>" * 50_000) == ""
 
 
 def test_pages_as_a_table(spark):
