@@ -23,7 +23,7 @@ _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in _RAW.split("
 _TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)
     |<(?P<raw>{_RAW})(?=[\s/>])[^>]*>
-    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>
+    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)
     |</?[a-z!?/][^>]*(?:>|\Z)
     |(?P<text>[^<]+|<)""",
     re.S | re.I | re.X,
@@ -159,7 +159,8 @@ def text_blocks(html: str) -> list[Block]:
         text = " ".join("".join(parts).split())
         if text:
             tag, _, evidence = next((x for x in reversed(stack) if x[0] != "a"), stack[0])
-            own = 2 if tag[:1] == "h" and tag[1:].isdigit() else min(12, len(text) // 12) - 2
+            # a short block without links may be an item or a step, so it never counts against content
+            own = 2 if tag[:1] == "h" and tag[1:].isdigit() else max(1, min(12, len(text) // 12) - 2)
             if linked * 2 > total:
                 own = -8
             parent = stack[-2][1] if len(stack) > 1 else 0

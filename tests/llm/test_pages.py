@@ -26,6 +26,8 @@ PROSE = "A sentence of the article that is long enough to be prose, with a comma
         (f"<button>Menu<article><p>{PROSE}</article><button>Top</button>", PROSE),
         (f"<div><object data=a>none</div><article><p>{PROSE}</article></object>", PROSE),
         (f"<article><p>{PROSE} <svg><title/><g/>x</svg><button><div>Copy</div></button>Yes.</article>", f"{PROSE} Yes."),
+        (f"<h1>Cake</h1><p>{PROSE}</p><ul><li>2 eggs<li>Flour<li>Milk<li>Salt</ul><p>{PROSE}</p>", f"Cake\n{PROSE}\n2 eggs\nFlour\nMilk\nSalt\n{PROSE}"),
+        ("<p>Roses are red<p>Violets are blue", "Roses are red\nViolets are blue"),
         ("<ul><li><a href=a>One</a><li><a href=b>Two</a></ul>", ""),
         ("<p title=\"a > b\"", ""),
         ("<script>never closed", ""),
