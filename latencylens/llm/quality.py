@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latencylens.llm.linear import sigmoid, with_bias
+from latencylens.llm.linear import fit_svm, sigmoid, with_bias
 from latencylens.llm.texts import gram_profile, held_out, sample_features, share_of_rows, utf8_values, word_lists
 
 #: Rows of each kind, trusted and unlabelled, that the classifier learns from.
@@ -44,6 +44,32 @@ def shape_features(column: pa.Array) -> np.ndarray:
     return np.stack(rows) if rows else np.zeros((0, SIZE + 1), dtype=np.float32)
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of positives among the unlabelled rows, without any labelled negatives.
+
+    A model tells the two samples apart; each half is scored by the model of the other.
+    Above any score there are at least as many unlabelled rows as the positives among them,
+    so the share above it over that of the positives bounds the prior.  The lowest bound
+    counts, where enough positives are left to trust it.  Too few rows give 1.
+    """
+    if min(len(positive), len(unlabelled)) < 2:
+        return 1.0
+    rows = np.vstack([positive, unlabelled])
+    trusted = np.arange(len(rows)) < len(positive)
+    half = np.concatenate([np.arange(len(positive)), np.arange(len(unlabelled))]) % 2 == 0
+    bounds = []
+    for part in (half, ~half):
+        scores = with_bias(rows[~part]) @ fit_svm(rows[part], trusted[part])
+        good, web = np.sort(scores[trusted[~part]]), np.sort(scores[~trusted[~part]])
+        above = 1 - np.arange(len(good)) / len(good)
+        all_above = 1 - np.searchsorted(web, good) / len(web)
+        # what the shares of two samples may be off by, with a chance of one in ten
+        doubt = np.sqrt(np.log(40) / 2 / len(good)) + np.sqrt(np.log(40) / 2 / len(web))
+        best = np.argmin((all_above + doubt) / above)
+        bounds.append(all_above[best] / above[best])
+    return float(min(1.0, np.mean(bounds)))
+
+
 def fit_from_positives(
     positive: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float = 1e-5, rounds: int = 500, rate: float = 0.2
 ) -> np.ndarray:
@@ -78,8 +104,8 @@ def learn_quality(
     )
     known = known.groupBy("id").agg(F.max("label").alias("label"))
     trusted, judged = known.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    if trusted in (0, judged):
-        return 1.0 if trusted else 0.5
+    if not trusted:
+        return 0.5
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(~held_out(F.col("id")))
     total = rows.agg(F.count("*")).first()[0]
     good = known.where((F.col("label") == 1) & share_of_rows(F.col("id"), min(1.0, sample_rows / trusted)))
@@ -91,7 +117,8 @@ def learn_quality(
     kinds = np.array(kinds, dtype=bool)
     if kinds.all() or not kinds.any():
         return trusted / judged
-    return fit_from_positives(data[kinds], data[~kinds], trusted / judged)
+    prior = trusted / judged if trusted < judged else estimate_prior(data[kinds], data[~kinds])
+    return fit_from_positives(data[kinds], data[~kinds], prior) if prior < 1 else 1.0
 
 
 def score_quality(
@@ -106,10 +133,11 @@ def score_quality(
 
     Learns from texts labelled good (``labels`` with value 1) against unlabelled texts,
     at most about ``sample_rows`` of each and none held out (a quarter by a checksum of the
-    id).  Labels of the other kind only serve to estimate the share of good texts.
+    id).  Labels of the other kind only serve to estimate the share of good texts; without
+    any, it is estimated from the texts themselves.
 
     Null and empty texts get the score of a text without any trait.  Without good labels
-    all score 0.5, with good labels only all score 1.  Repeated rows score alike; a null id
+    all score 0.5; if no text can be told from the good ones, all score 1.  Repeated rows score alike; a null id
     is never held out and has no label; an id labelled twice counts with its higher label.
 
     Returns id, held_out, score (0 to 1) and predicted (1 from a score of 0.7).

@@ -42,6 +42,13 @@ def test_quality_of_held_out_documents(spark, sf001):
     assert found.count() == docs.count()
 
 
+def test_quality_learned_from_good_labels_only(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    rows = score_quality(docs, labels.where("quality = 1")).join(labels, "doc_id").where("held_out")
+    assert rows.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.9
+
+
 def test_quality_with_one_kind_of_labels(spark):
     docs = spark.createDataFrame([(1, "some words"), (None, None)], "doc_id long, text string")
     good = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
