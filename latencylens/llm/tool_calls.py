@@ -9,6 +9,9 @@ from latencylens.session import settle
 
 _CALLS = "array<struct<id:string,function:struct<name:string,arguments:string>>>"
 _SCHEMA = "properties map<string,struct<type:string,enum:array<string>>>, required array<string>"
+#: Spark's readers take no string above 20 million characters unless told to.
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+_STRICT = _ANY_LENGTH | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 #: How a VARIANT's type is written, for each type of JSON Schema.
 _TYPES = {
     "string": "^STRING$",
@@ -26,7 +29,7 @@ def canonical_json(text: Column) -> Column:
 
     Null if the text is no JSON or repeats a key.
     """
-    return F.to_json(F.try_parse_json(text))
+    return F.to_json(F.from_json(text, "variant", _STRICT))
 
 
 def argument_problems(arguments: Column, schema: Column) -> Column:
@@ -81,7 +84,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     Repeated rows are repeated calls and results.
     """
     said = messages.select("conv_id", F.col("turn").cast("int").alias("turn"), "role", "content", "tool_calls", "tool_call_id")
-    calls = said.select("conv_id", "turn", F.posexplode(F.from_json("tool_calls", _CALLS)).alias("call", "made")).select(
+    calls = said.select("conv_id", "turn", F.posexplode(F.from_json("tool_calls", _CALLS, _ANY_LENGTH)).alias("call", "made")).select(
         "conv_id", "turn", "call", F.col("made.id").alias("call_id"), "made.function.name", "made.function.arguments"
     )
     results = said.where("role = 'tool'").select("conv_id", "turn", F.col("tool_call_id").alias("call_id"), "content")
@@ -97,7 +100,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     checked = (
         calls.join(links, key, "left")
         .join(schemas, "name", "left")
-        .withColumn("known", F.from_json("arguments", "map<string,variant>"))
+        .withColumn("known", F.from_json("arguments", "map<string,variant>", _ANY_LENGTH))
         .withColumn("problems", argument_problems(F.col("known"), F.col("schema")))
     )
     first = F.struct("turn", "call") == F.col("at")
@@ -114,10 +117,10 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         .alias("status"),
         "problems",
         F.struct(
-            F.lit("assistant").alias("role"),
+            F.coalesce(canonical_json(F.col("arguments")), "arguments").alias("arguments"),
             F.col("call_id").alias("id"),
             "name",
-            F.coalesce(canonical_json(F.col("arguments")), "arguments").alias("arguments"),
+            F.lit("assistant").alias("role"),
         ).alias("body"),
     )
     found = F.col("at").isNotNull()
@@ -131,7 +134,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         "call_id",
         F.when(~found, "orphan").when(F.col("turn") > F.col("answered"), "repeated").otherwise("result").alias("status"),
         F.array().cast("array<string>").alias("problems"),
-        F.struct(F.lit("tool").alias("role"), F.col("call_id").alias("tool_call_id"), "content").alias("body"),
+        F.struct("content", F.lit("tool").alias("role"), F.col("call_id").alias("tool_call_id")).alias("body"),
     )
     message_rows = said.where("role is null or role != 'tool'").select(
         "conv_id",
@@ -141,7 +144,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         none.alias("call_id"),
         F.lit("message").alias("status"),
         F.array().cast("array<string>").alias("problems"),
-        F.struct("role", "content").alias("body"),
+        F.struct("content", "role").alias("body"),
     )
-    parts = [rows.withColumn("json", canonical_json(F.to_json("body"))).drop("body") for rows in (message_rows, call_rows, result_rows)]
+    # the fields of a body are strings in sorted order, so its JSON is canonical as written
+    parts = [rows.withColumn("json", F.to_json("body")).drop("body") for rows in (message_rows, call_rows, result_rows)]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from latencylens.llm.nearest import find_nearest
-from latencylens.llm.tool_calls import link_tool_calls
+from latencylens.llm.tool_calls import canonical_json, link_tool_calls
 
 
 def made_vectors(spark, count=700):
@@ -81,3 +83,15 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert rows[2].json == r'{"arguments":"{\"n\":1,\"q\":\"x\"}","id":"a","name":"search","role":"assistant"}'
     assert link_tool_calls(messages, tools).count() == 13
     assert link_tool_calls(messages.limit(0), tools.limit(0)).count() == 0
+
+
+def test_very_long_contents_and_arguments_are_kept(spark):
+    # a made-up result and made-up arguments, longer than Spark's JSON readers take by default
+    long = F.repeat(F.lit("x"), F.lit(20_500_000))
+    rows = [(1, 0, "tool", None, None)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, tool_calls string, tool_call_id string")
+    tools = spark.createDataFrame([], "name string, parameters string")
+    found = link_tool_calls(messages.withColumn("content", long), tools)
+    assert found.select("status", F.length("json")).collect() == [("orphan", 20_500_000 + len('{"content":"","role":"tool"}'))]
+    arguments = F.concat(F.lit('{"q": "'), long, F.lit('"}'))
+    assert spark.range(1).select(F.length(canonical_json(arguments))).first()[0] == 20_500_000 + len('{"q":""}')
