@@ -17,7 +17,8 @@ RULES = (
 )
 #: Share of a host's rank that it passes on over links.
 DAMPING = 0.85
-ROUNDS = 12
+#: Ranks are final when none grows by more than this share of itself between two writes.
+TOLERANCE = 1e-4
 #: Rounds after which the ranks are written and the plan starts anew.
 SETTLE_ROUNDS = 4
 #: A host is blocked if distrust is more than this share of its trust and distrust.
@@ -58,23 +59,31 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     return pages.select(F.col(url_col).alias("from_url"), links).select("from_url", full.alias("to_url"))
 
 
-def spread_ranks(seeds: DataFrame, edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def spread_ranks(seeds: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank of both kinds of seeds, (kind, host, rank).
 
     ``seeds`` has (kind, host, seed), summing to 1 per kind, and ``edges`` has (kind, host,
     next, share), where a host's shares sum to 1.  Rank that reaches a host without links
     ends there.
+
+    Ranks only grow, and a host that is reached for the first time grows by all it has, so
+    the rounds go on until every host within reach of a seed has its rank.
     """
-    start = seeds.select("kind", "host", (F.col("seed") * (1 - DAMPING)).alias("rank"))
-    ranks = start
-    for k in range(1, rounds + 1):
-        moved = ranks.join(edges, ["kind", "host"]).select(
-            "kind", F.col("next").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank")
-        )
-        ranks = moved.union(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if k % SETTLE_ROUNDS == 0:
-            ranks = settle(ranks)
-    return ranks
+    start = settle(seeds.select("kind", "host", (F.col("seed") * (1 - DAMPING)).alias("rank")))
+    edges = settle(edges)
+    last, growth = start, 1.0
+    while growth > tolerance:
+        ranks = last
+        for _ in range(SETTLE_ROUNDS):
+            moved = ranks.join(edges, ["kind", "host"]).select(
+                "kind", F.col("next").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank")
+            )
+            ranks = moved.union(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        before = last.select("kind", "host", F.col("rank").alias("before"))
+        ranks = settle(ranks.join(before, ["kind", "host"], "left"))
+        growth = ranks.agg(F.max(F.when(F.col("rank") > 0, 1 - F.coalesce("before", F.lit(0.0)) / F.col("rank")))).first()[0] or 0.0
+        last = ranks.drop("before")
+    return last
 
 
 def judge_urls(

@@ -68,6 +68,13 @@ def test_pages_as_a_table(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_distrust_reaches_hosts_over_long_chains(spark):
+    urls = ["http://bad.com/de/a", *(f"http://h{i}.net/" for i in range(20))]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    links = spark.createDataFrame(list(zip(urls[1:], urls)), "from_url string, to_url string")
+    assert {r.verdict for r in judge_urls(pages, links).collect()} == {"block"}
+
+
 def test_rules_and_links_judge_urls(spark):
     urls = [
         "http://WWW.Example.org/es/1?x://y",
