@@ -127,9 +127,11 @@ def group_near_duplicates(
     Returns id, fingerprint (16 hexadecimal digits) and component_id.
     """
     marked = settle(fingerprint(documents, id_col, text_col, shingle))
-    nodes = settle(marked.groupBy("fingerprint").agg(F.min("id").alias("node")))
-    groups = connected_components(close_links(nodes, max_bits))
-    nodes = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    nodes = settle(marked.groupBy(F.col("fingerprint").alias("node")).agg(F.min("id").alias("least")))
+    groups = connected_components(close_links(nodes.select("node", F.col("node").alias("fingerprint")), max_bits))
+    nodes = settle(nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    names = nodes.groupBy("component").agg(F.min("least").alias("component_id"))
+    nodes = nodes.join(names, "component").select(F.col("node").alias("fingerprint"), "component_id")
     return marked.join(nodes, "fingerprint", "left").select(
         F.col("id").alias(id_col),
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),

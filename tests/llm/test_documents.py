@@ -97,6 +97,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert group_near_duplicates(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_rows_without_an_id_link_near_duplicates(spark):
+    base = " ".join(f"word{i}" for i in range(60))
+    marks = {t: fingerprint_by_force(t) for t in (f"{base} end{i}" for i in range(150))}
+    near = lambda a, b: (marks[a] ^ marks[b]).bit_count() <= 2
+    first, middle, last = next((a, m, b) for m in marks for a in marks for b in marks if near(a, m) and near(m, b) and not near(a, b))
+    rows = spark.createDataFrame([(1, first), (None, middle), (2, last)], "doc_id long, text string")
+    assert [r.component_id for r in group_near_duplicates(rows).collect()] == [1, 1, 1]
+
+
 @pytest.mark.parametrize("bucket", [2, 1000])
 def test_links_find_all_groups_with_and_without_midpoints(spark, bucket):
     dice = random.Random(5)
