@@ -16,6 +16,7 @@ from latencylens.llm.mixing import mix_sources
 from latencylens.llm.near_duplicates import group_near_duplicates
 from latencylens.llm.nearest import find_nearest
 from latencylens.llm.quality import score_quality
+from latencylens.llm.shingle_duplicates import group_similar_documents
 from latencylens.llm.token_alignment import align_tokens, rate_links
 from latencylens.session import configure
 from latencylens.sources.tables import table_path
@@ -87,3 +88,8 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None =
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return search_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents with mostly the same word pairs that each document is in."""
+    return group_similar_documents(read(spark, data_dir, "documents"))
