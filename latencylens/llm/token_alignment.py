@@ -27,6 +27,8 @@ from latencylens.session import fresh_dir
 
 #: A text is read in pieces of about this many characters.
 PIECE_CHARS = 1 << 20
+#: Texts whose groups and links are held at once.
+TEXTS = 256
 #: Words whose groups a worker remembers (twice as many at most), and the longest that it does.
 REMEMBERED = 1 << 18
 REMEMBERED_CHARS = 40
@@ -196,6 +198,28 @@ def _aligner(first: str, second: bytes) -> Aligner:
     return Aligner(first, second)
 
 
+def _align_rows(aligner: Aligner, rows: pa.RecordBatch) -> pa.RecordBatch:
+    found = []
+    for text in utf8_values(rows.column(1)):
+        try:
+            found.append(aligner.align(text.decode()))
+        except UnicodeDecodeError:
+            found.append(NOTHING)
+    *counts, groups, links = zip(*found)
+    offsets = np.cumsum([0, *map(len, links)])
+    links = np.concatenate(links)
+    links = pa.StructArray.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["pair", "times"])
+    return pa.RecordBatch.from_arrays(
+        [
+            rows.column(0),
+            *(pa.array(values, pa.int64()) for values in counts),
+            pa.array(groups, pa.string()),
+            pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), links),
+        ],
+        ["id", "n_first", "n_second", "n_groups", "groups", "links"],
+    )
+
+
 def align_tokens(documents: DataFrame, first: str, second: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: how the tokens of two tokenizers line up over its whole text.
 
@@ -214,25 +238,8 @@ def align_tokens(documents: DataFrame, first: str, second: str, id_col: str = "d
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*models.value)
         for batch in batches:
-            found = []
-            for text in utf8_values(batch.column(1)):
-                try:
-                    found.append(aligner.align(text.decode()))
-                except UnicodeDecodeError:
-                    found.append(NOTHING)
-            *counts, groups, links = zip(*found) if found else [()] * 5
-            offsets = np.cumsum([0, *map(len, links)])
-            links = np.concatenate([NOTHING[4], *links])
-            links = pa.StructArray.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["pair", "times"])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    *(pa.array(values, pa.int64()) for values in counts),
-                    pa.array(groups, pa.string()),
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), links),
-                ],
-                ["id", "n_first", "n_second", "n_groups", "groups", "links"],
-            )
+            for at in range(0, batch.num_rows, TEXTS):
+                yield _align_rows(aligner, batch.slice(at, TEXTS))
 
     kind = documents.schema[id_col].dataType.simpleString()
     counts = "n_first long, n_second long, n_groups long"
