@@ -24,8 +24,8 @@ from latencylens.session import fresh_dir, settle
 
 #: Share of all word pairs of two documents that both must hold, in percent.
 PERCENT = 80
-#: A linked pair of documents shares none of the bands in 5 cases of a million.
-BANDS, ROWS = 40, 6
+#: A linked pair of documents shares none of the bands in 7 cases of a million at most.
+BANDS, ROWS = 30, 5
 #: Members of a band value that are compared pair by pair; larger ones go by their rare pairs.
 BUCKET = 50
 #: Positions whose coordinates are taken at once.
@@ -160,35 +160,32 @@ def _rare_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     few = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
     first = F.posexplode(F.slice("rare", F.lit(1), few.cast("int"))).alias("place", "r")
     looked = rare.join(members, "node").select("node", "size", "component", first)
-    return _across(looked.select("node", "size", "component", "place", F.col("r.shingle").alias("shingle")), "shingle", percent)
+    looked = looked.select("node", "size", "component", "place", F.col("r.shingle").alias("shingle"), F.lit(False).alias("done"))
+    return _across(looked, "shingle", percent)
 
 
 def _across(members: DataFrame, key: str, percent: int) -> DataFrame:
     """Pairs (u, v) with the same key, of different components and similar size.
 
     One of the two is always outside the key's largest component, so that only those are
-    joined with all.  If members have a ``place``, where the key stands in their sorted sets,
-    what is left of either set from there on must be enough to be similar.
+    joined with all.  Members have a ``place``, where the key stands in their sorted sets: what
+    is left of either set from there on must be enough to be similar.  Pairs whose members are
+    both ``done`` are left out.
     """
     counts = members.groupBy(key, "component").agg(F.count("*").alias("n"))
     main = counts.groupBy(key).agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     open_ = members.join(main.where("parts > 1"), key)
-    place = F.col("place") if "place" in members.columns else F.lit(0)
-    one = open_.where("component != main").select(key, *(F.col(c).alias(f"{c}_u") for c in ("node", "size", "component")), place.alias("place_u"))
-    other = open_.select(key, *(F.col(c).alias(f"{c}_v") for c in ("node", "size", "component")), place.alias("place_v"))
+    columns = ("node", "size", "component", "place", "done")
+    one = open_.where("component != main").select(key, *(F.col(c).alias(f"{c}_u") for c in columns))
+    other = open_.select(key, *(F.col(c).alias(f"{c}_v") for c in columns))
     both = (F.col("size_u") + F.col("size_v")) * percent
     enough = [(100 + percent) * (F.col(f"size_{side}") - F.col(f"place_{side}")) >= both for side in "uv"]
-    pairs = one.join(other, key).where("component_u != component_v")
+    pairs = one.join(other, key).where("component_u != component_v and not (done_u and done_v)")
     return pairs.where(enough[0] & enough[1]).select(F.greatest("node_u", "node_v").alias("u"), F.least("node_u", "node_v").alias("v")).distinct()
 
 
-def _join_components(members: DataFrame, links: DataFrame) -> DataFrame:
-    groups = connected_components(links)
-    return members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-
-def link_sets(nodes: DataFrame, sets: DataFrame, percent: int = PERCENT, bucket: int = BUCKET) -> DataFrame:
-    """Confirmed links (u, v) that connect all similar sets.
+def connect_sets(nodes: DataFrame, sets: DataFrame, percent: int = PERCENT, bucket: int = BUCKET) -> DataFrame:
+    """The (node, component) of all nodes that are linked with another by confirmed links.
 
     ``nodes`` holds (node, size, band, members), a row for each band value that several nodes
     share, and how many do.  First every node is compared only with one node of each band
@@ -197,20 +194,27 @@ def link_sets(nodes: DataFrame, sets: DataFrame, percent: int = PERCENT, bucket:
     share a band value but are not connected yet; those are all compared, in small groups
     pair by pair, in larger ones by their rarest word pairs.
     """
-    central = F.sum("members").over(Window.partitionBy("node"))
-    ranked = nodes.withColumn("central", central)
+    ranked = nodes.withColumn("central", F.sum("members").over(Window.partitionBy("node")))
     hubs = ranked.groupBy("band").agg(F.max_by(F.struct("node", "size"), F.struct("central", "node")).alias("hub"))
     near = nodes.join(hubs, "band").select(F.col("node").alias("u"), "size", F.col("hub.node").alias("v"), F.col("hub.size").alias("n"))
     near = near.where((F.col("u") != F.col("v")) & (100 * F.least("size", "n") >= percent * F.greatest("size", "n")))
-    links = settle(confirm(near.select("u", "v").distinct(), sets, percent))
-
-    named = settle(_join_components(nodes, links))
-    pairs = _across(named.where(F.col("members") <= bucket), "band", percent)
-    spread = named.where(F.col("members") > bucket).groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    many = named.join(spread.where("least < most").select("band"), "band").select("node", "size", "component").distinct()
+    groups = small_side(connected_components(confirm(near.select("u", "v").distinct(), sets, percent)))
+
+    named = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    spread = named.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    open_ = settle(named.join(spread.select("band"), "band").withColumn("place", F.lit(0)))
+    many = small_side(open_.where(F.col("members") > bucket).select("node", "size", "component").distinct())
+    few = open_.where(F.col("members") <= bucket).join(many.select("node", F.lit(True).alias("done")), "node", "left")
+    pairs = _across(few.fillna(False, ["done"]), "band", percent)
     if not many.isEmpty():
         pairs = pairs.union(_rare_pairs(many, sets, percent)).distinct()
-    return links.union(confirm(pairs, sets, percent))
+    known = open_.select("node", "component").distinct()
+    links = confirm(pairs, sets, percent).join(known.toDF("u", "a"), "u").join(known.toDF("v", "b"), "v")
+    joined = small_side(connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v"))))
+    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("least"))
+    alone = joined.select("component").join(groups.select("component").distinct(), "component", "left_anti")
+    members = groups.union(alone.select(F.col("component").alias("node"), "component"))
+    return members.join(joined, "component", "left").select("node", F.coalesce("least", "component").alias("component"))
 
 
 def group_similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -234,7 +238,7 @@ def group_similar_documents(documents: DataFrame, id_col: str = "doc_id", text_c
     banded = settle(banded.join(shared, "band"))
     sets = _sets(texts, banded.select("node").distinct().join(nodes, "node").select("node", "text_hash"))
 
-    groups = _join_components(nodes.select("node", "high", "low", "least"), link_sets(banded, sets, percent))
+    groups = nodes.join(connect_sets(banded, sets, percent), "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = groups.groupBy("component").agg(F.min("least").alias("component_id"))
     groups = small_side(groups.join(names, "component").select("high", "low", "component_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))

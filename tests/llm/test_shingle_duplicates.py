@@ -53,7 +53,7 @@ def rows(spark, texts):
 
 @pytest.mark.parametrize("bucket", [1, 50])
 def test_groups_equal_comparing_all_pairs(spark, monkeypatch, bucket):
-    monkeypatch.setattr(shingle_duplicates.link_sets, "__defaults__", (80, bucket))
+    monkeypatch.setattr(shingle_duplicates.connect_sets, "__defaults__", (80, bucket))
     texts = made_texts(bucket)
     found = group_similar_documents(rows(spark, texts)).collect()
     assert sorted(map(tuple, found)) == grouped_by_force(texts)
