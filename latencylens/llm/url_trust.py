@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latencylens.llm.joins import fit_tasks, may_broadcast
 from latencylens.session import settle
 
 #: (verdict, host and start of the path).
@@ -71,16 +72,18 @@ def spread_ranks(seeds: DataFrame, edges: DataFrame, tolerance: float = TOLERANC
     """
     start = settle(seeds.select("kind", "host", (F.col("seed") * (1 - DAMPING)).alias("rank")))
     edges = settle(edges)
+    size = edges.count() + start.count()
+    start, edges = fit_tasks(start, size), fit_tasks(edges, size)
     last, growth = start, 1.0
     while growth > tolerance:
         ranks = last
         for _ in range(SETTLE_ROUNDS):
-            moved = ranks.join(edges, ["kind", "host"]).select(
+            moved = edges.join(may_broadcast(ranks, size), ["kind", "host"]).select(
                 "kind", F.col("next").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank")
             )
-            ranks = moved.union(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+            ranks = fit_tasks(moved.union(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), size)
         before = last.select("kind", "host", F.col("rank").alias("before"))
-        ranks = settle(ranks.join(before, ["kind", "host"], "left"))
+        ranks = settle(ranks.join(may_broadcast(before, size), ["kind", "host"], "left"))
         growth = ranks.agg(F.max(F.when(F.col("rank") > 0, 1 - F.coalesce("before", F.lit(0.0)) / F.col("rank")))).first()[0] or 0.0
         last = ranks.drop("before")
     return last
