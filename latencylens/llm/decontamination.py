@@ -217,7 +217,7 @@ def find_contamination(
 
     Words are runs of digits, letters a-z (upper case folded) and non-ASCII characters.  A
     document is ``contaminated`` when hits make up at least a twentieth of its words.
-    Null and empty texts have no words; rows equal in id and text count as one document.
+    Null and empty texts have no words; repeated rows are documents of their own.
     Benchmark rows with a null text or no word are never found; an item with a null id
     counts as a hit but is not listed.  An empty benchmark leaves every document clean.
 
@@ -254,24 +254,24 @@ def find_contamination(
             span = pa.struct([("first", pa.int32()), ("after", pa.int32()), ("window", pa.string())])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(hits, pa.list_(span))],
-                ["id", "text_hash", "n_words", "hits"],
+                ["id", "row", "n_words", "hits"],
             )
 
     id_type = documents.schema[id_col].dataType.simpleString()
     scanned = documents.select(
-        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")
+        F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text")
     ).mapInArrow(
         scan,
-        f"id {id_type}, text_hash long, n_words long, hits array<struct<first:int,after:int,window:string>>",
+        f"id {id_type}, row long, n_words long, hits array<struct<first:int,after:int,window:string>>",
     )
     # a document without hits gets a key of its own, so that such rows spread evenly
-    spans = scanned.select("id", "text_hash", "n_words", F.explode_outer("hits").alias("hit")).select(
+    spans = scanned.select("id", "row", "n_words", F.explode_outer("hits").alias("hit")).select(
         "id",
-        "text_hash",
+        "row",
         "n_words",
         "hit.first",
         "hit.after",
-        F.coalesce("hit.window", F.concat_ws(" ", F.lit(""), "id", "text_hash")).alias("window"),
+        F.coalesce("hit.window", F.concat_ws(" ", F.lit(""), "id", "row")).alias("window"),
     )
     items = windows.groupBy("window").agg(
         F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")
@@ -281,7 +281,7 @@ def find_contamination(
     listed = F.array_sort(F.array_distinct(F.flatten(F.col("items"))))
     n_hit = _covered(F.array_sort("spans"))
     return (
-        found.groupBy("id", "text_hash", "n_words")
+        found.groupBy("id", "row", "n_words")
         .agg(F.collect_set(hit).alias("spans"), F.collect_set("items").alias("items"))
         .select(
             F.col("id").alias(id_col),

@@ -20,7 +20,7 @@ def _lines(text: Column) -> Column:
 
 
 def _mark(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(F.trim(line, F.lit(" \t\r\v\f")))
 
 
 def boilerplate_lines(

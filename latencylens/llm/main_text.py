@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latencylens.llm.texts import utf8_values
+
 #: Elements whose content is no markup: it runs to their end tag, or else to the end of the page.
 _RAW = "script|style|title|noscript|textarea|iframe"
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in _RAW.split("|")}
@@ -56,12 +58,17 @@ _SIDE_WORDS = frozenset(
     "related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe tags "
     "toolbar topbar widget".split()
 )
-_MAIN_WORDS = frozenset("article content entry main post story text".split())
+_MAIN_WORDS = frozenset("article body content entry layout main page post story text wrapper".split())
+#: Names such as ``has-sidebar`` or ``tag-social`` describe an element and do not say what it is.
+_DESCRIBING = frozenset("has with without no is tag category show hide".split())
+#: Comments are often articles of their own inside the page's article.
+_COMMENT_WORDS = frozenset("comment comments reply replies".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 
-#: Evidence for (above 0) or against content, in units of capacity.
-SIDE, SIDE_NAMED, ARTICLE, MAIN_NAMED = -40, -24, 12, 6
+#: Evidence for (above 0) or against content, in units of capacity.  Fields of a form are
+#: short, so a form speaks only weakly against the text in it.
+SIDE, SIDE_NAMED, FORM, ARTICLE, MAIN_NAMED = -40, -24, -3, 12, 6
 #: Capacities of the edges: next block, and next block of the same parent.
 NEXT, SIBLING = 1, 2
 
@@ -82,8 +89,10 @@ def _evidence(tag: str, attributes: str, around: int) -> int:
         for name, value in _NAMES.findall(attributes):
             name, value = name.lower(), value.strip("\"'")
             if name in ("class", "id"):
-                words.update(w.lower() for w in _NAME_WORDS.findall(value))
-                words.update(re.findall("[a-z]+", value.lower()))
+                for single in value.split():
+                    found = [w.lower() for w in _NAME_WORDS.findall(single)]
+                    if found and found[0] not in _DESCRIBING:
+                        words.update(found, re.findall("[a-z]+", single.lower()))
             elif name == "role" and value.lower() in _SIDE_ROLES:
                 return SIDE
             elif name == "hidden" or name == "aria-hidden" and value.lower() == "true":
@@ -94,13 +103,13 @@ def _evidence(tag: str, attributes: str, around: int) -> int:
         return SIDE
     if tag == "header" and around < ARTICLE:
         return SIDE
-    if words & _SIDE_WORDS:
-        return SIDE_NAMED
-    if tag in ("article", "main"):
+    if tag in ("article", "main") and (around >= 0 or around == FORM) and not words & _COMMENT_WORDS:
         return ARTICLE
-    if tag in ("form", "fieldset"):
+    if words & _SIDE_WORDS and not words & _MAIN_WORDS:
         return SIDE_NAMED
-    if around >= 0 and words & _MAIN_WORDS:
+    if tag in ("form", "fieldset"):
+        return min(around, FORM) if around < ARTICLE else SIDE_NAMED
+    if (around >= 0 or around == FORM) and words & _MAIN_WORDS:
         return max(around, MAIN_NAMED)
     return around
 
@@ -297,14 +306,15 @@ def extract_main_text(
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
     comments are left out.  Character references are decoded, white space within a block
     becomes one space, blocks are joined by line breaks.  A page that is null, empty or
-    without content has the text "".  Broken markup is read the way browsers repair it.
+    without content has the text "".  Broken markup is read the way browsers repair it, and
+    bytes that are no UTF-8 as replacement characters.
 
     Returns id, url, text and n_chars (its code points).
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html.as_py() or "") for html in batch.column(2)]
+            texts = [main_text(html.decode("utf-8", "replace")) for html in utf8_values(batch.column(2))]
             # a reference to half a surrogate pair names no character
             texts = [t.encode("utf-8", "replace").decode() for t in texts]
             yield pa.RecordBatch.from_arrays(

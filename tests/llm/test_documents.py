@@ -61,6 +61,12 @@ def test_contamination_equals_brute_force(spark):
     assert rows == dict(enumerate(contamination_by_force(texts, items)))
 
 
+def test_repeated_rows_are_documents_of_their_own(spark):
+    rows = spark.createDataFrame([(1, "some words"), (1, "some words"), (None, None), (None, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "some words")], "item_id long, text string")
+    assert sorted(r.n_hit for r in find_contamination(rows, items).collect()) == [0, 0, 2, 2]
+
+
 def test_contamination_of_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert {tuple(r)[2:4] for r in find_contamination(documents(spark, ["a b", None]), none).collect()} == {(0, 0)}
@@ -134,6 +140,8 @@ def test_boilerplate_lines_go_and_copied_pages_stay(spark):
     assert [out[i].text for i in range(20)] == [t.removeprefix("MENU\n") for t in texts[:20]]
     assert [out[i].text for i in range(20, 35)] == [*texts[20:34], ""]
     assert out[34].lines_dropped == 1
+    tabs = drop_boilerplate(documents(spark, [f"{'\t' * (i % 3)}MENU\r\npage {i}" for i in range(20)]))
+    assert {r.text for r in tabs.collect()} == {f"page {i}" for i in range(20)}
     # the same lines spread over sites with too few pages each are kept
     spread = drop_boilerplate(documents(spark, texts[:20], [str(i // 4) for i in range(20)]))
     assert spread.where("lines_dropped > 0").count() == 0

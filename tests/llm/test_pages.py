@@ -38,6 +38,28 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="layout with-sidebar"><div class="content">{}</div><div class="sidebar">Side</div></div>',
+        '<div class="post has-comments">{}</div>',
+        '<article class="post has-comments">{}</article>',
+        '<article class="post tag-social category-search">{}</article>',
+        '<main class="no-sidebar">{}</main>',
+        '<article><div class="text form-wide">{}</div></article>',
+        '<body><form action="/"><input name=q>{}<label>Name</label></form>',
+    ],
+)
+def test_names_that_describe_a_page_do_not_empty_it(page):
+    article = "\n".join(f"{i} {PROSE}" for i in range(5))
+    assert main_text(page.format("".join(f"<p>{line}</p>" for line in article.split("\n")))) == article
+
+
+def test_invalid_bytes_do_not_stop_the_job(spark):
+    page = spark.sql(f"select 1L page_id, 'u' url, cast(concat(encode('<article><p>{PROSE} ', 'utf-8'), X'FF') as string) html")
+    assert extract_main_text(page).first().text == f"{PROSE} \ufffd"
+
+
 def test_cut_is_a_minimum(seed=2):
     dice = random.Random(seed)
     for _ in range(60):
