@@ -18,6 +18,9 @@ UTC = timezone.utc
 DEFAULT_T = datetime(2026, 3, 9, 14, 0, 0, tzinfo=UTC)
 DEFAULT_AS_OF = datetime(2026, 3, 9, 0, 30, 0, tzinfo=UTC)
 
+#: Spans of hours that a filter on event times lists at most.
+MAX_SPANS = 100
+
 TICK_SECONDS = 10
 _TICK_US = TICK_SECONDS * 1_000_000
 
@@ -84,14 +87,25 @@ def seconds_between(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
 
 
-def events_near(events: DataFrame, points: DataFrame, time_col: str, before_min: int, after_min: int = 0) -> DataFrame:
-    """The events between the first of ``points`` less ``before_min`` and the last plus ``after_min``.
+def hour_spans(hours: list[datetime], most: int) -> list[tuple[datetime, datetime]]:
+    """Clock hours as at most ``most`` spans ``[start, end)``; the smallest gaps are closed first."""
+    hours = sorted(hours)
+    gaps = sorted(range(1, len(hours)), key=lambda i: (hours[i - 1] - hours[i], i))
+    cuts = sorted(i for i in gaps[: most - 1] if hours[i] - hours[i - 1] > timedelta(hours=1))
+    return [(hours[i], hours[j - 1] + timedelta(hours=1)) for i, j in zip([0, *cuts], [*cuts, len(hours)])] if hours else []
+
+
+def events_near(events: DataFrame, points: DataFrame, time_col: str, before_min: float, after_min: float = 0) -> DataFrame:
+    """The events of the clock hours that ``before_min`` before to ``after_min`` after ``points`` touch.
 
-    Two times, taken from the small table, become constants, so the scan skips all files
-    and row groups outside them.  Without any point there is no event.
+    The hours, taken from the small table, become constants, so the scan skips all files and
+    row groups between them, however far apart the points are.  Without any point there is no
+    event.
     """
-    first, last = points.agg(F.min(time_col), F.max(time_col)).first()
-    if first is None:
-        return events.limit(0)
-    time = F.col("timestamp")
-    return events.filter((time >= ts_lit(minus_minutes(first, before_min))) & (time <= ts_lit(minus_minutes(last, -after_min))))
+    edge = [F.date_trunc("hour", F.col(time_col) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(n * 60.0))) for n in (-before_min, after_min)]
+    hours = points.filter(F.col(time_col).isNotNull()).select(F.explode(F.sequence(*edge, F.expr("interval 1 hour"))).alias("hour"))
+    found = [datetime.fromtimestamp(r[0], UTC) for r in hours.distinct().select(F.unix_timestamp("hour")).collect()]
+    time, near = F.col("timestamp"), F.lit(False)
+    for start, end in hour_spans(found, MAX_SPANS):
+        near |= (time >= ts_lit(start)) & (time < ts_lit(end))
+    return events.filter(near)

@@ -67,21 +67,38 @@ def investigation_results(findings: DataFrame, steps: DataFrame, reports: DataFr
     return rows.join(reports.select("incident_id", F.struct(*context).alias("report")), "incident_id", "left")
 
 
-def incident_reports(incidents: DataFrame, characterizations: DataFrame, findings: DataFrame) -> DataFrame:
+def incident_reports(
+    incidents: DataFrame, characterizations: DataFrame, blast: DataFrame, regressions: DataFrame, findings: DataFrame
+) -> DataFrame:
     """One nested row per incident with every part: regression, characterization,
-    ranked hypotheses, confirmed root cause and fix.  An incident missing a part has
-    no report."""
+    ranked hypotheses, confirmed root cause and fix.  An incident without findings of all
+    three steps has no report.
+
+    ``regression`` is the detector's own record.  Incidents opened by hand have none; theirs
+    is made from the characterization and has no anomaly score.  The characterization also
+    says which other endpoints slowed down (``blast``).
+    """
     hypotheses, root, fix = typed_findings(findings)
-    ch = characterizations.select("incident_id", F.struct(*CHARACTERIZATION_FIELDS).alias("characterization"))
+    slowed = ["all_endpoints_affected", "slowed_endpoints"]
+    ch = characterizations.join(blast.select("incident_id", *slowed), "incident_id").select(
+        "incident_id", F.struct(*CHARACTERIZATION_FIELDS, *slowed).alias("characterization")
+    )
+    own = regressions.select("incident_id", F.struct(*[c for c in regressions.columns if c != "incident_id"]).alias("own"))
+    detected = F.col("own").isNotNull()
+
+    def figure(name: str, otherwise: Column) -> Column:
+        return F.when(detected, F.col(f"own.{name}")).otherwise(otherwise).alias(name)
+
     regression = F.struct(
         F.col("endpoint").alias("affected_endpoint"),
         F.col("started_at").alias("detected_at"),
-        F.col("characterization.latency_before_ms").alias("latency_before_ms"),
-        F.col("characterization.latency_after_ms").alias("latency_after_ms"),
-        F.col("characterization.query_count_before").alias("query_count_before"),
-        F.col("characterization.query_count_after").alias("query_count_after"),
-        F.coalesce(F.col("commit_sha"), F.col("characterization.commit_sha")).alias("commit_sha"),
-        F.col("characterization.affected_user_ids").alias("affected_user_ids"),
+        F.col("own.anomaly_score").alias("anomaly_score"),
+        *[
+            figure(name, F.col(f"characterization.{name}"))
+            for name in ("latency_before_ms", "latency_after_ms", "query_count_before", "query_count_after")
+        ],
+        figure("commit_sha", F.coalesce(F.col("commit_sha"), F.col("characterization.commit_sha"))),
+        figure("affected_user_ids", F.col("characterization.affected_user_ids")),
     )
     base = incidents.select(
         "incident_id", "endpoint", "started_at", "commit_sha", "resolved", "resolved_at",
@@ -89,6 +106,7 @@ def incident_reports(incidents: DataFrame, characterizations: DataFrame, finding
     )
     return (
         base.join(ch, "incident_id")
+        .join(own, "incident_id", "left")
         .join(hypotheses, "incident_id")
         .join(root, "incident_id")
         .join(fix, "incident_id")

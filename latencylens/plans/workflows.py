@@ -104,8 +104,14 @@ def incident_investigation(
 
 def _reports(spark: SparkSession, data_dir: str, findings: DataFrame) -> DataFrame:
     incidents = _read(spark, data_dir, "incident_log")
-    events = _read(spark, data_dir, "request_events")
-    return rp.incident_reports(incidents, ic.characterize(incidents, events_near(events, incidents, "started_at", 30)), findings)
+    events = events_near(_read(spark, data_dir, "request_events"), incidents, "started_at", 30)
+    return rp.incident_reports(
+        incidents,
+        ic.characterize(incidents, events),
+        ic.blast_radius(incidents, events),
+        _read(spark, data_dir, "regression_log"),
+        findings,
+    )
 
 
 def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +135,7 @@ def _outcomes(spark: SparkSession, data_dir: str):
     verdicts = settle(dc.verify_recovery(fix_deploys, events_near(events, fix_deploys, "deployed_at", 2, 5)))
     steps = fd.step_status(findings)
     routes = dc.route_incidents(incidents, steps, gate, canary, fix_deploys, verdicts)
-    return incidents, events, findings, gate, canary, verdicts, steps, routes
+    return incidents, findings, gate, canary, verdicts, steps, routes
 
 
 def _recoveries(verdicts: DataFrame, routes: DataFrame, findings: DataFrame) -> DataFrame:
@@ -142,14 +148,18 @@ def _recoveries(verdicts: DataFrame, routes: DataFrame, findings: DataFrame) ->
 
 
 def _failures(incidents: DataFrame, steps: DataFrame, routes: DataFrame) -> DataFrame:
-    """Incidents that need a person: the investigation failed, or the fix did not help."""
+    """Incidents that need a person and have no other alert that says so.
+
+    The investigation failed, the fix could not be deployed, or it did not help.  An incident
+    whose fix a person has to review is announced by its investigation alert.
+    """
     failed = F.array_compact(
         F.array(
             *[F.when(~F.coalesce(F.col(f"{s}_ok"), F.lit(False)), F.lit(s)) for s in ("hypothesize", "confirm", "fix")]
         )
     )
     return (
-        routes.filter(F.col("outcome").isin("investigation_failed", "not_recovered"))
+        routes.filter(F.col("outcome").isin("investigation_failed", "deploy_failed", "not_recovered"))
         .join(incidents.select("incident_id", "endpoint", "started_at"), "incident_id")
         .join(steps, "incident_id", "left")
         .select(
@@ -157,6 +167,7 @@ def _failures(incidents: DataFrame, steps: DataFrame, routes: DataFrame) -> Data
             "endpoint",
             "started_at",
             F.when(F.col("outcome") == "not_recovered", "latency did not recover after the fix was deployed")
+            .when(F.col("outcome") == "deploy_failed", "the accepted fix could not be deployed")
             .otherwise(F.concat(F.lit("investigation steps failed or missing: "), F.array_join(failed, ", ")))
             .alias("error"),
         )
@@ -165,8 +176,8 @@ def _failures(incidents: DataFrame, steps: DataFrame, routes: DataFrame) -> Data
 
 def alert_outbox(spark: SparkSession, data_dir: str, day: datetime = DEFAULT_BACKTEST_DAY) -> DataFrame:
     """Alerts for the day's new regressions, finished investigations, recoveries and failures."""
-    incidents, events, findings, gate, canary, verdicts, steps, routes = _outcomes(spark, data_dir)
-    reports = rp.incident_reports(incidents, ic.characterize(incidents, events_near(events, incidents, "started_at", 30)), findings)
+    incidents, findings, gate, canary, verdicts, steps, routes = _outcomes(spark, data_dir)
+    reports = _reports(spark, data_dir, findings)
     return rp.alert_outbox(
         rp.regression_alerts(build_regressions(spark, data_dir, day)),
         rp.investigation_alerts(reports),
@@ -182,12 +193,12 @@ def incident_close_out(spark: SparkSession, data_dir: str, table_root: str | Non
     applied, the file patterns, and the alert outbox.  Returns one row per incident
     with its handling.
     """
-    incidents, events, findings, gate, canary, verdicts, steps, routes = _outcomes(spark, data_dir)
+    incidents, findings, gate, canary, verdicts, steps, routes = _outcomes(spark, data_dir)
     root = table_root or fresh_dir(spark, "close-out")
     write_snapshot(ic.resolve_incidents(incidents, _recoveries(verdicts, routes, findings)), f"{root}/incidents", "closed")
     patterns = fd.file_patterns(fd.file_pattern_observations(findings))
     write_snapshot(patterns, f"{root}/file_patterns", "closed")
-    reports = rp.incident_reports(incidents, ic.characterize(incidents, events_near(events, incidents, "started_at", 30)), findings)
+    reports = _reports(spark, data_dir, findings)
     outbox = rp.alert_outbox(
         rp.investigation_alerts(reports),
         rp.resolution_alerts(_recoveries(verdicts, routes, findings)),

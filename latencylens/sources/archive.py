@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from latencylens.functions.timewin import history_span, ts_lit
+from latencylens.functions.timewin import history_span, ts_lit, utc
 from latencylens.schemas import EVENT_COLUMNS, REQUEST_EVENTS
 
 PARTITION_COLUMNS = ["year", "month", "day", "hour"]
@@ -70,14 +70,22 @@ def write_archive(events: DataFrame, path: str, archived: bool = False) -> bool:
     return True
 
 
-def compact_archive(spark: SparkSession, path: str, compacted_path: str) -> DataFrame:
+def compact_archive(
+    spark: SparkSession, path: str, compacted_path: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Rewrite an archive beside itself with few files per hour and one row per event.
 
     Rows equal in every column are copies of one event.  Rows are dealt by hour and, within
-    it, by adaptive splits, so a busy hour is not one task.  Only the hours read are
-    written, and writing them again replaces them.  Returns each hour's row counts.
+    it, by adaptive splits, so a busy hour is not one task.  With ``start`` or ``end``, only the
+    clock hours from that of ``start`` to before ``end`` are read and written; the files of all
+    others stay as they are.  Writing an hour again replaces it.  Returns each hour's row counts.
     """
-    events = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+    span = F.lit(True)
+    if start is not None:
+        span &= _hour_key() >= utc(start).strftime("%Y%m%d%H")
+    if end is not None:
+        span &= _hour_key() <= (utc(end) - timedelta(microseconds=1)).strftime("%Y%m%d%H")
+    events = spark.read.schema(ARCHIVE_SCHEMA).parquet(path).filter(span)
     (
         events.distinct()
         .hint("rebalance", *PARTITION_COLUMNS)
@@ -87,7 +95,7 @@ def compact_archive(spark: SparkSession, path: str, compacted_path: str) -> Data
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(compacted_path)
     )
-    kept = spark.read.schema(ARCHIVE_SCHEMA).parquet(compacted_path)
+    kept = spark.read.schema(ARCHIVE_SCHEMA).parquet(compacted_path).filter(span)
     before, after = (rows.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias(name)) for rows, name in ((events, "rows_before"), (kept, "rows_after")))
     return before.join(after, PARTITION_COLUMNS).select(
         F.to_timestamp(F.concat_ws(" ", *PARTITION_COLUMNS), "yyyy MM dd HH").alias("hour"),

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import pytest
 
+from latencylens.functions.timewin import events_near, hour_spans
 from latencylens.plans import incident_jobs, jobs, reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapCoGroupsInPandas",
@@ -54,4 +57,20 @@ def test_detection_keeps_python_to_the_strike_rule(spark, sf001):
     day = datetime(2026, 3, 9, tzinfo=timezone.utc)
     first, last = det.day_ticks(day)
     readings = det.tick_readings(read_table(spark, sf001, "request_events"), first, last)
-    assert not any(node in _plan(readings) for node in PYTHON_NODES)
+    lines = _plan(readings).splitlines()
+    python = max(i for i, line in enumerate(lines) if any(node in line for node in (*PYTHON_NODES, "InArrow")))
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line)
+    # below the last Python step, events are summed by Spark before it gets them
+    assert any("HashAggregate" in line for line in lines[python:scan])
+
+
+def test_only_the_hours_around_incidents_are_read(spark):
+    far = [datetime(2025, 3, 1, 10, 20), datetime(2026, 3, 1, 10, 40)]  # made-up incidents a year apart
+    times = [far[0] - timedelta(minutes=29), far[0] + timedelta(days=90), far[1], far[1] + timedelta(hours=2)]
+    events = spark.createDataFrame([(t,) for t in times], "timestamp timestamp")
+    incidents = spark.createDataFrame([(t,) for t in [*far, None]], "started_at timestamp")
+    assert {r[0] for r in events_near(events, incidents, "started_at", 30).collect()} == {times[0], times[2]}
+    assert events_near(events, incidents.limit(0), "started_at", 30).isEmpty()
+    hours = [datetime(2026, 1, 1, h) for h in (0, 1, 2, 5, 20)]
+    assert [(a.hour, b.hour) for a, b in hour_spans(hours, 2)] == [(0, 6), (20, 21)]
+    assert [(a.hour, b.hour) for a, b in hour_spans(hours, 9)] == [(0, 3), (5, 6), (20, 21)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -191,6 +191,17 @@ def test_compacting_twice_drops_nothing_more(spark, sf0001):
     assert rows[0].distinct().exceptAll(rows[1]).isEmpty() and rows[1].exceptAll(rows[2]).isEmpty()
 
 
+def test_compacting_one_hour_touches_no_other(spark, sf0001):
+    root = fresh_dir(spark, "test-compact")
+    arc.write_archive(spark.read.parquet(f"{sf0001}/request_events.parquet"), f"{root}/raw")
+    arc.compact_archive(spark, f"{root}/raw", f"{root}/out")
+    files = lambda: {r[0] for r in spark.read.parquet(f"{root}/out").select(F.input_file_name()).distinct().collect()}
+    before, hour = files(), datetime(2026, 3, 5, 7)
+    report = arc.compact_archive(spark, f"{root}/raw", f"{root}/out", hour, hour + timedelta(hours=1)).collect()
+    assert [r.hour for r in report] == [hour]
+    assert all("day=05/hour=07" in name for name in before ^ files()) and before != files()
+
+
 def test_drift_flags_slots_that_learned_a_regression(spark, sf0001):
     rows = jobs.baseline_drift(spark, sf0001).collect()
     assert rows

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from latencylens.plans import incident_jobs, jobs, workflows
+from latencylens.sources.tables import read_table
 from latencylens.streaming.verify import VERDICT_SCHEMA
 
 
@@ -65,10 +66,21 @@ def test_close_out_and_alerts_follow_the_route(spark):
     incidents = spark.createDataFrame([(o, "/x", at) for o in outcomes], "incident_id string, endpoint string, started_at timestamp")
     steps = routes.selectExpr("incident_id", *[f"outcome != 'investigation_failed' as {s}_ok" for s in ("hypothesize", "confirm", "fix")])
     failed = {r.incident_id: r.error for r in workflows._failures(incidents, steps, routes).collect()}
-    assert set(failed) == {"investigation_failed", "not_recovered"}
+    assert set(failed) == {"investigation_failed", "deploy_failed", "not_recovered"}
     assert failed["not_recovered"] == "latency did not recover after the fix was deployed"
 
 
+def test_reports_carry_the_detectors_own_record(spark, sf001):
+    log = {r.incident_id: r for r in read_table(spark, sf001, "regression_log").collect()}
+    reports = workflows.incident_report(spark, sf001).collect()
+    assert {r.incident_id in log for r in reports} == {True, False}
+    for r in reports:
+        own = log.get(r.incident_id)
+        assert r.regression.anomaly_score == (own and own.anomaly_score)
+        assert r.regression.latency_before_ms == (own or r.characterization).latency_before_ms
+        assert r.characterization.all_endpoints_affected == bool(r.characterization.slowed_endpoints)
+
+
 def test_no_incident_gets_contradictory_alerts(spark, sf001):
     outbox = workflows.alert_outbox(spark, sf001).toPandas()
     of = lambda kind: set(outbox.loc[outbox["kind"] == kind, "incident_id"])
