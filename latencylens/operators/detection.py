@@ -278,6 +278,20 @@ def run_strikes(
     return fired
 
 
+def strike_readings(readings: DataFrame, *parts: str) -> DataFrame:
+    """The readings that the three-strike rule needs.
+
+    A normal reading only resets the count, so a run of normal readings acts like its first
+    one.  The anomalous readings and the first normal one after each of them give the same
+    firings with a fraction of the rows.  If the rows of an endpoint are chosen in ``parts``,
+    the first of each part stays too, as it may follow an anomalous one.
+    """
+    previous = F.lag("score").over(Window.partitionBy("endpoint", *parts).orderBy("tick"))
+    first = F.col("_previous").isNull() if parts else F.lit(False)
+    needed = (F.col("score") > ANOMALY_THRESHOLD) | (F.col("_previous") > ANOMALY_THRESHOLD) | first
+    return readings.withColumn("_previous", previous).filter(needed).drop("_previous")
+
+
 def detect_regressions(readings: DataFrame, resolutions: DataFrame) -> DataFrame:
     """Firings of the three-strike rule, one row per (endpoint, fired_at).
 
@@ -297,17 +311,7 @@ def detect_regressions(readings: DataFrame, resolutions: DataFrame) -> DataFrame
             [(endpoint, *f) for f in fired], columns=[f.name for f in FIRING_SCHEMA.fields]
         )
 
-    # A normal reading only resets the count, so a run of normal readings acts like
-    # its first one; keeping anomalous readings and the first normal reading after
-    # each of them gives the same firings with a fraction of the rows.
-    by_tick = Window.partitionBy("endpoint").orderBy("tick")
-    previous = F.lag("score").over(by_tick)
-    reads = (
-        readings.select("endpoint", "tick", "score", "latency_ms", "query_count")
-        .withColumn("_previous", previous)
-        .filter((F.col("score") > ANOMALY_THRESHOLD) | (F.col("_previous") > ANOMALY_THRESHOLD))
-        .drop("_previous")
-    )
+    reads = strike_readings(readings).select("endpoint", "tick", "score", "latency_ms", "query_count")
     res = resolutions.select("endpoint", "resolved_at")
     return (
         reads.groupBy("endpoint")

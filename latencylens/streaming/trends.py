@@ -1,8 +1,9 @@
 """Live per-minute latency and query-count trends per endpoint.
 
 Every micro-batch writes what it adds to each minute: requests and query counts per
-distinct latency.  Reading the trends merges these parts.  No minute is ever closed, so
-an event counts in its own minute however late it arrives, and the stream keeps no state.
+distinct latency.  Reading the trends adds these parts up, and the stream itself merges old
+ones, so their number stays small.  No minute is ever closed, so an event counts in its own
+minute however late it arrives, and the stream keeps no state.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latencylens.functions.numeric import half_up_interpolated, rounded_ratio
-from latencylens.streaming.sources import batch_writer, trigger_options
+from latencylens.streaming.parts import PartTable
+from latencylens.streaming.sources import trigger_options
 
 
 def minute_parts(events: DataFrame) -> DataFrame:
@@ -25,6 +27,18 @@ def minute_parts(events: DataFrame) -> DataFrame:
     )
 
 
+def add_up(parts: DataFrame) -> DataFrame:
+    """Several parts as one of the same form."""
+    sums = [F.sum(name).alias(name) for name in ("requests", "counted", "queries")]
+    return parts.groupBy("endpoint", "minute", "latency_ms").agg(*sums, F.max("max_queries").alias("max_queries"))
+
+
+def trend_parts(path: str) -> PartTable:
+    """The parts that ``start_trends`` writes below ``path``, by day."""
+    columns = "endpoint string, minute timestamp, latency_ms double, requests long, counted long, queries long, max_queries int"
+    return PartTable(path, columns, "minute", merge=add_up)
+
+
 def merge_parts(parts: DataFrame) -> DataFrame:
     """Requests, mean and p95 latency, mean and max queries of every minute."""
     timed = F.when(F.col("latency_ms").isNotNull(), F.col("requests"))
@@ -40,7 +54,7 @@ def merge_parts(parts: DataFrame) -> DataFrame:
 
 def read_trends(spark: SparkSession, path: str) -> DataFrame:
     """The trends of all minutes written so far by ``start_trends``."""
-    return merge_parts(spark.read.parquet(path))
+    return merge_parts(trend_parts(path).read(spark))
 
 
 def start_trends(
@@ -51,9 +65,9 @@ def start_trends(
     interval: str = "10 seconds",
 ) -> StreamingQuery:
     """Start the trend stream; a batch that is run again replaces its own part."""
-    write = batch_writer(out_path)
+    parts = trend_parts(out_path)
     return (
-        events.writeStream.foreachBatch(lambda batch, number: write(minute_parts(batch), number))
+        events.writeStream.foreachBatch(lambda batch, number: parts.add(minute_parts(batch), number))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(available_now, interval))
         .start()

@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from latencylens.plans import incident_jobs, jobs, streams
 from latencylens.schemas import INCIDENT_LOG, REQUEST_EVENTS, TABLES
@@ -17,6 +18,7 @@ from latencylens.sources.payloads import validate_payloads
 from latencylens.sources.tables import read_table
 from latencylens.streaming import detect as sd
 from latencylens.streaming import trends as st
+from latencylens.streaming.parts import PartTable, cover
 from latencylens.streaming.sources import HEARTBEAT_SCHEMA, read_stream
 from latencylens.streaming.verify import read_verdicts, start_verify, verification_input
 
@@ -148,3 +150,53 @@ def test_ingest_stream_quarantines_rejects(spark, sf001):
     archived = spark.read.parquet(f"{root}/archive")
     assert archived.count() == validated.count() - rejected
     assert archived.filter("error_message IS NULL").count() == 0
+
+
+def test_parts_hold_every_batch_once_in_few_folders(spark):
+    def add_up(rows):
+        return rows.groupBy("at").agg(F.sum("n").alias("n"))
+
+    assert all(
+        sorted(b for level, k in cover(n) for b in range(k * 10**level, (k + 1) * 10**level)) == list(range(n)) for n in range(1300)
+    )
+    table = PartTable(fresh_dir(spark, "parts"), "at timestamp, n long", "at", merge=add_up)
+    assert table.read(spark).collect() == []
+    days = [datetime(2026, 3, 1), datetime(2027, 3, 1)]
+    for number in range(12):
+        # each batch has one row of one day, the sixth has none
+        rows = [] if number == 5 else [(days[number == 11], 1 << number)]
+        table.add(spark.createDataFrame(rows, table.schema), number)
+        if number == 9:
+            table.add(spark.createDataFrame(rows, table.schema), number)  # run again after a failure
+    everything = sum(1 << n for n in range(12) if n != 5)
+    assert table.read(spark).agg(F.sum("n")).first()[0] == everything
+    old = table.read(spark, spans=["2026-03-01"])
+    assert old.agg(F.sum("n")).first()[0] == everything - (1 << 11)
+    assert len(old.inputFiles()) == 2  # ten merged batches and one more
+    assert len(table.read(spark, spans=["2027-03-01"]).inputFiles()) == 1
+    assert table.read(spark, spans=["2026-12-24"]).collect() == []
+
+
+def test_a_late_event_touches_its_own_day_alone(spark):
+    # Made-up traffic: /x is slow from just before midnight on; /y is seen on other days too.
+    midnight = datetime(2026, 3, 10)
+    root, second, day = fresh_dir(spark, "detect-late"), timedelta(seconds=1), timedelta(days=1)
+    incidents = spark.createDataFrame([], INCIDENT_LOG)
+
+    def arrive(number, events):
+        rows = [(at, e, "GET", 200, ms, 1, 1.0, "u", "s", 1.0, "c", None) for e, at, ms in events]
+        spark.createDataFrame(rows, REQUEST_EVENTS).write.parquet(f"{root}/live/request_events.parquet-{number}")
+        events = read_stream(spark, f"{root}/live", "request_events")
+        sd.start_detect(events, incidents, f"{root}/out", f"{root}/ck", available_now=True).awaitTermination()
+        kept = spark.read.parquet(f"{root}/out/readings")
+        files = {file for file in kept.inputFiles()}
+        return sorted((r.endpoint, r.fired_at) for r in sd.read_firings(spark, f"{root}/out").collect()), files
+
+    fired, _ = arrive(0, [("/x", midnight - 15 * second, 9000.0), ("/y", midnight - 5 * day, 1.0), ("/y", midnight + 3 * day, 1.0)])
+    assert fired == [("/x", midnight + 10 * second)]  # the third strike in a row, two of them before midnight
+    fired, before = arrive(1, [("/y", midnight + 4 * day, 1.0)])
+    assert fired == [("/x", midnight + 10 * second)]
+    fired, after = arrive(2, [("/y", midnight - 5 * day + 60 * second, 9000.0)])
+    assert fired == [("/x", midnight + 10 * second), ("/y", midnight - 5 * day + 80 * second)]
+    days = {file.split("day=")[1][:10] for file in before - after}
+    assert days == {"2026-03-05", "2026-03-14"}  # its own day, and the newest one, which is still open
