@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +92,9 @@ def count_links(links: np.ndarray) -> np.ndarray:
 #: A text without tokens: its tokens on both sides, its groups, these as text, and its links.
 NOTHING = (0, 0, 0, "", np.zeros((0, 2), dtype=np.int64))
 
+#: A word whose bytes one side does not give back.
+LOST = ()
+
 
 class Aligner:
     """Aligns texts under a byte-level BPE tokenizer and a sentence-piece model.
@@ -116,8 +118,8 @@ class Aligner:
         ]
         self.sizes = [np.array(list(map(len, side))) for side in (self.first_bytes, self.second_bytes)]
         self.written = [f"{i}{mark}" for i in range(max(map(len, self.sizes))) for mark in ",|;\n"]
-        self.known: dict[str, tuple[str, bytes, bytes] | None] = {}
-        self.older: dict[str, tuple[str, bytes, bytes] | None] = {}
+        self.known: dict[str, tuple] = {}
+        self.older: dict[str, tuple] = {}
 
     def _write(self, a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, last: np.ndarray) -> str:
         """Groups as text: commas between ids, a bar between sides, semicolons between groups.
@@ -133,21 +135,24 @@ class Aligner:
         out[np.arange(len(b)) + np.repeat(i[1:], np.diff(j))] = b
         return "".join(map(self.written.__getitem__, out.tolist()))
 
-    def _align_new(self, words: list[str]) -> list[tuple[str, bytes, bytes] | None]:
+    def _align_new(self, words: list[str]) -> list[tuple]:
         """Groups as text, links and counts of words that follow a space.
 
-        Several words are aligned as one sequence and told apart after.  None for a word whose
-        bytes either side loses.
+        Several words are encoded as one text, which is faster, and told apart after.  They
+        neither start nor end with white space.  ``LOST`` for a word whose bytes either side
+        loses.
         """
-        texts = [f" {word}" for word in words]
-        first = [e.ids for e in self.first.encode_batch_fast(texts, add_special_tokens=False)]
-        second = self.second.encode(words, num_threads=1)
-        a, b = (np.array(list(chain.from_iterable(side))) for side in (first, second))
-        same = [b"".join(map(side.__getitem__, ids.tolist())) for side, ids in ((self.first_bytes, a), (self.second_bytes, b))]
-        if not same[0] == same[1] == "".join(texts).encode():
-            return [part for word in words for part in self._align_new([word])] if len(words) > 1 else [None]
-        i, j = shared_cuts(np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b]))
-        ends = [np.cumsum(list(map(len, side))) for side in (first, second)]
+        text = f" {' '.join(words)}"
+        first = self.first.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        second = self.second.encode(text[1:], num_threads=1)
+        same = [b"".join(map(side.__getitem__, ids)) for side, ids in ((self.first_bytes, first), (self.second_bytes, second))]
+        if not same[0] == same[1] == text.encode():
+            return [part for word in words for part in self._align_new([word])] if len(words) > 1 else [LOST]
+        a, b = np.array(first), np.array(second)
+        at = [np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])]
+        i, j = shared_cuts(*at)
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        ends = [np.searchsorted(side, word_ends) + 1 for side in at]
         groups = self._write(a, b, i, j, ends[1] - 1).split("\n")
         links, each = list_links(a, b, i, j)
         until = np.cumsum(each)[ends[0] - 1] * 16
@@ -159,18 +164,23 @@ class Aligner:
             for text, start, end, at in zip(groups, [0, *until.tolist()], until.tolist(), count(0, 24))
         ]
 
-    def _align_words(self, words: set[str]) -> dict[str, tuple[str, bytes, bytes] | None]:
+    def _align_words(self, words: list[str]) -> list[tuple]:
         """Align words that follow a space, remembering the short ones."""
-        found = {word: self.known[word] for word in words & self.known.keys()}
-        again = {word: self.older[word] for word in (words - found.keys()) & self.older.keys()}
-        new = words - found.keys() - again.keys()
-        long = {word for word in new if len(word) > REMEMBERED_CHARS}
-        if short := list(new - long):
-            again |= zip(short, self._align_new(short))
+        parts = list(map(self.known.get, words))
+        missing = {word for word, part in zip(words, parts) if part is None}
+        if not missing:
+            return parts
+        found = {word: self.older[word] for word in missing & self.older.keys()}
+        new = missing - found.keys()
+        # only the ends of a text can have words with white space around them
+        alone = {word for word in new if len(word) > REMEMBERED_CHARS or not word or word[0].isspace() or word[-1].isspace()}
+        if short := list(new - alone):
+            found |= zip(short, self._align_new(short))
         if len(self.known) >= REMEMBERED:
             self.known, self.older = {}, self.known
-        self.known |= again
-        return found | again | {word: self._align_new([word])[0] for word in long}
+        self.known |= found
+        found |= {word: self._align_new([word])[0] for word in alone}
+        return [found[word] if part is None else part for word, part in zip(words, parts)]
 
     def align(self, text: str) -> tuple:
         """Align a whole text; nothing if either side does not give its bytes back."""
@@ -178,11 +188,9 @@ class Aligner:
         while at < len(text):
             cut = _CUT.search(text, at + PIECE_CHARS)
             end = cut.start() if cut else len(text)
-            words = _CUT.split(text[at:end])
-            aligned = self._align_words(set(words))
-            if None in aligned.values():
+            parts = self._align_words(_CUT.split(text[at:end]))
+            if not all(parts):
                 return NOTHING
-            parts = [aligned[word] for word in words]
             groups.append(";".join([part[0] for part in parts]))
             links.append(count_links(np.frombuffer(b"".join([part[1] for part in parts]), dtype=np.int64).reshape(-1, 2)))
             counts.append(np.frombuffer(b"".join([part[2] for part in parts]), dtype=np.int64).reshape(-1, 3).sum(axis=0))
