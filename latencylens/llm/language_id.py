@@ -102,7 +102,7 @@ def learn_languages(documents: DataFrame, id_col: str, text_col: str, lang_col:
         return fit([], np.zeros((0, SIZE), dtype=np.float32))
     quota = max(1, sample_rows // len(counts))
     shares = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, quota / n))])
-    sample = rows.where(share_of_rows(F.col("id"), shares[F.col("lang")])).where(F.col("text").rlike(r"\p{L}"))
+    sample = rows.where(share_of_rows(shares[F.col("lang")], F.col("id"), F.col("text"))).where(F.col("text").rlike(r"\p{L}"))
     return fit(*sample_features(sample.select("lang", "text"), "lang", letter_profiles))
 
 

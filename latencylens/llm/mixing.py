@@ -71,14 +71,17 @@ def mix_sources(
     floor(rate) times, plus once more with a chance equal to the fraction.  The draws are
     seeded by hashes of the ids, so reruns agree, and made so that a source's total stays
     near its target (see ``draw_copies``).  Rows with a null source form one source; empty
-    and null texts have size 0; a row with a null id draws like any other, and repeated
+    and null texts have size 0; rows without ids draw by their texts, and repeated
     rows share a chance but not always the number.
 
     Returns id, source, size, source_size, target, copies and taken (size * copies).
     """
     sized = settle(
         documents.select(
-            F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")
+            F.col(id_col).alias("id"),
+            F.col(source_col).alias("source"),
+            word_count(F.col(text_col)).alias("size"),
+            F.xxhash64(id_col, text_col).alias("key"),
         )
     )
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
@@ -86,11 +89,13 @@ def mix_sources(
         F.col("source").alias("of"), "source_size", "target", F.ceil(F.col("documents") / CHUNK).alias("chunks")
     )
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    chance = F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    drawn_by = F.when(F.col("id").isNull(), F.xxhash64("key", F.lit(seed + 1))).otherwise(F.xxhash64("id", F.lit(seed + 1)))
+    chance = F.pmod(drawn_by, F.lit(1 << 30)) / F.lit(float(1 << 30))
     rated = (
         sized.join(targets, F.col("source").eqNullSafe(F.col("of")))
         .drop("of")
-        .withColumns({"rate": rate, "draw": chance, "chunk": F.pmod(F.xxhash64("id", F.lit(seed)), "chunks")})
+        .withColumns({"rate": rate, "draw": chance, "chunk": F.pmod(F.xxhash64("key", F.lit(seed)), "chunks")})
+        .drop("key")
     )
     kept = ["id", "source", "size", "source_size", "target"]
     types = ", ".join(f"{name} {kind}" for name, kind in rated.select(*kept).dtypes)

@@ -108,10 +108,10 @@ def learn_quality(
         return 0.5
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(~held_out(F.col("id")))
     total = rows.agg(F.count("*")).first()[0]
-    good = known.where((F.col("label") == 1) & share_of_rows(F.col("id"), min(1.0, sample_rows / trusted)))
+    good = known.where((F.col("label") == 1) & share_of_rows(min(1.0, sample_rows / trusted), F.col("id")))
     # at most about sample_rows ids, so they can go to the texts
     good = rows.join(F.broadcast(good.select("id")), "id", "left_semi")
-    web = rows.where(share_of_rows(F.concat_ws(" ", F.lit("web"), "id"), min(1.0, sample_rows / max(1, total))))
+    web = rows.where(share_of_rows(min(1.0, sample_rows / max(1, total)), F.lit("web"), F.col("id"), F.col("text")))
     sample = good.select(F.lit(True).alias("trusted"), "text").union(web.select(F.lit(False), "text"))
     kinds, data = sample_features(sample, "trusted", shape_features)
     kinds = np.array(kinds, dtype=bool)

@@ -76,9 +76,12 @@ def sample_features(
     return table[label].to_pylist(), np.stack(rows) if rows else np.zeros((0, 1), dtype=np.float32)
 
 
-def share_of_rows(key: Column, share: Column | float) -> Column:
-    """True for about ``share`` of the rows, always the same ones, chosen by a hash of ``key``."""
-    return F.pmod(F.xxhash64(key), F.lit(1 << 20)) < F.lit(float(1 << 20)) * share
+def share_of_rows(share: Column | float, *key: Column) -> Column:
+    """True for about ``share`` of the rows, always the same ones, chosen by a hash of ``key``.
+
+    Rows with an equal key are chosen together, so it holds the text where ids may be missing.
+    """
+    return F.pmod(F.xxhash64(*key), F.lit(1 << 20)) < F.lit(float(1 << 20)) * share
 
 
 def held_out(key: Column) -> Column:

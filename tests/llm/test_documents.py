@@ -8,6 +8,7 @@ import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from latencylens.llm.components import connected_components
 from latencylens.llm.decontamination import find_contamination
@@ -188,3 +189,11 @@ def test_mix_comes_near_its_targets_and_agrees_on_reruns(spark):
         assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.02)
     assert set(rows) == set(mix_sources(docs.repartition(5)).collect())
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_mix_of_documents_without_ids_comes_near_its_target(spark):
+    docs = spark.range(12_000).select(
+        F.lit(None).cast("long").alias("doc_id"), F.lit("a").alias("source"), F.concat(F.lit("made up "), "id").alias("text")
+    )
+    copies = {row["copies"]: row["count"] for row in mix_sources(docs).groupBy("copies").count().collect()}
+    assert copies.keys() == {1, 2} and abs(copies[2] - 6_000) < 20

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from latencylens.llm.language_id import identify_languages
 from latencylens.llm.quality import score_quality
+from latencylens.llm.texts import share_of_rows
 
 ODD = [(-1, None), (-2, ""), (-3, "12 -- 7"), (-4, "é"), (-5, "the of and " * 200_000)]
 
@@ -54,3 +55,8 @@ def test_quality_with_one_kind_of_labels(spark):
     good = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
     assert {r.score for r in score_quality(docs, good).collect()} == {1.0}
     assert {r.score for r in score_quality(docs, good.limit(0)).collect()} == {0.5}
+
+
+def test_a_sample_of_rows_without_ids_keeps_its_size(spark):
+    rows = spark.range(10_000).select(F.lit(None).cast("long").alias("id"), F.concat(F.lit("text "), "id").alias("text"))
+    assert 50 < rows.where(share_of_rows(0.01, F.col("id"), F.col("text"))).count() < 150
