@@ -19,6 +19,8 @@ SLOWDOWN_FACTOR = 2.0
 REGRESSION_START_MIN = 15
 FALLBACK_USER_THRESHOLD_MS = 100.0
 SLOW_FACTOR_USERS = 2.0
+MINUTE_US = 60_000_000
+STRETCH_US = 10_000_000
 
 
 def open_incidents(incidents: DataFrame, regressions: DataFrame) -> DataFrame:
@@ -161,43 +163,60 @@ def _minutes(n: int) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(n))
 
 
-def blast_radius(incidents: DataFrame, events: DataFrame) -> DataFrame:
-    """Per incident: other endpoints whose 3 min mean exceeds twice their 20 min mean.
+def slow_spells(events: DataFrame) -> DataFrame:
+    """When each endpoint's 3 min mean exceeds twice its 20 min mean: spells ``[start, end)`` in microseconds.
 
-    ``all_endpoints_affected`` is true when at least one other endpoint slowed.
-    Events are joined to incidents on the minutes of each 30 min window, then summed
-    per (incident, endpoint) with window flags.
+    An event enters both means at its time and leaves them 3 and 20 minutes later; between such
+    moments nothing changes.  Running totals over the moments, in decimal arithmetic so that what
+    leaves cancels exactly, give the means at any time.  Each hour is totalled by itself, with the
+    events of the 20 minutes before it.
     """
-    points = incidents.select("incident_id", F.col("endpoint").alias("incident_endpoint"), F.col("started_at").alias("t"))
-    minutes = points.withColumn(
-        "_minute",
-        F.explode(
-            F.sequence(
-                F.date_trunc("minute", F.col("t") - _minutes(30)),
-                F.date_trunc("minute", F.col("t")),
-                _minutes(1),
-            )
-        ),
+    at, value, one = F.col("at"), F.col("value"), F.lit(1)
+    hours = F.sequence(
+        F.date_trunc("hour", "timestamp"), F.date_trunc("hour", F.col("timestamp") + _minutes(20)), F.expr("interval 1 hour")
     )
-    ev = events.select("endpoint", "timestamp", "latency_ms", "status_code").withColumn(
-        "_minute", F.date_trunc("minute", "timestamp")
+
+    def change(minutes: int, n3: Column, n20: Column) -> Column:
+        return F.struct((at + minutes * MINUTE_US).alias("start"), n3.alias("n3"), n20.alias("n20"))
+
+    changes = (
+        events.filter((F.col("status_code") < 500) & F.col("latency_ms").isNotNull())
+        .select("endpoint", F.explode(hours).alias("hour"), F.unix_micros("timestamp").alias("at"), "latency_ms")
+        .withColumn("hour", F.unix_micros("hour"))
+        .repartition("endpoint", "hour")
+        .select("endpoint", "hour", F.col("latency_ms").cast("decimal(28,9)").alias("value"),
+                F.inline(F.array(change(0, one, one), change(3, -one, F.lit(0)), change(20, F.lit(0), -one))))
     )
-    joined = (
-        minutes.join(ev, "_minute")
-        .filter((F.col("timestamp") > F.col("t") - _minutes(30)) & (F.col("timestamp") <= F.col("t")))
-        .filter(F.col("endpoint") != F.col("incident_endpoint"))
+    moments = Window.partitionBy("endpoint", "hour").orderBy("start")
+
+    def mean(n: str) -> Column:
+        total = F.sum(F.when(F.col(n) > 0, value).when(F.col(n) < 0, -value)).over(moments)
+        return F.coalesce(F.try_divide(total.cast("double"), F.sum(n).over(moments)), F.lit(0.0))
+
+    return (
+        changes.select("endpoint", "hour", "start", F.lead("start").over(moments).alias("end"), mean("n3").alias("m3"), mean("n20").alias("m20"))
+        .filter((F.col("m20") > 0) & (F.col("m3") > SLOWDOWN_FACTOR * F.col("m20")))
+        .select("endpoint", F.greatest("start", "hour").alias("start"), F.least("end", F.col("hour") + 60 * MINUTE_US).alias("end"))
+        .filter(F.col("start") < F.col("end"))
     )
-    ok = F.col("status_code") < 500
 
-    def mean_within(n: int) -> Column:
-        inside = ok & (F.col("timestamp") > F.col("t") - _minutes(n))
-        return F.coalesce(F.avg(F.when(inside, F.col("latency_ms"))), F.lit(0.0))
 
-    per_endpoint = joined.groupBy("incident_id", "endpoint").agg(
-        mean_within(3).alias("m3"), mean_within(20).alias("m20")
+def blast_radius(incidents: DataFrame, events: DataFrame) -> DataFrame:
+    """Per incident: other endpoints whose 3 min mean exceeds twice their 20 min mean.
+
+    ``all_endpoints_affected`` is true when at least one other endpoint slowed.
+    Incidents meet the slow spells of endpoints, never their events, on stretches of 10 seconds.
+    """
+    t = F.col("t")
+    points = incidents.select("incident_id", F.col("endpoint").alias("incident_endpoint"), F.unix_micros("started_at").alias("t"))
+    stretch = F.sequence(F.floor(F.col("start") / STRETCH_US), F.floor((F.col("end") - 1) / STRETCH_US))
+    lists = (
+        points.withColumn("stretch", F.floor(t / STRETCH_US))
+        .join(slow_spells(events).withColumn("stretch", F.explode(stretch)), "stretch")
+        .filter((t >= F.col("start")) & (t < F.col("end")) & (F.col("endpoint") != F.col("incident_endpoint")))
+        .groupBy("incident_id")
+        .agg(F.sort_array(F.collect_set("endpoint")).alias("slowed_endpoints"))
     )
-    slowed = per_endpoint.filter((F.col("m20") > 0) & (F.col("m3") > SLOWDOWN_FACTOR * F.col("m20")))
-    lists = slowed.groupBy("incident_id").agg(F.sort_array(F.collect_list("endpoint")).alias("slowed_endpoints"))
     return (
         incidents.select("incident_id")
         .join(lists, "incident_id", "left")

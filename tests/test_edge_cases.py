@@ -113,6 +113,21 @@ def test_characterize_single_commit(spark):
     assert row.commit_sha == "A"
 
 
+def test_endpoints_are_slow_in_spells(spark):
+    """A 3 min mean above twice the 20 min mean lasts from one request until means change again."""
+    fast = [(600 + i, "/a", 200, 10, 1, "u", "A") for i in range(9)]
+    e = ev(spark, [*fast, (60, "/a", 200, 1000, 1, "u", "A"), (60, "/b", 500, 1000, 1, "u", "A"), (60, "/c", 200, 7, 1, "u", "A")])
+    us = int(T.timestamp()) * 1_000_000
+    spells = sorted((r.endpoint, r.start - us, r.end - us) for r in ic.slow_spells(e).collect())
+    assert spells == [("/a", -60_000_000, 0), ("/a", 0, 120_000_000)]  # hours are totalled by themselves
+    starts = {"before": -61, "first": -60, "last": 119, "after": 120}
+    rows = [(k, "/x", (T + timedelta(seconds=s)).replace(tzinfo=None)) for k, s in starts.items()]
+    rows.append(("own", "/a", T.replace(tzinfo=None)))
+    inc = spark.createDataFrame(rows, "incident_id string, endpoint string, started_at timestamp")
+    got = {r.incident_id: r.slowed_endpoints for r in ic.blast_radius(inc, e).collect()}
+    assert got == {"before": [], "first": ["/a"], "last": ["/a"], "after": [], "own": []}
+
+
 def test_recovery_checks(spark):
     deploy = spark.createDataFrame(
         [("i1", "/a", T.replace(tzinfo=None), True, 10.0), ("i2", "/quiet", T.replace(tzinfo=None), True, 10.0)],
