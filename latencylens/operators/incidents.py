@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from latencylens.functions.numeric import half_up, rounded_ratio, whole_text
 from latencylens.operators.detection import window_join
-from latencylens.operators.metrics import excluding_suspect
 from latencylens.schemas import INCIDENT_LOG
+from latencylens.session import settle
 
 INCIDENT_COLUMNS = [f.name for f in INCIDENT_LOG.fields]
 SIMILAR_LIMIT = 5
@@ -233,27 +233,21 @@ def _multiplier(after: str, before: str) -> Column:
     return F.when(F.col(before) == 0, F.lit(1.0)).otherwise(half_up(F.col(after) / F.col(before), 1))
 
 
-def characterize(incidents: DataFrame, events: DataFrame) -> DataFrame:
-    """Before-versus-after figures, multipliers, start time and affected users per incident.
+def _window_parts(events: DataFrame) -> DataFrame:
+    """Sums per endpoint and commit over whole minutes, whole seconds and single moments.
 
-    ``t`` is the incident start.  Before: means over ``(t - 30 min, t]`` of every commit
-    other than the suspect.  After: ``(t - 3 min, t]``; latency of non-5xx requests,
-    database time and memory as plain means, queries as the latest minute's rounded
-    mean.  Users: requests in ``(t - 15 min, t]`` slower than twice the before-latency
-    (100 ms when it is 0).
+    A window needs only a few of them, however many events it holds.
     """
-    points = incidents.select("incident_id", "endpoint", F.col("started_at").alias("t"))
-    ev = events.select("endpoint", "timestamp", "latency_ms", "db_query_count", "db_query_time_ms", "memory_mb",
-                       "status_code", "commit_sha", "user_id")
-    joined = window_join(points, ev, "t", 30)
-    keys = ["incident_id"]
-    recent = F.col("timestamp") > F.col("t") - _minutes(3)
     ok = F.col("status_code") < 500
-    # one pass over the joined rows: sums per (incident, commit, minute) serve the
-    # before figures, the after figures and the latest-minute query mean
-    sums = (
-        joined.withColumn("minute", F.date_trunc("minute", "timestamp"))
-        .groupBy("incident_id", "commit_sha", "minute")
+    minute, second = (F.date_trunc(unit, "timestamp") for unit in ("minute", "second"))
+    no_moment = F.lit(None).cast("timestamp")
+    parts = [
+        F.struct(F.lit(size).alias("size"), start.alias("part"), moment.alias("moment"))
+        for size, start, moment in ((60, minute, no_moment), (1, second, no_moment), (0, second, F.col("timestamp")))
+    ]
+    return (
+        events.select("*", F.inline(F.array(*parts)))
+        .groupBy("endpoint", "size", "part", "moment", "commit_sha")
         .agg(
             F.min("timestamp").alias("first_seen"),
             F.count(F.lit(1)).alias("n"),
@@ -261,66 +255,101 @@ def characterize(incidents: DataFrame, events: DataFrame) -> DataFrame:
             F.sum("db_query_count").alias("query_sum"),
             F.sum("db_query_time_ms").alias("db_time_sum"),
             F.sum("memory_mb").alias("memory_sum"),
-            F.sum(F.when(recent & ok, F.col("latency_ms"))).alias("a_ok_latency"),
-            F.count_if(recent & ok).alias("a_ok_n"),
-            F.sum(F.when(recent, F.col("db_query_time_ms"))).alias("a_db_time"),
-            F.sum(F.when(recent, F.col("memory_mb"))).alias("a_memory"),
-            F.sum(F.when(recent, F.col("db_query_count"))).alias("a_queries"),
-            F.count_if(recent).alias("a_n"),
+            F.sum(F.when(ok, F.col("latency_ms"))).alias("ok_latency"),
+            F.count_if(ok).alias("ok_n"),
         )
     )
-    per_commit = sums.groupBy("incident_id", "commit_sha").agg(
-        F.min("first_seen").alias("first_seen"),
-        *[F.sum(c).alias(c) for c in ("n", "latency_sum", "query_sum", "db_time_sum", "memory_sum")],
-    )
-    before = excluding_suspect(per_commit, keys)
 
-    def mean(total: str, count: str) -> Column:
-        return F.coalesce(F.try_divide(F.sum(total), F.sum(count)), F.lit(0.0))
 
-    after = sums.groupBy("incident_id").agg(
-        mean("a_ok_latency", "a_ok_n").alias("latency_after_ms"),
-        mean("a_db_time", "a_n").alias("db_time_after_ms"),
-        mean("a_memory", "a_n").alias("memory_after_mb"),
+def _parts_of_window(t: Column) -> Column:
+    """A row ``(size, part)`` for each part that ``(t - 30 min, t]`` is made of, cut at ``t - 3 min`` too.
+
+    The three cuts lie at the same second of their minutes: those minutes are taken by the
+    second, and the seconds of the cuts by the moment.
+    """
+    cuts = [t - _minutes(n) for n in (30, 3, 0)]
+    starts = [F.date_trunc("minute", c) for c in cuts]
+    edges = F.array(*[F.date_trunc("second", c) for c in cuts])
+    a_second = F.expr("interval 1 second")
+    minutes = F.array_except(F.sequence(starts[0], starts[2], _minutes(1)), F.array(*starts))
+    seconds = F.flatten(F.array(*[F.sequence(s, s + F.expr("interval 59 seconds"), a_second) for s in starts]))
+
+    def sized(size: int, starts: Column) -> Column:
+        return F.transform(starts, lambda x: F.struct(F.lit(size).alias("size"), x.alias("part")))
+
+    return F.inline(F.concat(sized(60, minutes), sized(1, F.array_except(seconds, edges)), sized(0, edges)))
+
+
+def characterize(incidents: DataFrame, events: DataFrame) -> DataFrame:
+    """Before-versus-after figures, multipliers, start time and affected users per incident.
+
+    ``t`` is the incident start.  Before: means over ``(t - 30 min, t]`` of every commit
+    other than the suspect.  After: ``(t - 3 min, t]``; latency of non-5xx requests,
+    database time and memory as plain means, queries as the latest minute's rounded
+    mean.  Users: requests in ``(t - 15 min, t]`` slower than twice the before-latency
+    (100 ms when it is 0).
+
+    Windows are put together from sums, so a busy endpoint's events are summed once, not per incident.
+    """
+    points = incidents.select("incident_id", "endpoint", F.col("started_at").alias("t"))
+    recent = F.col("first_seen") > F.col("t") - _minutes(3)
+    # sums per (incident, commit, minute) serve the before figures, the after figures
+    # and the latest-minute query mean
+    sums = (
+        points.select("*", _parts_of_window(F.col("t")))
+        .join(_window_parts(events), ["endpoint", "size", "part"])
+        .filter((F.col("first_seen") > F.col("t") - _minutes(30)) & (F.col("first_seen") <= F.col("t")))
+        .groupBy("incident_id", "commit_sha", F.date_trunc("minute", "part").alias("minute"))
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            *[F.sum(c).alias(c) for c in ("n", "latency_sum", "query_sum", "db_time_sum", "memory_sum")],
+            *[
+                F.sum(F.when(recent, F.col(c))).alias(name)
+                for name, c in (("a_ok_latency", "ok_latency"), ("a_ok_n", "ok_n"), ("a_db_time", "db_time_sum"),
+                                ("a_memory", "memory_sum"), ("a_queries", "query_sum"), ("a_n", "n"))
+            ],
+        )
     )
-    latest_minute = (
-        sums.filter(F.col("a_n") > 0)
-        .groupBy("incident_id", "minute")
-        .agg(rounded_ratio(F.sum("a_queries"), F.sum("a_n"), 1).alias("q"))
-        .groupBy("incident_id")
-        .agg(F.max_by("q", "minute").alias("query_count_after"))
+    per_incident, per_commit = Window.partitionBy("incident_id"), Window.partitionBy("incident_id", "commit_sha")
+    marked = (
+        sums.withColumn("commit_seen", F.min("first_seen").over(per_commit))
+        .withColumn("suspect", F.max(F.struct("commit_seen", "commit_sha")).over(per_incident)["commit_sha"])
+        .withColumn("latest", F.max(F.when(F.col("a_n") > 0, F.col("minute"))).over(per_incident))
     )
-    base = (
-        points.join(before, "incident_id", "left")
-        .join(after, "incident_id", "left")
-        .join(latest_minute, "incident_id", "left")
-        .select(
+
+    def mean(total: str, count: str, rows: Column = F.lit(True)) -> Column:
+        return F.try_divide(*[F.sum(F.when(rows, F.col(c))) for c in (total, count)])
+
+    other, latest = F.col("commit_sha") != F.col("suspect"), F.col("minute") == F.col("latest")
+    figures = {
+        "latency_before_ms": mean("latency_sum", "n", other),
+        "latency_after_ms": mean("a_ok_latency", "a_ok_n"),
+        "query_count_before": mean("query_sum", "n", other),
+        "query_count_after": rounded_ratio(*[F.sum(F.when(latest, F.col(c))) for c in ("a_queries", "a_n")], 1),
+        "db_time_before_ms": mean("db_time_sum", "n", other),
+        "db_time_after_ms": mean("a_db_time", "a_n"),
+        "memory_before_mb": mean("memory_sum", "n", other),
+        "memory_after_mb": mean("a_memory", "a_n"),
+    }
+    found = marked.groupBy("incident_id").agg(F.max("suspect").alias("suspect"), *[x.alias(c) for c, x in figures.items()])
+    # read twice below, one row per incident
+    base = settle(
+        points.join(found, "incident_id", "left").select(
             "incident_id",
+            "endpoint",
             "t",
-            F.coalesce("suspect_commit", F.lit("unknown")).alias("commit_sha"),
-            F.coalesce("avg_latency_ms", F.lit(0.0)).alias("latency_before_ms"),
-            F.coalesce("latency_after_ms", F.lit(0.0)).alias("latency_after_ms"),
-            F.coalesce("avg_query_count", F.lit(0.0)).alias("query_count_before"),
-            F.coalesce("query_count_after", F.lit(0.0)).alias("query_count_after"),
-            F.coalesce("avg_db_time_ms", F.lit(0.0)).alias("db_time_before_ms"),
-            F.coalesce("db_time_after_ms", F.lit(0.0)).alias("db_time_after_ms"),
-            F.coalesce("avg_memory_mb", F.lit(0.0)).alias("memory_before_mb"),
-            F.coalesce("memory_after_mb", F.lit(0.0)).alias("memory_after_mb"),
+            F.coalesce("suspect", F.lit("unknown")).alias("commit_sha"),
+            *[F.coalesce(c, F.lit(0.0)).alias(c) for c in figures],
         )
     )
     threshold = F.when(F.col("latency_before_ms") == 0, F.lit(FALLBACK_USER_THRESHOLD_MS)).otherwise(
         F.lit(SLOW_FACTOR_USERS) * F.col("latency_before_ms")
     )
-    users = (
-        joined.filter(F.col("timestamp") > F.col("t") - _minutes(REGRESSION_START_MIN))
-        .select("incident_id", "user_id", "latency_ms")
-        .join(base.select("incident_id", threshold.alias("thr")), "incident_id")
-        .filter(F.col("latency_ms") > F.col("thr"))
-        .select("incident_id", "user_id")
-        .distinct()
-        .groupBy("incident_id")
-        .agg(F.sort_array(F.collect_list("user_id")).alias("affected_user_ids"))
-    )
+    slow = window_join(
+        base.select("incident_id", "endpoint", "t", threshold.alias("thr")),
+        events.select("endpoint", "timestamp", "user_id", "latency_ms"), "t", REGRESSION_START_MIN,
+    ).filter(F.col("latency_ms") > F.col("thr"))
+    users = slow.groupBy("incident_id").agg(F.sort_array(F.collect_set("user_id")).alias("affected_user_ids"))
     return base.join(users, "incident_id", "left").select(
         "incident_id",
         "commit_sha",

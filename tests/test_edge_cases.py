@@ -113,6 +113,20 @@ def test_characterize_single_commit(spark):
     assert row.commit_sha == "A"
 
 
+def test_a_window_is_made_of_few_parts(spark):
+    """Thousands of requests reach an incident as the sums of a few minutes and seconds."""
+    at = T + timedelta(seconds=30)
+    many = [(s, "/a", 200, 10, 1, "u", "A") for s in range(0, 1740, 60) for _ in range(100)]
+    edges = [(1770, "/a", 200, 5000, 1, "u", "A"), (1769, "/a", 200, 20, 1, "u", "A"), (-30, "/a", 200, 90, 7, "v", "B"), (-31, "/a", 200, 5000, 1, "w", "B")]
+    e = ev(spark, many + edges)
+    assert ic._window_parts(e).filter("size = 60").count() == 31
+    inc = spark.createDataFrame([("i", "/a", at.replace(tzinfo=None))], "incident_id string, endpoint string, started_at timestamp")
+    row = ic.characterize(inc, e).first()
+    assert row.commit_sha == "B" and row.latency_before_ms == (2900 * 10 + 20) / 2901
+    assert row.latency_after_ms == (300 * 10 + 90) / 301 and row.query_count_after == 1.1
+    assert row.affected_user_ids == ["v"]
+
+
 def test_endpoints_are_slow_in_spells(spark):
     """A 3 min mean above twice the 20 min mean lasts from one request until means change again."""
     fast = [(600 + i, "/a", 200, 10, 1, "u", "A") for i in range(9)]
