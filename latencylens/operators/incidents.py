@@ -170,7 +170,11 @@ def slow_spells(events: DataFrame) -> DataFrame:
     moments nothing changes.  Running totals over the moments, in decimal arithmetic so that what
     leaves cancels exactly, give the means at any time.  Each hour is totalled by itself, with the
     events of the 20 minutes before it.
+
+    An event becomes three rows after the exchange, so the number of partitions is given: adaptive
+    execution would merge them by their size before that, and the sorts would spill.
     """
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     at, value, one = F.col("at"), F.col("value"), F.lit(1)
     hours = F.sequence(
         F.date_trunc("hour", "timestamp"), F.date_trunc("hour", F.col("timestamp") + _minutes(20)), F.expr("interval 1 hour")
@@ -183,7 +187,7 @@ def slow_spells(events: DataFrame) -> DataFrame:
         events.filter((F.col("status_code") < 500) & F.col("latency_ms").isNotNull())
         .select("endpoint", F.explode(hours).alias("hour"), F.unix_micros("timestamp").alias("at"), "latency_ms")
         .withColumn("hour", F.unix_micros("hour"))
-        .repartition("endpoint", "hour")
+        .repartition(partitions, "endpoint", "hour")
         .select("endpoint", "hour", F.col("latency_ms").cast("decimal(28,9)").alias("value"),
                 F.inline(F.array(change(0, one, one), change(3, -one, F.lit(0)), change(20, F.lit(0), -one))))
     )
@@ -234,50 +238,53 @@ def _multiplier(after: str, before: str) -> Column:
 
 
 def _window_parts(events: DataFrame) -> DataFrame:
-    """Sums per endpoint and commit over whole minutes, whole seconds and single moments.
+    """Sums per endpoint, minute and commit (``size`` 60), and the single events in the same columns (``size`` 0).
 
-    A window needs only a few of them, however many events it holds.
+    Both read one exchange of the events by endpoint and minute.
     """
     ok = F.col("status_code") < 500
-    minute, second = (F.date_trunc(unit, "timestamp") for unit in ("minute", "second"))
-    no_moment = F.lit(None).cast("timestamp")
-    parts = [
-        F.struct(F.lit(size).alias("size"), start.alias("part"), moment.alias("moment"))
-        for size, start, moment in ((60, minute, no_moment), (1, second, no_moment), (0, second, F.col("timestamp")))
-    ]
-    return (
-        events.select("*", F.inline(F.array(*parts)))
-        .groupBy("endpoint", "size", "part", "moment", "commit_sha")
-        .agg(
-            F.min("timestamp").alias("first_seen"),
-            F.count(F.lit(1)).alias("n"),
-            F.sum("latency_ms").alias("latency_sum"),
-            F.sum("db_query_count").alias("query_sum"),
-            F.sum("db_query_time_ms").alias("db_time_sum"),
-            F.sum("memory_mb").alias("memory_sum"),
-            F.sum(F.when(ok, F.col("latency_ms"))).alias("ok_latency"),
-            F.count_if(ok).alias("ok_n"),
+    rows = (
+        events.withColumn("minute", F.date_trunc("minute", "timestamp"))
+        .select("endpoint", "minute", "commit_sha", "timestamp", "status_code", "latency_ms", "db_query_count", "db_query_time_ms", "memory_mb")
+        .repartition("endpoint", "minute")
+        .select(
+            "endpoint",
+            "minute",
+            "commit_sha",
+            F.col("timestamp").alias("first_seen"),
+            F.lit(1).cast("long").alias("n"),
+            F.col("latency_ms").alias("latency_sum"),
+            F.col("db_query_count").cast("long").alias("query_sum"),
+            F.col("db_query_time_ms").alias("db_time_sum"),
+            F.col("memory_mb").alias("memory_sum"),
+            F.when(ok, F.col("latency_ms")).alias("ok_latency"),
+            F.when(ok, 1).otherwise(0).cast("long").alias("ok_n"),
         )
     )
+    sums = rows.groupBy("endpoint", "minute", "commit_sha").agg(
+        F.min("first_seen").alias("first_seen"), *[F.sum(c).alias(c) for c in rows.columns[4:]]
+    )
+    return sums.withColumn("size", F.lit(60)).unionByName(rows.withColumn("size", F.lit(0)))
 
 
-def _parts_of_window(t: Column) -> Column:
-    """A row ``(size, part)`` for each part that ``(t - 30 min, t]`` is made of, cut at ``t - 3 min`` too.
+def _window_sums(points: DataFrame, events: DataFrame) -> DataFrame:
+    """Sums that together make up ``(t - 30 min, t]`` of each point, none of them across ``t - 3 min``.
 
-    The three cuts lie at the same second of their minutes: those minutes are taken by the
-    second, and the seconds of the cuts by the moment.
+    Whole minutes are taken as sums; only the minutes of the three cuts are taken event by event.
     """
-    cuts = [t - _minutes(n) for n in (30, 3, 0)]
-    starts = [F.date_trunc("minute", c) for c in cuts]
-    edges = F.array(*[F.date_trunc("second", c) for c in cuts])
-    a_second = F.expr("interval 1 second")
-    minutes = F.array_except(F.sequence(starts[0], starts[2], _minutes(1)), F.array(*starts))
-    seconds = F.flatten(F.array(*[F.sequence(s, s + F.expr("interval 59 seconds"), a_second) for s in starts]))
-
-    def sized(size: int, starts: Column) -> Column:
-        return F.transform(starts, lambda x: F.struct(F.lit(size).alias("size"), x.alias("part")))
-
-    return F.inline(F.concat(sized(60, minutes), sized(1, F.array_except(seconds, edges)), sized(0, edges)))
+    t = F.col("t")
+    cuts = F.array(*[F.date_trunc("minute", t - _minutes(n)) for n in (30, 3, 0)])
+    whole = F.array_except(F.sequence(cuts[0], cuts[2], _minutes(1)), cuts)
+    parts = _window_parts(events)
+    return (
+        points.withColumn("minute", F.explode(whole))
+        .join(parts.filter("size = 60"), ["endpoint", "minute"])
+        .unionByName(
+            points.withColumn("minute", F.explode(cuts))
+            .join(parts.filter("size = 0"), ["endpoint", "minute"])
+            .filter((F.col("first_seen") > t - _minutes(30)) & (F.col("first_seen") <= t))
+        )
+    )
 
 
 def characterize(incidents: DataFrame, events: DataFrame) -> DataFrame:
@@ -289,17 +296,16 @@ def characterize(incidents: DataFrame, events: DataFrame) -> DataFrame:
     mean.  Users: requests in ``(t - 15 min, t]`` slower than twice the before-latency
     (100 ms when it is 0).
 
-    Windows are put together from sums, so a busy endpoint's events are summed once, not per incident.
+    Windows are put together from sums of minutes, so of a busy endpoint's events only those of the
+    minutes that a window cuts are read per incident.
     """
     points = incidents.select("incident_id", "endpoint", F.col("started_at").alias("t"))
     recent = F.col("first_seen") > F.col("t") - _minutes(3)
     # sums per (incident, commit, minute) serve the before figures, the after figures
     # and the latest-minute query mean
     sums = (
-        points.select("*", _parts_of_window(F.col("t")))
-        .join(_window_parts(events), ["endpoint", "size", "part"])
-        .filter((F.col("first_seen") > F.col("t") - _minutes(30)) & (F.col("first_seen") <= F.col("t")))
-        .groupBy("incident_id", "commit_sha", F.date_trunc("minute", "part").alias("minute"))
+        _window_sums(points, events)
+        .groupBy("incident_id", "commit_sha", "minute")
         .agg(
             F.min("first_seen").alias("first_seen"),
             *[F.sum(c).alias(c) for c in ("n", "latency_sum", "query_sum", "db_time_sum", "memory_sum")],
@@ -309,6 +315,7 @@ def characterize(incidents: DataFrame, events: DataFrame) -> DataFrame:
                                 ("a_memory", "memory_sum"), ("a_queries", "query_sum"), ("a_n", "n"))
             ],
         )
+        .repartition("incident_id")
     )
     per_incident, per_commit = Window.partitionBy("incident_id"), Window.partitionBy("incident_id", "commit_sha")
     marked = (
@@ -345,10 +352,16 @@ def characterize(incidents: DataFrame, events: DataFrame) -> DataFrame:
     threshold = F.when(F.col("latency_before_ms") == 0, F.lit(FALLBACK_USER_THRESHOLD_MS)).otherwise(
         F.lit(SLOW_FACTOR_USERS) * F.col("latency_before_ms")
     )
-    slow = window_join(
-        base.select("incident_id", "endpoint", "t", threshold.alias("thr")),
-        events.select("endpoint", "timestamp", "user_id", "latency_ms"), "t", REGRESSION_START_MIN,
-    ).filter(F.col("latency_ms") > F.col("thr"))
+    limits = base.select("incident_id", "endpoint", "t", threshold.alias("thr"))
+    # an event that is slow for no incident of its endpoint is left out before the exchange
+    lowest = limits.groupBy("endpoint").agg(F.min("thr").alias("lowest"))
+    slow_events = (
+        events.select("endpoint", "timestamp", "user_id", "latency_ms")
+        .join(F.broadcast(lowest), "endpoint")
+        .filter(F.col("latency_ms") > F.col("lowest"))
+        .drop("lowest")
+    )
+    slow = window_join(limits, slow_events, "t", REGRESSION_START_MIN).filter(F.col("latency_ms") > F.col("thr"))
     users = slow.groupBy("incident_id").agg(F.sort_array(F.collect_set("user_id")).alias("affected_user_ids"))
     return base.join(users, "incident_id", "left").select(
         "incident_id",

@@ -7,7 +7,9 @@ from datetime import datetime, timedelta
 import pytest
 
 from latencylens.functions.timewin import events_near, hour_spans
+from latencylens.operators import incidents as ic
 from latencylens.plans import incident_jobs, jobs, reports
+from latencylens.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapCoGroupsInPandas",
                 "FlatMapGroupsInPandas", "PythonUDF")
@@ -74,3 +76,16 @@ def test_only_the_hours_around_incidents_are_read(spark):
     hours = [datetime(2026, 1, 1, h) for h in (0, 1, 2, 5, 20)]
     assert [(a.hour, b.hour) for a, b in hour_spans(hours, 2)] == [(0, 6), (20, 21)]
     assert [(a.hour, b.hour) for a, b in hour_spans(hours, 9)] == [(0, 3), (5, 6), (20, 21)]
+
+
+def test_each_event_is_shuffled_once_for_the_windows_of_incidents(spark, sf001):
+    parts = ic._window_parts(read_table(spark, sf001, "request_events"))
+    parts.collect()
+    final = _plan(parts).split("== Initial Plan ==")[0]
+    assert "Generate" not in final  # no event becomes several rows on its way
+    assert final.count("- Exchange hashpartitioning") == 1 and "ReusedExchange" in final
+
+
+def test_sorts_of_slow_spells_are_not_merged_by_their_size_before_they_grow(spark, sf001):
+    plan = _plan(ic.slow_spells(read_table(spark, sf001, "request_events")))
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
