ingest_events: parse each payload once

Symptom: ingest_events used 2349 CPU seconds per GB of payloads, nearly all of it in one scan stage.
Evidence: The filter on valid rows was moved below the parsing, so its condition parsed the text again for every field it checks; the validation itself parsed each text three times.
Fix: A payload now gives one event or none, so no filter repeats the parsing. The text is parsed once (twice if it holds a closing bracket), its fields are taken in one pass, and white space and times are rewritten only where needed.
Effect: at 1 GB of input CPU 710 -> 244 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 58 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2705 -> 884 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 119 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 617 -> 299 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 49 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -33,6 +33,8 @@ _INT_TAGS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _ZONE = r"([Zz]|[+-]\d{2}(:?\d{2})?)?"
 _ISO_TIME = rf"^\d{{4}}-\d{{2}}-\d{{2}}([Tt ]\d{{2}}:\d{{2}}(:\d{{2}}([.,]\d+)?)?{_ZONE})?$"
 _ISO_BASIC = rf"^(\d{{4}})(\d{{2}})(\d{{2}})[Tt](\d{{2}})(\d{{2}})(\d{{2}})([.,]\d+)?{_ZONE}$"
+# The form that a cast reads as it is.
+_CAST_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
 
 def iso_timestamp(text: Column) -> Column:
@@ -44,26 +46,27 @@ def iso_timestamp(text: Column) -> Column:
     spaced = F.regexp_replace(text, _ISO_BASIC, "$1-$2-$3T$4:$5:$6$7$8")
     plain = F.regexp_replace(F.translate(spaced, "tz,", "TZ."), r"([+-]\d{2})(\d{2})$", "$1:$2")
     full = F.regexp_replace(plain, r"([T ]\d{2}:\d{2})(?=[Z+-]|$)", "$1:00")
-    return F.when(spaced.rlike(_ISO_TIME), full).try_cast("timestamp")
+    return F.when(text.rlike(_CAST_TIME), text).when(spaced.rlike(_ISO_TIME), full).try_cast("timestamp")
 
 
-def _one_value(text: Column) -> Column:
-    """True if the text is exactly one JSON value.
+def _is_one_value(text: Column, listed: Column) -> Column:
+    """True if the text is exactly one JSON value; ``listed`` is the parsed ``[text]``.
 
-    The parser ignores what follows the first value; inside brackets nothing can follow it,
-    and as the value of a key no second one can.
+    The parser ignores what follows the end of the list.  Only a ``]`` in the text can end the
+    list early; such a text must also parse as the value of a key.
     """
-    inside = [F.concat(F.lit(a), text, F.lit(b)) for a, b in (("[", "]"), ('{"v":', "}"))]
-    return F.try_parse_json(inside[0]).isNotNull() & F.try_parse_json(inside[1]).isNotNull()
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return alone & (~text.contains("]") | keyed.isNotNull())
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space, Unicode spaces and newlines included."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing white space, Unicode spaces and newlines included.
 
-
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
+    A text from brace to brace has none, so most payloads skip the search for it.
+    """
+    bare = c.startswith("{") & c.endswith("}")
+    return F.when(bare, c).otherwise(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def _tag(x: Column) -> Column:
@@ -97,23 +100,22 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     """Every payload row with typed event columns, ``received_at`` and ``reject_reason``.
 
     Valid rows have a null ``reject_reason``; rejected rows have null event columns.
-    ``has_timestamp`` tells whether the payload carried its own event time.  Each
-    field is extracted and its JSON type taken once, in its own projection, so later
-    checks reuse the columns instead of re-reading the variant.
+    ``has_timestamp`` tells whether the payload carried its own event time.  A payload is
+    parsed once, and its fields are taken in one pass over the object.
     """
-    text = strip_ws(F.col("value"))
-    staged = payloads.select("value", "received_at", text.alias("_text")).withColumn(
-        "_v", F.try_parse_json("_text")
-    )
     fields = STRING_FIELDS + INT_FIELDS + FLOAT_FIELDS + ["timestamp", "error_message"]
-    staged = staged.select(
-        "value",
-        "received_at",
-        "_text",
-        _tag(F.col("_v")).alias("_root"),
-        *[_field(F.col("_v"), n).alias(f"_f_{n}") for n in fields],
-    ).select(
-        "*", *[_tag(F.col(f"_f_{n}")).alias(f"_t_{n}") for n in fields]
+    as_object = f"struct<{', '.join(f'{n}: variant' for n in fields)}>"
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")))
+    staged = (
+        payloads.select("value", "received_at", strip_ws(F.col("value")).alias("_text"))
+        .withColumn("_listed", listed)
+        .select(
+            "value",
+            "received_at",
+            F.when(_is_one_value(F.col("_text"), F.col("_listed")), F.try_variant_get("_listed", "$[0]", as_object)).alias("_o"),
+        )
+        .select("value", "received_at", F.col("_o").isNotNull().alias("_is_object"), *[F.col(f"_o.{n}").alias(f"_f_{n}") for n in fields])
+        .select("*", *[_tag(F.col(f"_f_{n}")).alias(f"_t_{n}") for n in fields])
     )
 
     cols: dict[str, Column] = {}
@@ -129,11 +131,10 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     err_tag = F.col("_t_error_message")
     cols["error_message"] = F.when(err_tag == "STRING", F.try_variant_get(F.col("_f_error_message"), "$", "string"))
 
-    is_object = F.coalesce(F.col("_root").startswith("OBJECT") & _one_value(F.col("_text")), F.lit(False))
     typed = staged.select(
         "value",
         "received_at",
-        is_object.alias("_is_object"),
+        "_is_object",
         *[c.alias(n) for n, c in cols.items()],
         ts_tag.isNotNull().alias("_has_ts"),
         err_tag.alias("_err_tag"),
@@ -164,5 +165,10 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def ingest_events(payloads: DataFrame) -> DataFrame:
-    """Only the valid payloads, as request events."""
-    return validate_payloads(payloads).filter(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS)
+    """Only the valid payloads, as request events.
+
+    Each payload gives one event or none.  A filter on ``reject_reason`` would be moved before
+    the parsing and repeat it for every field that the reason looks at.
+    """
+    event = F.array(F.struct(*EVENT_COLUMNS))
+    return validate_payloads(payloads).select(F.inline(F.when(F.col("reject_reason").isNull(), event)))

@@ -195,13 +195,23 @@ def _payload(**fields) -> str:
     return json.dumps(event)
 
 
-@pytest.mark.parametrize("tail", ['{"x":1}', " junk}", ",1", ',"a":1}', "]", ',"v":{}'])
+@pytest.mark.parametrize("tail", ['{"x":1}', " junk}", ",1", ",null", ',"a":1}', "]", "],[1", "]}", "}", ',"v":{}'])
 def test_text_after_the_object_rejects(spark, tail):
     rows = [(_payload() + tail, datetime(2026, 3, 10))]
     found = validate_payloads(spark.createDataFrame(rows, "value string, received_at timestamp")).first()
     assert found.reject_reason == "not a JSON object"
 
 
+def test_brackets_in_texts_and_other_spellings_of_keys(spark):
+    # made-up payloads: a text may hold brackets, a key counts only as it is spelled
+    kept, renamed = _payload(error_message="list[0] }], {"), _payload().replace('"endpoint"', '"Endpoint"')
+    rows = [(v, datetime(2026, 3, 10)) for v in (kept, renamed, None, "{}")]
+    found = validate_payloads(spark.createDataFrame(rows, "value string, received_at timestamp")).collect()
+    assert found[0].error_message == "list[0] }], {"
+    missing = "endpoint: missing or null"
+    assert [r.reject_reason for r in found] == [None, missing, "not a JSON object", missing]
+
+
 def test_timestamps_are_iso_8601(spark):
     noon = datetime(2026, 3, 9, 12)
     texts = {

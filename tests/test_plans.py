@@ -42,6 +42,11 @@ def test_batch_metrics_run_without_python(spark, sf001, job):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+def test_payloads_are_not_parsed_again_for_every_field(spark, sf001):
+    # once as it is, and once more only if the text holds a bracket that could end it early
+    assert _plan(reports.ingest_events(spark, sf001)).count("parseJson") == 2
+
+
 def test_window_filter_reaches_the_scan(spark, sf001):
     df = jobs.recent_latency(spark, sf001)
     text = df._jdf.queryExecution().executedPlan().toString()
