baseline_drift: learn the hours of both refreshes once

Symptom: baseline_drift wrote 122 MB of shuffles for 0.05 GB of events.
Evidence: Its two refreshes share most of their week of history, and each counted the latencies of every endpoint and hour anew: two exchanges of about 1.3 million rows per refresh.
Fix: A week holds every hour of the week once, so the figures of a slot are those of its clock hour. They are now learned once for both refreshes, which still write and read their own versions. Refreshes without a common hour learn their own, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 368 -> 317 s, shuffle 1.25 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.18 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 1131 -> 622 s, shuffle 6.73 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.05 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 403 -> 370 MB; with hot keys, at 1 GB of input CPU 370 -> 268 s, shuffle 1.19 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.17 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -38,29 +38,23 @@ def history(events: DataFrame, as_of: datetime, hours_back: int = 168) -> DataFr
     return events.filter((F.col("timestamp") >= ts_lit(start)) & (F.col("timestamp") < ts_lit(end)))
 
 
-def endpoint_slots(events: DataFrame, as_of: datetime, hours_back: int = 168) -> DataFrame:
-    """Per endpoint of the history: its event count and the (at most 168) slots it has events in.
+def _slot_figures(events: DataFrame, **slot: Column) -> DataFrame:
+    """Mean and p95 latency, mean query count and sample size per endpoint and ``slot``.
 
     One aggregate, by slot and distinct latency, serves every figure.  The p95 is the sorted
     element at 0-based index ``floor(0.95 n)``, found by walking the running count of distinct
     latencies, so a slot of a hot endpoint never sorts its raw rows in one task.
     """
-    values = (
-        history(events, as_of, hours_back)
-        .groupBy(
-            "endpoint",
-            F.hour("timestamp").alias("hour_of_day"),
-            weekday_monday0(F.col("timestamp")).alias("day_of_week"),
-            "latency_ms",
-        )
-        .agg(F.count(F.lit(1)).alias("c"), F.sum("db_query_count").alias("queries"), F.count("db_query_count").alias("counted"))
+    values = events.groupBy("endpoint", *[c.alias(name) for name, c in slot.items()], "latency_ms").agg(
+        F.count(F.lit(1)).alias("c"), F.sum("db_query_count").alias("queries"), F.count("db_query_count").alias("counted")
     )
-    slot = Window.partitionBy(*SLOT_KEY)
-    running = slot.orderBy("latency_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    k = F.floor(F.sum("c").over(slot) * F.lit(0.95))
-    slots = (
+    key = ["endpoint", *slot]
+    whole = Window.partitionBy(*key)
+    running = whole.orderBy("latency_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    k = F.floor(F.sum("c").over(whole) * F.lit(0.95))
+    return (
         values.withColumn("above", F.sum("c").over(running) > k)
-        .groupBy(*SLOT_KEY)
+        .groupBy(*key)
         .agg(
             (F.sum(F.col("latency_ms") * F.col("c")) / F.sum("c")).alias("avg_latency_ms"),
             F.min(F.when(F.col("above"), F.col("latency_ms"))).alias("p95_latency_ms"),
@@ -68,6 +62,31 @@ def endpoint_slots(events: DataFrame, as_of: datetime, hours_back: int = 168) ->
             F.sum("c").alias("sample_size"),
         )
     )
+
+
+def hour_figures(events: DataFrame) -> DataFrame:
+    """Figures of every endpoint and clock hour, named ``timestamp``, for refreshes that share hours.
+
+    A week of history holds each hour of the week once, so the figures of a slot are those of
+    its clock hour in every refresh whose history has that hour.
+    """
+    return _slot_figures(events, timestamp=F.date_trunc("hour", "timestamp"))
+
+
+def endpoint_slots(
+    events: DataFrame, as_of: datetime, hours_back: int = 168, hours: DataFrame | None = None
+) -> DataFrame:
+    """Per endpoint of the history: its event count and the (at most 168) slots it has events in.
+
+    ``hours``, the ``hour_figures`` of at least this history, saves learning them from ``events``.
+    """
+    slot = {"hour_of_day": F.hour("timestamp"), "day_of_week": weekday_monday0(F.col("timestamp"))}
+    if hours is None:
+        slots = _slot_figures(history(events, as_of, hours_back), **slot)
+    elif hours_back > 168:
+        raise ValueError("a slot of more than a week of history has several clock hours")
+    else:
+        slots = history(hours, as_of, hours_back).withColumns(slot)
     figures = F.struct(*[c for c in BASELINE_COLUMNS if c not in ("endpoint", "last_updated")])
     return slots.groupBy("endpoint").agg(F.sum("sample_size").alias("endpoint_events"), F.collect_list(figures).alias("slots"))
 
@@ -115,14 +134,21 @@ def cold_start_baseline(
 
 
 def compute_baselines(
-    events: DataFrame, as_of: datetime, hours_back: int = 168, endpoints: DataFrame | None = None
+    events: DataFrame,
+    as_of: datetime,
+    hours_back: int = 168,
+    endpoints: DataFrame | None = None,
+    hours: DataFrame | None = None,
 ) -> DataFrame:
-    """Learned slots plus the default rows of thin endpoints for one refresh, from one pass over the history."""
+    """Learned slots plus the default rows of thin endpoints for one refresh, from one pass over the history.
+
+    ``hours`` are ``hour_figures`` of the history, where they are known already.
+    """
     known = endpoints if endpoints is not None else events.select("endpoint").distinct()
     *default, updated = default_baseline_columns(as_of)
     enough = F.coalesce(F.col("endpoint_events") >= MIN_ENDPOINT_EVENTS, F.lit(False))
     return (
-        known.join(endpoint_slots(events, as_of, hours_back), "endpoint", "left")
+        known.join(endpoint_slots(events, as_of, hours_back, hours), "endpoint", "left")
         .select("endpoint", F.inline(F.when(enough, _full_slots()).otherwise(F.array(F.struct(*default)))))
         .withColumn("last_updated", updated)
     )

@@ -178,10 +178,20 @@ def cold_start_baseline(spark: SparkSession, data_dir: str, as_of: datetime = DE
     return bl.cold_start_baseline(read_history(spark, data_dir, as_of), as_of, endpoints=endpoints)
 
 
-def _computed_baselines(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+def _computed_baselines(
+    spark: SparkSession, data_dir: str, as_of: datetime, hours: DataFrame | None = None
+) -> DataFrame:
     """One refresh: learned slots from the archive history, defaults for every thin endpoint."""
     endpoints = _events(spark, data_dir).select("endpoint").distinct()
-    return bl.compute_baselines(read_history(spark, data_dir, as_of), as_of, endpoints=endpoints)
+    return bl.compute_baselines(read_history(spark, data_dir, as_of), as_of, endpoints=endpoints, hours=hours)
+
+
+def _shared_hours(spark: SparkSession, data_dir: str, *refreshes: datetime) -> DataFrame | None:
+    """Figures of the hours of two refreshes, learned once for both; None if they have no hour in common."""
+    (start, first_end), (second_start, end) = sorted(history_span(as_of) for as_of in refreshes)
+    if first_end <= second_start:
+        return None
+    return settle(bl.hour_figures(archived_events(spark, data_dir, start, end)))
 
 
 def refresh_baselines(
@@ -190,15 +200,17 @@ def refresh_baselines(
     as_of: datetime = DEFAULT_AS_OF,
     table_root: str | None = None,
     prior_version: str | None = None,
+    hours: DataFrame | None = None,
 ) -> DataFrame:
     """Hourly refresh: learn from the last 168 archive hours, default thin endpoints, upsert.
 
     The result is written as version ``as_of`` of the baseline table at ``table_root``
     (a new folder when not given) and read back.  Without a prior version the prior
-    table is empty.
+    table is empty.  ``hours`` are the figures of the history's hours, where a job has
+    learned them for several refreshes.
     """
     root = table_root or fresh_dir(spark, "baselines")
-    update = _computed_baselines(spark, data_dir, as_of)
+    update = _computed_baselines(spark, data_dir, as_of, hours)
     if prior_version is None:
         merged = update
     else:
@@ -217,9 +229,10 @@ def baseline_drift(
 ) -> DataFrame:
     """Compare the baselines stored at one time with those a later refresh would put there."""
     root = fresh_dir(spark, "baselines")
-    refresh_baselines(spark, data_dir, stored_as_of, root)
+    hours = _shared_hours(spark, data_dir, stored_as_of, as_of)
+    refresh_baselines(spark, data_dir, stored_as_of, root, hours=hours)
     stored = read_snapshot(spark, root, _version(stored_as_of), BASELINES)
-    return bl.baseline_drift(stored, refresh_baselines(spark, data_dir, as_of, root))
+    return bl.baseline_drift(stored, refresh_baselines(spark, data_dir, as_of, root, hours=hours))
 
 
 def upsert_baselines(

@@ -8,6 +8,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from latencylens.operators import baselines as bl
 from latencylens.operators import commerce as cm
@@ -72,6 +73,23 @@ def test_cold_start_thresholds(spark):
     assert rows == [("/thin", 14, 0, 50.0, 0)]
 
 
+def test_baselines_from_hours_learned_before_equal_those_from_events(spark):
+    # 60 events over an hour and a half, all sent twice, some without latency, queries or endpoint, and one from the
+    # same hour of the week before, which the history no longer has
+    rows = [(90 * i, "/a", 200, i % 7, None if i % 9 == 0 else i, "u", "c") for i in range(60)]
+    rows += [(90 * i, None, 200, 5, 1, "u", "c") for i in range(3)] + [(168 * 3600, "/a", 200, 9999, 1, "u", "c")]
+    e = ev(spark, rows + rows + [(9999, "/thin", 200, 1, 1, "u", "c")])
+    e = e.withColumn("latency_ms", F.when(F.col("latency_ms") != 3, F.col("latency_ms")))
+    hours = bl.hour_figures(e)
+    found = bl.compute_baselines(e, T).collect()
+    assert {r.endpoint for r in found} == {"/a", "/thin", None} and all(r.avg_latency_ms < 100 for r in found)
+    # no event is left to learn from, so every figure comes from the hours
+    shared = bl.compute_baselines(e.limit(0), T, endpoints=e.select("endpoint").distinct(), hours=hours).collect()
+    assert sorted(shared, key=str) == sorted(found, key=str)
+    with pytest.raises(ValueError):
+        bl.compute_baselines(e, T, hours_back=169, hours=hours)
+
+
 def test_query_reading_is_mean_of_rounded_bucket_means(spark):
     rows = [(150 + i % 50, "/a", 200, 10, 1, "u", "c") for i in range(100)]
     rows += [(90 + i % 50, "/a", 200, 10, 1, "u", "c") for i in range(100)]

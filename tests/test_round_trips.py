@@ -208,3 +208,14 @@ def test_drift_flags_slots_that_learned_a_regression(spark, sf0001):
     for r in rows:
         above = [b > 0 and a / b > 3 for a, b in ((r.new_latency_ms, r.old_latency_ms), (r.new_query_count, r.old_query_count))]
         assert r.hides_regression == any(above)
+
+
+def test_hours_of_two_refreshes_are_learned_once(spark, sf0001, monkeypatch):
+    learned, real = [], bl._slot_figures
+    monkeypatch.setattr(bl, "_slot_figures", lambda events, **slot: learned.append(slot) or real(events, **slot))
+    shared = jobs.baseline_drift(spark, sf0001)
+    assert len(learned) == 1
+    # histories without a common hour are read one by one, not with the time between them
+    apart = jobs.baseline_drift(spark, sf0001, datetime(2026, 3, 2, 12), datetime(2026, 3, 9, 23))
+    assert len(learned) == 3
+    assert shared.columns == apart.columns
