upsert_baselines: learn the hours of both refreshes once

Symptom: upsert_baselines wrote 114 MB of shuffles for 0.05 GB of events.
Evidence: The prior refresh and the update are a day apart, so six of seven days of their histories are the same, and each refresh shuffled the latencies of its whole week twice.
Fix: The figures of the clock hours are learned once and serve both refreshes. Each still writes its own version, and the update is still merged into the prior one read from the table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 395 -> 304 s, shuffle 1.17 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.19 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 1110 -> 691 s, shuffle 6.24 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.15 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 403 -> 370 MB; with hot keys, at 1 GB of input CPU 339 -> 304 s, shuffle 1.10 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.19 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -243,8 +243,9 @@ def upsert_baselines(
 ) -> DataFrame:
     """Refresh at ``prior_as_of`` into an empty table, then upsert the ``as_of`` refresh into it."""
     root = fresh_dir(spark, "baselines")
-    refresh_baselines(spark, data_dir, prior_as_of, table_root=root)
-    return refresh_baselines(spark, data_dir, as_of, table_root=root, prior_version=_version(prior_as_of))
+    hours = _shared_hours(spark, data_dir, prior_as_of, as_of)
+    refresh_baselines(spark, data_dir, prior_as_of, table_root=root, hours=hours)
+    return refresh_baselines(spark, data_dir, as_of, table_root=root, prior_version=_version(prior_as_of), hours=hours)
 
 
 def baseline_lookup(

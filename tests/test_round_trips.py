@@ -219,3 +219,15 @@ def test_hours_of_two_refreshes_are_learned_once(spark, sf0001, monkeypatch):
     apart = jobs.baseline_drift(spark, sf0001, datetime(2026, 3, 2, 12), datetime(2026, 3, 9, 23))
     assert len(learned) == 3
     assert shared.columns == apart.columns
+
+
+def test_an_upsert_learns_the_hours_of_both_refreshes_once(spark, sf0001, monkeypatch):
+    apart = jobs.refresh_baselines(spark, sf0001, jobs.DEFAULT_AS_OF).toPandas()
+    learned, real = [], bl._slot_figures
+    monkeypatch.setattr(bl, "_slot_figures", lambda events, **slot: learned.append(slot) or real(events, **slot))
+    merged = jobs.upsert_baselines(spark, sf0001).toPandas()
+    assert len(learned) == 1
+    # what the update holds is what a refresh alone learns
+    new = merged[merged["last_updated"] == apart["last_updated"].iloc[0]]
+    tidy = lambda rows: rows.sort_values(bl.SLOT_KEY).reset_index(drop=True)
+    pd.testing.assert_frame_equal(tidy(new), tidy(apart))
